@@ -9,9 +9,16 @@ stream write below the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skytally.plans import metrics, reports
+from skytally import schemas
+from skytally.plans import collect, ingest, metrics, quality, reports
 from skytally.plans.warehouse import Warehouse
+from skytally.session import path_exists, work_path
+from skytally.sources import payloads, sinks
+from skytally.sources.tables import read_parquet, read_table, table_path
+from skytally.streaming.congestion import CongestionStream
+from skytally.streaming.history import ArrivalHistoryStream, StateHistoryStream
 
 
 def _w(spark: SparkSession, root: str) -> Warehouse:
@@ -249,3 +256,152 @@ def headline(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_sources(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_sources(_w(spark, root).raw("aircraft_states", optional=True))
+
+
+# data quality -------------------------------------------------------------
+
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_violations(_w(spark, root))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(_w(spark, root))
+
+
+def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.accepted_value_violations(_w(spark, root))
+
+
+def distance_range_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.distance_range_violations(_w(spark, root))
+
+
+def icao_code_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.icao_code_violations(_w(spark, root))
+
+
+def epoch_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.epoch_violations(_w(spark, root))
+
+
+def mart_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.mart_contracts(_w(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_w(spark, root))
+
+
+# ingest -------------------------------------------------------------------
+
+def decode_state_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.decode_state_vectors(read_table(spark, root, "state_payloads")).select(
+        *payloads.STATE_VECTOR_COLUMNS
+    )
+
+
+def decode_receiver_feed(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.decode_receiver_feed(read_table(spark, root, "feed_payloads")).select(
+        *payloads.FEED_COLUMNS
+    )
+
+
+def decode_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.decode_arrivals(read_table(spark, root, "arrival_payloads"))
+
+
+def choose_source_per_run(spark: SparkSession, root: str) -> DataFrame:
+    return collect.source_per_run(
+        read_table(spark, root, "state_payloads"), read_table(spark, root, "feed_payloads")
+    )
+
+
+def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.backfill_windows(read_table(spark, root, "arrivals_history"))
+
+
+def within_bbox(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.within_home_box(_w(spark, root).state_history)
+
+
+def near_centres(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.near_feed_centres(_w(spark, root).state_history)
+
+
+# history collectors -------------------------------------------------------
+
+def _seeded(store, rows: DataFrame):
+    """A working store started from the given stored rows (inputs stay read only)."""
+    store.create_from(rows)
+    return store
+
+
+def collect_states_run(spark: SparkSession, root: str) -> DataFrame:
+    store = _seeded(collect.state_store(spark, work_path(spark, "state-history")),
+                    read_table(spark, root, "aircraft_states_history"))
+    collect.collect_states(store, read_table(spark, root, "state_payloads"),
+                           read_table(spark, root, "feed_payloads"))
+    return store.read()
+
+
+def collect_arrivals_run(spark: SparkSession, root: str) -> DataFrame:
+    store = _seeded(collect.arrival_store(spark, work_path(spark, "arrival-history")),
+                    read_table(spark, root, "arrivals_history"))
+    collect.collect_arrivals(store, read_table(spark, root, "arrival_payloads"))
+    return store.read()
+
+
+def snapshot_growth(spark: SparkSession, root: str) -> DataFrame:
+    states = _seeded(collect.state_store(spark, work_path(spark, "state-history")),
+                     read_table(spark, root, "aircraft_states_history"))
+    arrivals = _seeded(collect.arrival_store(spark, work_path(spark, "arrival-history")),
+                       read_table(spark, root, "arrivals_history"))
+    g1 = collect.collect_states(states, read_table(spark, root, "state_payloads"),
+                                read_table(spark, root, "feed_payloads"))
+    g2 = collect.collect_arrivals(arrivals, read_table(spark, root, "arrival_payloads"))
+    return g1.select(F.lit("aircraft_states").alias("history"), "*").unionByName(
+        g2.select(F.lit("arrivals").alias("history"), "*")
+    )
+
+
+def load_live_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    table = work_path(spark, "arrivals")
+    sinks.write_table(read_table(spark, root, "arrivals"), table)
+    new_rows = payloads.latest_run_arrivals(read_table(spark, root, "arrival_payloads"))
+    sinks.replace_table(spark, new_rows, table)
+    return read_parquet(spark, table, schemas.ARRIVALS)
+
+
+# streaming ----------------------------------------------------------------
+
+def stream_state_history(spark: SparkSession, root: str) -> DataFrame:
+    work = work_path(spark, "stream-states")
+    base = read_table(spark, root, "aircraft_states_history")
+    stream = StateHistoryStream(spark, base, f"{work}/history", f"{work}/landed")
+    stream.start(table_path(root, "state_payloads"), table_path(root, "feed_payloads"),
+                 f"{work}/checkpoint").awaitTermination()
+    if not stream.store.exists():
+        stream.store.create_from(base)
+    return stream.store.read()
+
+
+def stream_arrival_history(spark: SparkSession, root: str) -> DataFrame:
+    work = work_path(spark, "stream-arrivals")
+    base = read_table(spark, root, "arrivals_history")
+    stream = ArrivalHistoryStream(spark, base, f"{work}/history", f"{work}/landed")
+    stream.start(table_path(root, "arrival_payloads"), f"{work}/checkpoint").awaitTermination()
+    if not stream.store.exists():
+        stream.store.create_from(base)
+    return stream.store.read()
+
+
+def stream_congestion(spark: SparkSession, root: str) -> DataFrame:
+    work = work_path(spark, "stream-congestion")
+    w = _w(spark, root)
+    stream = CongestionStream(spark, w.scheduled, w.raw("aircraft_states_history"),
+                              f"{work}/history", f"{work}/landed", f"{work}/congestion")
+    stream.start(table_path(root, "state_payloads"), table_path(root, "feed_payloads"),
+                 f"{work}/checkpoint").awaitTermination()
+    if not path_exists(spark, f"{work}/congestion"):
+        return w.congestion_history
+    return stream.read()
