@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.plans import collect, ingest, metrics, quality, reports
+from skytally.plans import build, collect, ingest, metrics, quality, reports
 from skytally.plans.warehouse import Warehouse
 from skytally.session import path_exists, work_path
 from skytally.sources import payloads, sinks
-from skytally.sources.tables import read_parquet, read_table, table_path
+from skytally.sources.tables import read_parquet, read_table, stream_path, table_path
 from skytally.streaming.congestion import CongestionStream
 from skytally.streaming.history import ArrivalHistoryStream, StateHistoryStream
 
@@ -378,7 +378,8 @@ def stream_state_history(spark: SparkSession, root: str) -> DataFrame:
     work = work_path(spark, "stream-states")
     base = read_table(spark, root, "aircraft_states_history")
     stream = StateHistoryStream(spark, base, f"{work}/history", f"{work}/landed")
-    stream.start(table_path(root, "state_payloads"), table_path(root, "feed_payloads"),
+    stream.start(stream_path(spark, table_path(root, "state_payloads")),
+                 stream_path(spark, table_path(root, "feed_payloads")),
                  f"{work}/checkpoint").awaitTermination()
     if not stream.store.exists():
         stream.store.create_from(base)
@@ -389,7 +390,7 @@ def stream_arrival_history(spark: SparkSession, root: str) -> DataFrame:
     work = work_path(spark, "stream-arrivals")
     base = read_table(spark, root, "arrivals_history")
     stream = ArrivalHistoryStream(spark, base, f"{work}/history", f"{work}/landed")
-    stream.start(table_path(root, "arrival_payloads"), f"{work}/checkpoint").awaitTermination()
+    stream.start(stream_path(spark, table_path(root, "arrival_payloads")), f"{work}/checkpoint").awaitTermination()
     if not stream.store.exists():
         stream.store.create_from(base)
     return stream.store.read()
@@ -400,8 +401,23 @@ def stream_congestion(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     stream = CongestionStream(spark, w.scheduled, w.raw("aircraft_states_history"),
                               f"{work}/history", f"{work}/landed", f"{work}/congestion")
-    stream.start(table_path(root, "state_payloads"), table_path(root, "feed_payloads"),
+    stream.start(stream_path(spark, table_path(root, "state_payloads")),
+                 stream_path(spark, table_path(root, "feed_payloads")),
                  f"{work}/checkpoint").awaitTermination()
     if not path_exists(spark, f"{work}/congestion"):
         return w.congestion_history
     return stream.read()
+
+
+# full build ---------------------------------------------------------------
+
+def elt_build(spark: SparkSession, root: str) -> DataFrame:
+    """Run the build into a fresh folder; rows written per table, read back."""
+    summary = build.elt_build(_w(spark, root), work_path(spark, "build"))
+    return build.written_rows(spark, summary)
+
+
+def export_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dashboard extracts into a fresh folder; rows per extract, read back."""
+    summary = build.export_extracts(_w(spark, root), work_path(spark, "extracts"))
+    return build.written_rows(spark, summary)

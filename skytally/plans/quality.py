@@ -8,8 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytally.functions.sqltext import with_ctes
 from skytally.operators import checks
-from skytally.operators.staging import AIRPORT_TYPES, HISTORY_SOURCES, LIVE_SOURCES
+from skytally.operators.staging import (
+    AIRPORT_TYPES,
+    HISTORY_SOURCES,
+    LIVE_SOURCES,
+    STAGED_AIRPORTS_SQL,
+    STAGED_ARRIVALS_SQL,
+    STAGED_STATE_HISTORY_SQL,
+    STAGED_STATES_SQL,
+)
+from skytally.plans.marts import (
+    AIRPORT_DISTANCES_CTE,
+    ARRIVAL_ORIGINS_CTE,
+    ARRIVALS_7D_CTE,
+    ARRIVALS_DAILY_CTE,
+    CONGESTION_LIVE_CTE,
+)
 from skytally.plans.warehouse import Warehouse
 
 S, L, D, B, I = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.IntegerType()
@@ -179,3 +195,79 @@ def quality_report(w: Warehouse) -> DataFrame:
         "check", "kind", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures")
     )
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+# Reference SQL (DuckDB dialect) for the checks, over the raw tables.
+_ALL = (STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, STAGED_STATE_HISTORY_SQL, STAGED_ARRIVALS_SQL,
+        CONGESTION_LIVE_CTE, ARRIVALS_7D_CTE, ARRIVALS_DAILY_CTE, ARRIVAL_ORIGINS_CTE)
+_SQL_MODEL = {
+    "clean_airports": "stg_airports", "clean_states": "stg_states",
+    "clean_state_history": "positions", "clean_arrivals": "flights", "dim_home_airports": "dim",
+    "congestion_live": "congestion", "arrivals_7d": "arrivals_7d",
+    "arrivals_daily": "arrivals_daily", "arrival_origins": "origins",
+}
+
+
+def _in_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_NULL_CTE = "null_checks AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS \"check\", count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {_SQL_MODEL[m]}"
+    for m, c in NOT_NULL_CHECKS
+) + "\n)"
+_UNIQUE_CTE = "unique_checks AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS \"check\", CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {_SQL_MODEL[m]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in UNIQUE_CHECKS
+) + "\n)"
+_ACCEPTED_CTE = "accepted_checks AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS \"check\", {c} AS value, count(*) AS occurrences FROM {_SQL_MODEL[m]} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({_in_list(allowed)}) GROUP BY {c}"
+    for m, c, allowed in ACCEPTED_VALUE_CHECKS
+) + "\n)"
+_ICAO_CTE = "icao_checks AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS \"check\", {c} AS value, count(*) AS occurrences FROM {_SQL_MODEL[m]} "
+    f"WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '[A-Z0-9]{{4}}') GROUP BY {c}"
+    for m, c in ICAO_CHECKS
+) + "\n)"
+_EPOCH_CTE = "epoch_checks AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}.{c}' AS \"check\", {c} AS value, count(*) AS occurrences FROM {_SQL_MODEL[m]} "
+    f"WHERE {c} < 946684800 OR {c} > 1767225600 + 86400 GROUP BY {c}"
+    for m, c in EPOCH_CHECKS
+) + "\n)"
+_RANGE_CTE = """
+range_checks AS (
+    SELECT airport_a, airport_b, distance_km FROM distances WHERE distance_km < 0 OR distance_km > 5000
+)
+"""
+
+NULL_VIOLATIONS_SQL = with_ctes(*_ALL, _NULL_CTE, "SELECT * FROM null_checks")
+DUPLICATE_KEYS_SQL = with_ctes(*_ALL, _UNIQUE_CTE, "SELECT * FROM unique_checks")
+ACCEPTED_VALUE_VIOLATIONS_SQL = with_ctes(*_ALL, _ACCEPTED_CTE, "SELECT * FROM accepted_checks")
+ICAO_CODE_VIOLATIONS_SQL = with_ctes(*_ALL, _ICAO_CTE, "SELECT * FROM icao_checks")
+EPOCH_VIOLATIONS_SQL = with_ctes(*_ALL, _EPOCH_CTE, "SELECT * FROM epoch_checks")
+DISTANCE_RANGE_VIOLATIONS_SQL = with_ctes(STAGED_AIRPORTS_SQL, AIRPORT_DISTANCES_CTE, _RANGE_CTE,
+                                          "SELECT * FROM range_checks")
+_DECLARED = "declared AS (SELECT * FROM (VALUES " + ", ".join(
+    [f"('{m}.{c}', 'not_null')" for m, c in NOT_NULL_CHECKS]
+    + [f"('{m}.{c}', 'unique')" for m, c in UNIQUE_CHECKS]
+    + [f"('{m}.{c}', 'accepted_values')" for m, c, _ in ACCEPTED_VALUE_CHECKS]
+    + [f"('{m}.{c}', 'icao_code')" for m, c in ICAO_CHECKS]
+    + [f"('{m}.{c}', 'recent_epoch')" for m, c in EPOCH_CHECKS]
+    + ["('airport_distances.distance_km', 'accepted_range')"]
+) + ') t("check", kind))'
+QUALITY_REPORT_SQL = with_ctes(*_ALL, AIRPORT_DISTANCES_CTE, _NULL_CTE, _UNIQUE_CTE, _ACCEPTED_CTE,
+                               _ICAO_CTE, _EPOCH_CTE, _RANGE_CTE, _DECLARED, """
+counts AS (
+    SELECT "check", 'not_null' AS kind, failures AS n FROM null_checks
+    UNION ALL SELECT "check", 'unique', count(*) FROM unique_checks GROUP BY 1
+    UNION ALL SELECT "check", 'accepted_values', count(*) FROM accepted_checks GROUP BY 1
+    UNION ALL SELECT "check", 'icao_code', count(*) FROM icao_checks GROUP BY 1
+    UNION ALL SELECT "check", 'recent_epoch', count(*) FROM epoch_checks GROUP BY 1
+    UNION ALL SELECT 'airport_distances.distance_km', 'accepted_range', count(*) FROM range_checks
+)
+""", """
+SELECT d."check", d.kind, CAST(coalesce(c.n, 0) AS BIGINT) AS failures, coalesce(c.n, 0) = 0 AS passed
+FROM declared d LEFT JOIN counts c ON c."check" = d."check" AND c.kind = d.kind
+""")

@@ -13,9 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.sqltext import with_ctes
 from skytally.functions.text import code_or_ident
 from skytally.functions.time import utc_text
 from skytally.operators.sizing import sized_broadcast
+from skytally.operators.staging import (
+    STAGED_AIRPORTS_SQL,
+    STAGED_ARRIVALS_SQL,
+    STAGED_STATE_HISTORY_SQL,
+    STAGED_STATES_SQL,
+)
+from skytally.plans.marts import (
+    AIRPORT_DISTANCES_CTE,
+    ARRIVAL_ORIGINS_CTE,
+    ARRIVALS_7D_CTE,
+    ARRIVALS_DAILY_CTE,
+    CONGESTION_HISTORY_CTE,
+    CONGESTION_LIVE_CTE,
+)
 
 HOME_COUNTRY = "MY"
 
@@ -294,3 +309,167 @@ def headline(spark: SparkSession, home: DataFrame, distances: DataFrame, arrival
 
 def distinct_sources(raw_states: DataFrame) -> DataFrame:
     return raw_states.where(F.col("source").isNotNull()).select("source").distinct()
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the raw tables.
+_A = (STAGED_AIRPORTS_SQL,)
+_DIST = (STAGED_AIRPORTS_SQL, AIRPORT_DISTANCES_CTE)
+_LIVE = (STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, CONGESTION_LIVE_CTE)
+_HIST = (STAGED_AIRPORTS_SQL, STAGED_STATE_HISTORY_SQL, CONGESTION_HISTORY_CTE)
+_ROUTES = (STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, ARRIVAL_ORIGINS_CTE)
+_PEAKS = """
+peaks AS (SELECT iata_code, max(aircraft_within_50km) AS peak FROM congestion_hist GROUP BY iata_code)
+"""
+_ORIGIN_TOTALS = """
+origin_totals AS (
+    SELECT origin_ident, origin_name, origin_country, is_international,
+           CAST(sum(flights) AS BIGINT) AS flights,
+           origin_name || ' (' || origin_country || ')' AS label,
+           CASE WHEN is_international THEN 'International' ELSE 'Domestic' END AS flight_type
+    FROM routes GROUP BY origin_ident, origin_name, origin_country, is_international
+)
+"""
+_COUNTRY_TOTALS = """
+country_totals AS (
+    SELECT origin_country, CAST(sum(flights) AS BIGINT) AS flights,
+           CASE WHEN origin_country = 'MY' THEN 'MY (Domestic)' ELSE origin_country END AS label
+    FROM routes GROUP BY origin_country
+)
+"""
+_LABELS = """
+labelled AS (
+    SELECT p.*,
+           CASE WHEN da.iata_code IS NULL OR da.iata_code = '' THEN p.airport_a ELSE da.iata_code END AS iata_a,
+           CASE WHEN db.iata_code IS NULL OR db.iata_code = '' THEN p.airport_b ELSE db.iata_code END AS iata_b
+    FROM distances p LEFT JOIN dim da ON da.ident = p.airport_a LEFT JOIN dim db ON db.ident = p.airport_b
+)
+"""
+
+PAIR_MEMBERS_SQL = with_ctes(*_DIST, """
+SELECT DISTINCT name FROM (
+    SELECT airport_a_name AS name FROM distances UNION ALL SELECT airport_b_name FROM distances)
+""")
+BUSY_AIRPORTS_SQL = with_ctes(*_LIVE, "SELECT * FROM congestion WHERE aircraft_within_50km > 0")
+BUSIEST_AIRPORT_SQL = with_ctes(*_LIVE, """
+SELECT ident, name, iata_code, aircraft_within_50km FROM congestion
+ORDER BY aircraft_within_50km DESC, ident ASC LIMIT 1
+""")
+TOP_CONGESTED_SQL = with_ctes(*_LIVE, """
+SELECT CAST(row_number() OVER (ORDER BY aircraft_within_50km DESC, ident ASC) AS INTEGER) AS rank,
+       ident, name, iata_code, aircraft_within_50km
+FROM congestion WHERE aircraft_within_50km > 0
+ORDER BY aircraft_within_50km DESC, ident ASC LIMIT 10
+""")
+PEAK_CONGESTION_SQL = with_ctes(*_HIST, _PEAKS, "SELECT * FROM peaks")
+TOP_SERIES_SQL = with_ctes(*_HIST, _PEAKS, """
+SELECT h.* FROM congestion_hist h
+WHERE h.iata_code IN (SELECT iata_code FROM (
+        SELECT iata_code FROM peaks ORDER BY peak DESC, iata_code ASC NULLS LAST LIMIT 6) t
+        WHERE iata_code IS NOT NULL)
+   OR (h.iata_code IS NULL AND EXISTS (SELECT 1 FROM (
+        SELECT iata_code FROM peaks ORDER BY peak DESC, iata_code ASC NULLS LAST LIMIT 6) t
+        WHERE iata_code IS NULL))
+""")
+ACTIVE_SERIES_SQL = with_ctes(*_HIST, _PEAKS, """
+SELECT h.* FROM congestion_hist h
+WHERE h.iata_code IN (SELECT iata_code FROM peaks WHERE peak > 0 AND iata_code IS NOT NULL)
+""")
+ORIGIN_TOTALS_SQL = with_ctes(*_ROUTES, _ORIGIN_TOTALS, "SELECT * FROM origin_totals")
+TOP_ORIGINS_SQL = with_ctes(*_ROUTES, _ORIGIN_TOTALS, """
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, origin_ident ASC) AS INTEGER) AS rank,
+       origin_ident, label, flight_type, flights
+FROM origin_totals ORDER BY flights DESC, origin_ident ASC LIMIT 15
+""")
+COUNTRY_TOTALS_SQL = with_ctes(*_ROUTES, _COUNTRY_TOTALS, "SELECT * FROM country_totals")
+TOP_COUNTRIES_SQL = with_ctes(*_ROUTES, _COUNTRY_TOTALS, """
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, origin_country ASC NULLS LAST) AS INTEGER) AS rank,
+       origin_country, label, flights
+FROM country_totals ORDER BY flights DESC, origin_country ASC NULLS LAST LIMIT 12
+""")
+BUSIEST_ROUTE_SQL = with_ctes(*_ROUTES, """
+SELECT arrival_airport_icao, arrival_airport_name, origin_ident, origin_name, origin_country, flights
+FROM routes
+ORDER BY flights DESC, arrival_airport_icao ASC, origin_ident ASC, arrival_airport_name ASC NULLS LAST
+LIMIT 1
+""")
+INTERNATIONAL_SPLIT_SQL = with_ctes(*_ROUTES, """
+SELECT routes, known_flights, international_flights, domestic_flights,
+       CAST(CASE WHEN known_flights = 0 THEN NULL
+            ELSE round_even(100.0 * international_flights / known_flights, 0) END AS BIGINT)
+           AS international_pct,
+       CAST(100 - CASE WHEN known_flights = 0 THEN NULL
+            ELSE round_even(100.0 * international_flights / known_flights, 0) END AS BIGINT)
+           AS domestic_pct
+FROM (
+    SELECT count(*) AS routes,
+           CAST(coalesce(sum(flights), 0) AS BIGINT) AS known_flights,
+           CAST(coalesce(sum(flights) FILTER (WHERE is_international), 0) AS BIGINT) AS international_flights,
+           CAST(coalesce(sum(flights) FILTER (WHERE NOT is_international), 0) AS BIGINT) AS domestic_flights
+    FROM routes) s
+""")
+AIRPORT_COUNTS_SQL = with_ctes(*_A, """
+SELECT count(*) AS airports, count(*) FILTER (WHERE has_scheduled_service) AS scheduled FROM dim
+""")
+AIRPORTS_BY_TYPE_SQL = with_ctes(*_A, "SELECT airport_type, count(*) AS airports FROM dim GROUP BY 1")
+AIRPORT_BOUNDS_SQL = with_ctes(*_A, """
+SELECT min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude FROM dim
+""")
+DISTANCE_STATS_SQL = with_ctes(*_DIST, """
+SELECT count(*) AS pairs, min(distance_km) AS min_km, max(distance_km) AS max_km,
+       round_even(avg(distance_km), 1) AS mean_km FROM distances
+""")
+EXTREME_PAIRS_SQL = with_ctes(*_DIST, """
+SELECT * FROM (
+    SELECT 'closest' AS kind,
+           CAST(row_number() OVER (ORDER BY distance_km ASC, airport_a, airport_b) AS INTEGER) AS rank,
+           airport_a, airport_a_name, airport_b, airport_b_name, distance_km FROM distances)
+WHERE rank <= 5
+UNION ALL
+SELECT * FROM (
+    SELECT 'farthest' AS kind,
+           CAST(row_number() OVER (ORDER BY distance_km DESC, airport_a, airport_b) AS INTEGER) AS rank,
+           airport_a, airport_a_name, airport_b, airport_b_name, distance_km FROM distances)
+WHERE rank <= 5
+""")
+SYMMETRIC_PAIRS_SQL = with_ctes(*_DIST, """
+SELECT airport_a AS from_airport, airport_a_name AS from_name, airport_b AS to_airport,
+       airport_b_name AS to_name, distance_km FROM distances
+UNION ALL
+SELECT airport_b, airport_b_name, airport_a, airport_a_name, distance_km FROM distances
+""")
+DISTANCES_FROM_SQL = with_ctes(*_DIST, """
+SELECT airport_b AS to_airport, airport_b_name AS to_name, distance_km FROM distances WHERE airport_a = 'WKHB'
+UNION ALL
+SELECT airport_a, airport_a_name, distance_km FROM distances WHERE airport_b = 'WKHB'
+""")
+LABEL_PAIRS_SQL = with_ctes(*_DIST, _LABELS, "SELECT * FROM labelled")
+DISTINCT_ARRIVAL_DATES_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, ARRIVALS_DAILY_CTE,
+                                       "SELECT DISTINCT arrival_date FROM arrivals_daily")
+DROP_EDGE_DAYS_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, ARRIVALS_DAILY_CTE, """
+SELECT d.* FROM arrivals_daily d,
+     (SELECT min(arrival_date) AS lo, max(arrival_date) AS hi, count(DISTINCT arrival_date) AS n
+      FROM arrivals_daily) s
+WHERE s.n < 4 OR (d.arrival_date <> s.lo AND d.arrival_date <> s.hi)
+""")
+RUN_METADATA_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, ARRIVALS_7D_CTE, """
+SELECT strftime(make_timestamp(CAST(1767225600 AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') AS generated_at_utc,
+       (SELECT count(*) > 0 FROM arrivals_7d) AS arrivals_available,
+       coalesce((SELECT min(source) FROM aircraft_states), 'unknown') AS aircraft_source
+""")
+_TOP = """
+top AS (
+    SELECT iata_code, aircraft_within_50km FROM congestion
+    ORDER BY aircraft_within_50km DESC, ident ASC LIMIT 1
+)
+"""
+HEADLINE_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, STAGED_ARRIVALS_SQL,
+                         AIRPORT_DISTANCES_CTE, CONGESTION_LIVE_CTE, ARRIVALS_7D_CTE, _TOP, """
+SELECT (SELECT count(*) FROM dim) AS airports,
+       (SELECT count(*) FILTER (WHERE has_scheduled_service) FROM dim) AS scheduled,
+       (SELECT count(*) FROM distances) AS pairs,
+       (SELECT CAST(coalesce(sum(arrivals_7d), 0) AS BIGINT) FROM arrivals_7d) AS arrivals_7d_total,
+       (SELECT iata_code FROM top WHERE aircraft_within_50km > 0) AS busiest_iata_code,
+       (SELECT aircraft_within_50km FROM top WHERE aircraft_within_50km > 0) AS busiest_aircraft
+""")
+DISTINCT_SOURCES_SQL = "SELECT DISTINCT source FROM aircraft_states WHERE source IS NOT NULL"

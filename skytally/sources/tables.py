@@ -57,3 +57,18 @@ def read_table(spark: SparkSession, root: str, name: str, optional: bool = False
     if optional:
         return read_optional(spark, path, schema)
     return read_parquet(spark, path, schema)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch for ``path``.
+
+    A folder is watched as it is.  A table stored as one file is watched
+    through a glob that matches exactly that file, since file streams list
+    folders and globs, not single files.
+    """
+    from skytally.session import _fs
+
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
