@@ -1,0 +1,43 @@
+"""Every query with a reference SQL statement returns the same rows as
+DuckDB running that statement over the same tables."""
+
+import os
+
+import pytest
+
+import compare
+from skytally import jobs
+from skytally.plans import marts, metrics, quality, reports
+
+MODULES = (marts, metrics, reports, quality)
+
+
+def _reference_sql():
+    found = {}
+    for name in dir(jobs):
+        fn = getattr(jobs, name)
+        if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != jobs.__name__:
+            continue
+        for mod in MODULES:
+            sql = getattr(mod, f"{name.upper()}_SQL", None)
+            if isinstance(sql, str):
+                found[name] = sql
+                break
+    return found
+
+
+REFERENCE = _reference_sql()
+
+
+def test_reference_sql_covers_the_marts():
+    for name in ("congestion_history", "congestion_live", "airport_distances", "arrivals_7d",
+                 "arrivals_daily", "arrival_origins", "quality_report", "headline"):
+        assert name in REFERENCE
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference(spark, name, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    con = compare.duck(root)
+    compare.assert_same(getattr(jobs, name)(spark, root), con, REFERENCE[name])
