@@ -33,8 +33,30 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return total
 
 
+# The optimizer's estimate of a plan that explodes rows (such as the grid
+# cells of the radius join) can be low by the fan-out, so an estimate is
+# trusted only with this much headroom.
+ESTIMATE_HEADROOM = 64
+
+
+def estimated_plan_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan (no job is run).
+
+    For file scans it is the on-disk size of the columns read, before
+    filters, so it overstates filtered dimensions.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Count the rows (one small job) and compare the estimated size."""
+    """Whether ``df`` is small enough to broadcast.
+
+    The free plan estimate decides when it is far below the bound; otherwise
+    the rows are counted (one small job) and multiplied by a generous row
+    width.
+    """
+    if estimated_plan_bytes(df) * ESTIMATE_HEADROOM <= max_bytes:
+        return True
     return df.count() * estimated_row_bytes(df) <= max_bytes
 
 
