@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.functions.sqltext import with_ctes
 from skytally.functions.text import blank_to_null
 from skytally.functions.time import month_of_epoch
 from skytally.operators.sizing import sized_broadcast
@@ -108,3 +109,103 @@ def collect_states(store: HistoryStore, state_payloads: DataFrame, feed_payloads
 def collect_arrivals(store: HistoryStore, arrival_payloads: DataFrame) -> DataFrame:
     """Merge the decoded arrivals into the store; returns growth per month."""
     return store.merge(collected_arrivals(arrival_payloads), _order(ARRIVAL_MERGE_ORDER))
+
+
+# Reference SQL (DuckDB dialect) for the source choice and the collectors.
+_SOURCE_CTE = """
+runs AS (SELECT run_id FROM state_payloads UNION SELECT run_id FROM feed_payloads),
+sv_n AS (SELECT run_id, count(*) AS n FROM sv_rows GROUP BY run_id),
+fd_n AS (SELECT run_id, count(*) AS n FROM fd_rows GROUP BY run_id),
+choice AS (
+    SELECT r.run_id,
+           CASE WHEN s.n > 0 THEN 'opensky' WHEN f.n > 0 THEN 'adsb.lol' END AS source,
+           CAST(CASE WHEN s.n > 0 THEN s.n WHEN f.n > 0 THEN f.n ELSE 0 END AS BIGINT) AS rows
+    FROM runs r LEFT JOIN sv_n s ON s.run_id = r.run_id LEFT JOIN fd_n f ON f.run_id = r.run_id
+)
+"""
+_STATE_MERGE_CTE = """
+stamps AS (
+    SELECT run_id, max(fetched_at) AS collected_at FROM (
+        SELECT run_id, fetched_at FROM state_payloads UNION ALL
+        SELECT run_id, fetched_at FROM feed_payloads) GROUP BY run_id
+),
+chosen AS (
+    SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity,
+           snapshot_ts, source, run_id, request_order, position FROM sv_rows
+    UNION ALL
+    SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity,
+           snapshot_ts, source, run_id, request_order, position FROM fd_rows
+    WHERE run_id NOT IN (SELECT run_id FROM sv_rows)
+),
+incoming AS (
+    SELECT c.* EXCLUDE (run_id, request_order, position), s.collected_at,
+           strftime(make_timestamp(s.collected_at * 1000000), '%Y-%m') AS month,
+           1 AS incoming, c.run_id, c.request_order, c.position
+    FROM chosen c JOIN stamps s ON s.run_id = c.run_id
+),
+merged_states AS (
+    SELECT * EXCLUDE (incoming, run_id, request_order, position) FROM (
+        SELECT *, 0 AS incoming, NULL::BIGINT AS run_id, NULL::INTEGER AS request_order,
+               NULL::INTEGER AS position FROM aircraft_states_history
+        UNION ALL BY NAME SELECT * FROM incoming)
+    QUALIFY row_number() OVER (PARTITION BY icao24, snapshot_ts, month
+        ORDER BY collected_at DESC NULLS LAST, incoming DESC, run_id DESC NULLS LAST,
+                 request_order DESC NULLS LAST, position DESC NULLS LAST) = 1
+)
+"""
+_ARRIVAL_MERGE_CTE = """
+ar_stamps AS (SELECT run_id, max(fetched_at) AS collected_at FROM arrival_payloads GROUP BY run_id),
+ar_incoming AS (
+    SELECT r.icao24, nullif(trim(r.callsign, ' '), '') AS callsign, r.est_departure_airport,
+           r.arrival_airport_icao, r.first_seen, r.last_seen, s.collected_at,
+           strftime(make_timestamp(s.collected_at * 1000000), '%Y-%m') AS month,
+           1 AS incoming, r.run_id, r.request_order, r.position
+    FROM ar_rows r JOIN ar_stamps s ON s.run_id = r.run_id WHERE r.status = 200
+),
+merged_arrivals AS (
+    SELECT * EXCLUDE (incoming, run_id, request_order, position) FROM (
+        SELECT *, 0 AS incoming, NULL::BIGINT AS run_id, NULL::INTEGER AS request_order,
+               NULL::INTEGER AS position FROM arrivals_history
+        UNION ALL BY NAME SELECT * FROM ar_incoming)
+    QUALIFY row_number() OVER (PARTITION BY icao24, arrival_airport_icao, first_seen, month
+        ORDER BY collected_at DESC NULLS LAST, incoming DESC, run_id DESC NULLS LAST,
+                 last_seen DESC NULLS LAST, request_order DESC NULLS LAST, position DESC NULLS LAST) = 1
+)
+"""
+CHOOSE_SOURCE_PER_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _SOURCE_CTE,
+                                      "SELECT * FROM choice")
+COLLECT_STATES_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _STATE_MERGE_CTE, """
+SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity,
+       snapshot_ts, source, collected_at, month FROM merged_states
+""")
+COLLECT_ARRIVALS_RUN_SQL = with_ctes(P.ARRIVALS_CTE, _ARRIVAL_MERGE_CTE, """
+SELECT icao24, callsign, est_departure_airport, arrival_airport_icao, first_seen, last_seen,
+       collected_at, month FROM merged_arrivals
+""")
+SNAPSHOT_GROWTH_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _STATE_MERGE_CTE,
+                                P.ARRIVALS_CTE, _ARRIVAL_MERGE_CTE, """
+SELECT 'aircraft_states' AS history, m.month, coalesce(b.n, 0) AS rows_before, a.n AS rows_after,
+       a.n - coalesce(b.n, 0) AS growth
+FROM (SELECT DISTINCT month FROM incoming) m
+JOIN (SELECT month, count(*) AS n FROM merged_states GROUP BY month) a ON a.month = m.month
+LEFT JOIN (SELECT month, count(*) AS n FROM aircraft_states_history GROUP BY month) b ON b.month = m.month
+UNION ALL
+SELECT 'arrivals', m.month, coalesce(b.n, 0), a.n, a.n - coalesce(b.n, 0)
+FROM (SELECT DISTINCT month FROM ar_incoming) m
+JOIN (SELECT month, count(*) AS n FROM merged_arrivals GROUP BY month) a ON a.month = m.month
+LEFT JOIN (SELECT month, count(*) AS n FROM arrivals_history GROUP BY month) b ON b.month = m.month
+""")
+STREAM_STATE_HISTORY_SQL = COLLECT_STATES_RUN_SQL
+STREAM_ARRIVAL_HISTORY_SQL = COLLECT_ARRIVALS_RUN_SQL
+LOAD_LIVE_ARRIVALS_SQL = "WITH " + P.ARRIVALS_CTE.strip() + """
+, latest AS (
+    SELECT icao24, first_seen, est_departure_airport, last_seen, est_arrival_airport, callsign,
+           est_departure_airport_horiz_distance, est_departure_airport_vert_distance,
+           est_arrival_airport_horiz_distance, est_arrival_airport_vert_distance,
+           departure_airport_candidates_count, arrival_airport_candidates_count, arrival_airport_icao
+    FROM ar_rows WHERE run_id = (SELECT max(run_id) FROM arrival_payloads)
+)
+SELECT * FROM latest
+UNION ALL
+SELECT * FROM arrivals WHERE NOT EXISTS (SELECT 1 FROM latest)
+"""

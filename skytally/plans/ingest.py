@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.geo import haversine_sql
 from skytally.operators.spatial import centres_in_range, within_box
 
 LIVE_RUN_END = 1767225600  # 2026-01-01 00:00 UTC
@@ -52,3 +53,33 @@ def near_feed_centres(history: DataFrame, centres=FEED_CENTRES, radius_km: float
     return history.select("icao24", "snapshot_ts", n.alias("centres_in_range")).where(
         F.col("centres_in_range") > 0
     )
+
+
+# Reference SQL (DuckDB dialect).
+_LATEST_STATES = """
+WITH hist_latest AS (
+    SELECT * EXCLUDE (month) FROM aircraft_states_history
+    QUALIFY row_number() OVER (PARTITION BY icao24, snapshot_ts
+        ORDER BY collected_at DESC NULLS LAST, month DESC NULLS LAST, callsign DESC NULLS LAST) = 1
+)
+"""
+BACKFILL_WINDOWS_SQL = f"""
+SELECT a.airport, greatest(w.e - {DAY_S}, {LIVE_RUN_END - WEEK_S}) AS window_begin, w.e AS window_end
+FROM (SELECT DISTINCT arrival_airport_icao AS airport FROM arrivals_history
+      WHERE arrival_airport_icao IS NOT NULL) a,
+     (SELECT {LIVE_RUN_END} - i * {DAY_S} AS e FROM range(0, 7) t(i)) w
+"""
+WITHIN_BBOX_SQL = _LATEST_STATES + f"""
+SELECT icao24, snapshot_ts, latitude, longitude, source FROM hist_latest
+WHERE latitude BETWEEN {HOME_BOX[0]} AND {HOME_BOX[1]} AND longitude BETWEEN {HOME_BOX[2]} AND {HOME_BOX[3]}
+"""
+_IN_RANGE = " + ".join(
+    f"(CASE WHEN {haversine_sql(str(a), str(b), 'latitude', 'longitude')} <= {FEED_RADIUS_KM} THEN 1 ELSE 0 END)"
+    for a, b in FEED_CENTRES
+)
+NEAR_CENTRES_SQL = _LATEST_STATES + f"""
+SELECT icao24, snapshot_ts, n AS centres_in_range FROM (
+    SELECT icao24, snapshot_ts, CAST({_IN_RANGE} AS INTEGER) AS n FROM hist_latest
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+WHERE n > 0
+"""

@@ -181,3 +181,113 @@ def latest_run_arrivals(payloads: DataFrame) -> DataFrame:
     """Verbatim flight rows of the answers of the latest run."""
     last_run = payloads.select(F.max("run_id")).scalar()
     return arrival_items(payloads.where(F.col("run_id") == last_run)).select(*LIVE_ARRIVAL_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the decoders, as CTEs over the raw
+# answer tables.  ``json_valid`` plays the part of ``try_parse_json``.
+STATE_VECTORS_CTE = """
+sv_docs AS (
+    SELECT payload_id, run_id, fetched_at, request_order, body AS j,
+           TRY_CAST(json_extract_string(body, '$.time') AS BIGINT) AS t
+    FROM state_payloads
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(json_extract(body, '$.states')) = 'ARRAY'
+),
+sv_items AS (
+    SELECT payload_id, run_id, fetched_at, request_order, t, j,
+           unnest(range(CAST(json_array_length(json_extract(j, '$.states')) AS BIGINT))) AS pos
+    FROM sv_docs
+),
+sv_rows AS (
+    SELECT payload_id, run_id, CAST(pos AS INTEGER) AS position, request_order,
+           json_extract_string(e, '$[0]') AS icao24,
+           json_extract_string(e, '$[1]') AS callsign,
+           json_extract_string(e, '$[2]') AS origin_country,
+           TRY_CAST(json_extract_string(e, '$[5]') AS DOUBLE) AS longitude,
+           TRY_CAST(json_extract_string(e, '$[6]') AS DOUBLE) AS latitude,
+           TRY_CAST(json_extract_string(e, '$[7]') AS DOUBLE) AS baro_altitude,
+           TRY_CAST(json_extract_string(e, '$[8]') AS BOOLEAN) AS on_ground,
+           TRY_CAST(json_extract_string(e, '$[9]') AS DOUBLE) AS velocity,
+           coalesce(t, fetched_at) AS snapshot_ts, 'opensky' AS source
+    FROM (SELECT *, json_extract(j, '$.states[' || pos || ']') AS e FROM sv_items)
+)
+"""
+
+RECEIVER_FEED_CTE = """
+fd_docs AS (
+    SELECT run_id, request_order, body AS j FROM feed_payloads
+    WHERE json_valid(body) AND json_type(json_extract(body, '$.ac')) = 'ARRAY'
+),
+fd_items AS (
+    SELECT run_id, request_order, j, unnest(range(CAST(json_array_length(json_extract(j, '$.ac')) AS BIGINT))) AS pos
+    FROM fd_docs
+),
+fd_cand AS (
+    SELECT run_id, request_order, pos,
+           json_extract_string(e, '$.hex') AS icao24,
+           coalesce(trim(json_extract_string(e, '$.flight'), ' '), '') AS callsign,
+           TRY_CAST(json_extract_string(e, '$.lon') AS DOUBLE) AS longitude,
+           TRY_CAST(json_extract_string(e, '$.lat') AS DOUBLE) AS latitude,
+           json_extract_string(e, '$.alt_baro') AS alt,
+           TRY_CAST(json_extract_string(e, '$.gs') AS DOUBLE) AS gs
+    FROM (SELECT *, json_extract(j, '$.ac[' || pos || ']') AS e FROM fd_items)
+),
+fd_rows AS (
+    SELECT f.run_id, f.icao24, f.callsign, CAST(NULL AS VARCHAR) AS origin_country,
+           f.longitude, f.latitude,
+           CASE WHEN f.alt IS NULL THEN NULL WHEN f.alt = 'ground' THEN 0.0
+                ELSE TRY_CAST(f.alt AS DOUBLE) * 0.3048 END AS baro_altitude,
+           coalesce(f.alt = 'ground', false) AS on_ground, f.gs * 0.514444 AS velocity,
+           s.snapshot_ts, 'adsb.lol' AS source, f.request_order, CAST(f.pos AS INTEGER) AS position
+    FROM (SELECT * FROM fd_cand WHERE latitude IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY run_id, icao24 ORDER BY request_order, pos) = 1) f
+    JOIN (SELECT run_id, min(fetched_at) AS snapshot_ts FROM feed_payloads GROUP BY run_id) s
+      ON s.run_id = f.run_id
+)
+"""
+
+ARRIVALS_CTE = """
+ar_docs AS (
+    SELECT payload_id, run_id, fetched_at, request_order, status, airport, body AS j
+    FROM arrival_payloads WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+ar_items AS (
+    SELECT *, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS pos FROM ar_docs
+),
+ar_rows AS (
+    SELECT payload_id, run_id, fetched_at, request_order, status, CAST(pos AS INTEGER) AS position,
+           json_extract_string(e, '$.icao24') AS icao24,
+           TRY_CAST(json_extract_string(e, '$.firstSeen') AS BIGINT) AS first_seen,
+           json_extract_string(e, '$.estDepartureAirport') AS est_departure_airport,
+           TRY_CAST(json_extract_string(e, '$.lastSeen') AS BIGINT) AS last_seen,
+           json_extract_string(e, '$.estArrivalAirport') AS est_arrival_airport,
+           json_extract_string(e, '$.callsign') AS callsign,
+           TRY_CAST(json_extract_string(e, '$.estDepartureAirportHorizDistance') AS BIGINT)
+               AS est_departure_airport_horiz_distance,
+           TRY_CAST(json_extract_string(e, '$.estDepartureAirportVertDistance') AS BIGINT)
+               AS est_departure_airport_vert_distance,
+           TRY_CAST(json_extract_string(e, '$.estArrivalAirportHorizDistance') AS BIGINT)
+               AS est_arrival_airport_horiz_distance,
+           TRY_CAST(json_extract_string(e, '$.estArrivalAirportVertDistance') AS BIGINT)
+               AS est_arrival_airport_vert_distance,
+           TRY_CAST(json_extract_string(e, '$.departureAirportCandidatesCount') AS INTEGER)
+               AS departure_airport_candidates_count,
+           TRY_CAST(json_extract_string(e, '$.arrivalAirportCandidatesCount') AS INTEGER)
+               AS arrival_airport_candidates_count,
+           airport AS arrival_airport_icao
+    FROM (SELECT *, json_extract(j, '$[' || pos || ']') AS e FROM ar_items)
+)
+"""
+
+DECODE_STATE_VECTORS_SQL = "WITH " + STATE_VECTORS_CTE.strip() + """
+SELECT payload_id, run_id, position, icao24, callsign, origin_country, longitude, latitude,
+       baro_altitude, on_ground, velocity, snapshot_ts, source FROM sv_rows
+"""
+DECODE_RECEIVER_FEED_SQL = "WITH " + RECEIVER_FEED_CTE.strip() + """
+SELECT run_id, icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground,
+       velocity, snapshot_ts, source FROM fd_rows
+"""
+DECODE_ARRIVALS_SQL = "WITH " + ARRIVALS_CTE.strip() + """
+SELECT payload_id, position, icao24, nullif(trim(callsign, ' '), '') AS callsign,
+       est_departure_airport, arrival_airport_icao, first_seen, last_seen FROM ar_rows
+"""
