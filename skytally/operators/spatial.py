@@ -82,29 +82,39 @@ def site_cells(sites: DataFrame, radius_km: float, lat: str = "site_latitude",
 def radius_join(sites: DataFrame, points: DataFrame, radius_km: float,
                 site_lat: str = "latitude", site_lon: str = "longitude",
                 point_lat: str = "latitude", point_lon: str = "longitude",
-                cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+                cell_deg: float = DEFAULT_CELL_DEG, keep_unmatched: bool = False) -> DataFrame:
     """All (site, point) pairs within ``radius_km`` (inclusive, unrounded).
 
     Site coordinates come back as ``site_latitude``/``site_longitude`` and
     the distance as ``distance_km``.  The expanded site cells are broadcast
     only when their measured size allows; otherwise both sides shuffle on
-    the cell.  Points with a NULL coordinate never match.
+    the cell.  Points with a NULL coordinate never match.  With
+    ``keep_unmatched`` every point without a site in range is kept once,
+    with NULL site columns (a left join), so one pass over the points can
+    also carry facts about all of them.
     """
     s = sites.withColumnRenamed(site_lat, "site_latitude").withColumnRenamed(
         site_lon, "site_longitude"
     )
-    cells = sized_broadcast(site_cells(s, radius_km, cell_deg=cell_deg))
+    cells = sized_broadcast(
+        site_cells(s, radius_km, cell_deg=cell_deg)
+        .withColumnRenamed("cell_y", "site_cell_y").withColumnRenamed("cell_x", "site_cell_x")
+    )
     p = point_cells(
         points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()),
         point_lat, point_lon, cell_deg,
     )
     dist = haversine_km("site_latitude", "site_longitude", F.col(point_lat), F.col(point_lon))
-    return (
-        p.join(cells, ["cell_y", "cell_x"], "inner")
-        .withColumn("distance_km", dist)
-        .where(F.col("distance_km") <= radius_km)
-        .drop("cell_y", "cell_x")
-    )
+    on = (F.col("cell_y") == F.col("site_cell_y")) & (F.col("cell_x") == F.col("site_cell_x"))
+    if keep_unmatched:
+        joined = p.join(cells, on & (dist <= radius_km), "left").withColumn(
+            "distance_km", F.when(F.col("site_cell_y").isNotNull(), dist)
+        )
+    else:
+        joined = p.join(cells, on, "inner").withColumn("distance_km", dist).where(
+            F.col("distance_km") <= radius_km
+        )
+    return joined.drop("cell_y", "cell_x", "site_cell_y", "site_cell_x")
 
 
 def pairwise_distances(airports: DataFrame, decimals: int = 1) -> DataFrame:

@@ -7,6 +7,7 @@ on the grouping key, with map-side partial aggregation.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,11 +87,19 @@ def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float
     paired with the distinct snapshots, one row per output row.
     """
     pos = positions.select("latitude", "longitude", "is_on_ground", "snapshot_at")
-    counts = radius_join(_sites(sched), pos, radius_km).groupBy("ident", "snapshot_at").agg(
+    # One pass over the positions: matched pairs carry the airport, and
+    # every other position is kept once with a NULL airport, so the same
+    # aggregate yields both the counts and the list of snapshots.  The
+    # aggregate (one row per airport-snapshot with traffic, plus one per
+    # snapshot) is persisted so that both uses share that single pass.
+    per_key = radius_join(_sites(sched), pos, radius_km, keep_unmatched=True).groupBy(
+        "ident", "snapshot_at"
+    ).agg(
         F.count(F.lit(1)).alias("aircraft_within_50km"),
         F.count_if(~F.col("is_on_ground")).alias("aircraft_airborne"),
-    )
-    snapshots = positions.select("snapshot_at").distinct()
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = per_key.where(F.col("ident").isNotNull())
+    snapshots = per_key.select("snapshot_at").distinct()
     airports = sized_broadcast(sched.select("ident", "name", "iata_code"))
     grid = snapshots.crossJoin(airports)
     return grid.join(counts, ["ident", "snapshot_at"], "left").select(

@@ -7,9 +7,10 @@ import pytest
 
 import compare
 from skytally import jobs
-from skytally.plans import marts, metrics, quality, reports
+from skytally.plans import collect, ingest, marts, metrics, quality, reports
+from skytally.sources import payloads
 
-MODULES = (marts, metrics, reports, quality)
+MODULES = (marts, metrics, reports, quality, collect, ingest, payloads)
 
 
 def _reference_sql():
