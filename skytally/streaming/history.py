@@ -38,23 +38,43 @@ from skytally.sources.tables import conform
 
 
 class LandedAnswers:
-    """Append-only table of landed answers, unique by ``payload_id``."""
+    """Append-only table of landed answers, partitioned by ``run_id`` and
+    unique by ``payload_id``.
+
+    Reads name the runs they need, so each micro-batch prunes to those
+    partitions instead of scanning every answer ever landed.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def read(self) -> DataFrame:
+    def read(self, runs: list | None = None) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         raw = conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
-        return keep_latest(raw, ["payload_id"], [F.col("fetched_at").desc_nulls_last()])
+        if runs is not None:
+            raw = raw.where(F.col("run_id").isin(runs))
+        return keep_latest(raw, ["run_id", "payload_id"], [F.col("fetched_at").desc_nulls_last()])
+
+    def stamps(self) -> DataFrame:
+        """Per run, the latest fetch: a scan of two narrow columns."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], "run_id bigint, fetched_at bigint")
+        return self.spark.read.schema(self.schema).parquet(self.path).select("run_id", "fetched_at")
 
-    def append_new(self, batch: DataFrame) -> None:
-        known = self.read().select("payload_id")
+    def append_new(self, batch: DataFrame, runs: list) -> None:
+        known = self.read(runs).select("run_id", "payload_id")
         fresh = conform(batch, self.schema).dropDuplicates(["payload_id"]).join(
-            known, "payload_id", "left_anti"
+            known, ["run_id", "payload_id"], "left_anti"
         )
-        fresh.write.mode("append").parquet(self.path)
+        fresh.write.mode("append").partitionBy("run_id").parquet(self.path)
+
+
+def _collection_times(*tables: LandedAnswers) -> DataFrame:
+    fetched = tables[0].stamps()
+    for t in tables[1:]:
+        fetched = fetched.unionByName(t.stamps())
+    return fetched.groupBy("run_id").agg(F.max("fetched_at").alias("collected_at"))
 
 
 def _months_of_runs(stamps: DataFrame, runs: list) -> set[str]:
@@ -96,7 +116,7 @@ class StateHistoryStream:
         self.on_months = on_months
 
     def _stamps(self) -> DataFrame:
-        return collect.run_collection_times(self.states.read(), self.feed.read())
+        return _collection_times(self.states, self.feed)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         if not self.store.exists():
@@ -106,18 +126,15 @@ class StateHistoryStream:
             return
         months = _months_of_runs(self._stamps(), runs)
         old_snapshots = self._snapshots(months)
-        self.states.append_new(batch.where(F.col("_kind") == "state").drop("_kind"))
-        self.feed.append_new(batch.where(F.col("_kind") == "feed").drop("_kind"))
+        self.states.append_new(batch.where(F.col("_kind") == "state").drop("_kind"), runs)
+        self.feed.append_new(batch.where(F.col("_kind") == "feed").drop("_kind"), runs)
         stamps = self._stamps()
         months |= _months_of_runs(stamps, runs)
         month_runs = [
             r[0] for r in stamps.where(month_of_epoch("collected_at").isin(sorted(months)))
             .select("run_id").collect()
         ]
-        rows = collect.chosen_positions(
-            self.states.read().where(F.col("run_id").isin(month_runs)),
-            self.feed.read().where(F.col("run_id").isin(month_runs)),
-        )
+        rows = collect.chosen_positions(self.states.read(month_runs), self.feed.read(month_runs))
         _rebuild(self.store, self.base, months, rows, collect._order(collect.STATE_MERGE_ORDER))
         if self.on_months is not None:
             self.on_months(months, old_snapshots | self._snapshots(months))
@@ -161,15 +178,15 @@ class ArrivalHistoryStream:
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
         if not runs:
             return
-        months = _months_of_runs(collect.run_collection_times(self.answers.read()), runs)
-        self.answers.append_new(batch)
-        stamps = collect.run_collection_times(self.answers.read())
+        months = _months_of_runs(_collection_times(self.answers), runs)
+        self.answers.append_new(batch, runs)
+        stamps = _collection_times(self.answers)
         months |= _months_of_runs(stamps, runs)
         month_runs = [
             r[0] for r in stamps.where(month_of_epoch("collected_at").isin(sorted(months)))
             .select("run_id").collect()
         ]
-        rows = collect.collected_arrivals(self.answers.read().where(F.col("run_id").isin(month_runs)))
+        rows = collect.collected_arrivals(self.answers.read(month_runs))
         _rebuild(self.store, self.base, months, rows, collect._order(collect.ARRIVAL_MERGE_ORDER))
 
     def start(self, answers_dir: str, checkpoint: str, files_per_trigger: int = 1):
