@@ -1,4 +1,4 @@
-"""Helpers for composing reference SQL text from common table expressions."""
+"""Helpers for composing equivalent SQL text from common table expressions."""
 
 from __future__ import annotations
 

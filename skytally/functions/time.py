@@ -29,11 +29,6 @@ def local_date(ts, utc_offset_s: int = HOME_UTC_OFFSET_S) -> Column:
     return F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
 
 
-def local_date_of_epoch(epoch, utc_offset_s: int = HOME_UTC_OFFSET_S) -> Column:
-    secs = _col(epoch) + F.lit(utc_offset_s)
-    return F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
-
-
 def month_of_epoch(epoch) -> Column:
     """UTC month key 'YYYY-MM' of an epoch in seconds."""
     day = F.date_from_unix_date(F.floor(_col(epoch) / SECONDS_PER_DAY).cast("int"))

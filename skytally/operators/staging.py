@@ -132,8 +132,8 @@ def clean_arrivals(live: DataFrame, latest_history: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the staging views, as common table
-# expressions over the raw tables.  Reference queries for the marts and
+# Equivalent SQL (DuckDB dialect) for the staging views, as common table
+# expressions over the raw tables.  Equivalent queries for the marts and
 # reports are built on top of these.
 STAGED_AIRPORTS_SQL = """
 stg_airports AS (
@@ -207,5 +207,5 @@ flights AS (
 
 
 def local_date_sql(epoch: str, offset_s: int = 8 * 3600) -> str:
-    """Reference SQL for the calendar date of an epoch at a fixed offset."""
+    """Equivalent SQL for the calendar date of an epoch at a fixed offset."""
     return f"(DATE '1970-01-01' + CAST(floor(({epoch} + {offset_s}) / 86400) AS INTEGER))"

@@ -23,9 +23,6 @@ from skytally.operators.sizing import sized_broadcast
 from skytally.sources import payloads as P
 from skytally.sources.store import HistoryStore
 
-STATE_HISTORY_COLUMNS = schemas.AIRCRAFT_STATES_HISTORY.fieldNames()
-ARRIVAL_HISTORY_COLUMNS = schemas.ARRIVALS_HISTORY.fieldNames()
-
 # Survivor order for position merges: newest collection, incoming over
 # stored, later run, later page, later array position.
 STATE_MERGE_ORDER = (
@@ -111,7 +108,7 @@ def collect_arrivals(store: HistoryStore, arrival_payloads: DataFrame) -> DataFr
     return store.merge(collected_arrivals(arrival_payloads), _order(ARRIVAL_MERGE_ORDER))
 
 
-# Reference SQL (DuckDB dialect) for the source choice and the collectors.
+# Equivalent SQL (DuckDB dialect) for the source choice and the collectors.
 _SOURCE_CTE = """
 runs AS (SELECT run_id FROM state_payloads UNION SELECT run_id FROM feed_payloads),
 sv_n AS (SELECT run_id, count(*) AS n FROM sv_rows GROUP BY run_id),

@@ -55,7 +55,7 @@ def near_feed_centres(history: DataFrame, centres=FEED_CENTRES, radius_km: float
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 _LATEST_STATES = """
 WITH hist_latest AS (
     SELECT * EXCLUDE (month) FROM aircraft_states_history

@@ -210,7 +210,7 @@ def arrivals_with_airport(flights: DataFrame, home: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each mart
+# Equivalent SQL (DuckDB dialect) over the raw tables, stating what each mart
 # returns.  Tests compare the DataFrame results with these.
 _NEAR = haversine_sql("s.latitude", "s.longitude", "p.latitude", "p.longitude")
 _ARRIVAL_DAY = local_date_sql("f.last_seen")

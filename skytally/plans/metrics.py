@@ -127,7 +127,7 @@ def region_week_metrics(flights: DataFrame, home: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the metrics.
+# Equivalent SQL (DuckDB dialect) for the metrics.
 _DAY = local_date_sql("last_seen")
 _DAILY_CTE = f"""
 daily AS (SELECT {_DAY} AS metric_day, count(*) AS total_arrivals FROM flights GROUP BY 1)

@@ -197,7 +197,7 @@ def quality_report(w: Warehouse) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
-# Reference SQL (DuckDB dialect) for the checks, over the raw tables.
+# Equivalent SQL (DuckDB dialect) for the checks, over the raw tables.
 _ALL = (STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, STAGED_STATE_HISTORY_SQL, STAGED_ARRIVALS_SQL,
         CONGESTION_LIVE_CTE, ARRIVALS_7D_CTE, ARRIVALS_DAILY_CTE, ARRIVAL_ORIGINS_CTE)
 _SQL_MODEL = {

@@ -311,7 +311,7 @@ def distinct_sources(raw_states: DataFrame) -> DataFrame:
     return raw_states.where(F.col("source").isNotNull()).select("source").distinct()
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the raw tables.
+# Equivalent SQL (DuckDB dialect) for the reports, over the raw tables.
 _A = (STAGED_AIRPORTS_SQL,)
 _DIST = (STAGED_AIRPORTS_SQL, AIRPORT_DISTANCES_CTE)
 _LIVE = (STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, CONGESTION_LIVE_CTE)

@@ -183,7 +183,7 @@ def latest_run_arrivals(payloads: DataFrame) -> DataFrame:
     return arrival_items(payloads.where(F.col("run_id") == last_run)).select(*LIVE_ARRIVAL_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) for the decoders, as CTEs over the raw
+# Equivalent SQL (DuckDB dialect) for the decoders, as CTEs over the raw
 # answer tables.  ``json_valid`` plays the part of ``try_parse_json``.
 STATE_VECTORS_CTE = """
 sv_docs AS (

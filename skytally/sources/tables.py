@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally import schemas
-from skytally.session import path_exists
+from skytally.session import is_directory, path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -66,9 +66,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     through a glob that matches exactly that file, since file streams list
     folders and globs, not single files.
     """
-    from skytally.session import _fs
-
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+    if is_directory(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with a reference query run by DuckDB."""
+"""Compare a Spark DataFrame with an equivalent query run by DuckDB."""
 
 from __future__ import annotations
 

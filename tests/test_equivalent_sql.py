@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as
+"""Every query with a equivalent SQL statement returns the same rows as
 DuckDB running that statement over the same tables."""
 
 import os
@@ -13,7 +13,7 @@ from skytally.sources import payloads
 MODULES = (marts, metrics, reports, quality, collect, ingest, payloads)
 
 
-def _reference_sql():
+def _equivalent_sql():
     found = {}
     for name in dir(jobs):
         fn = getattr(jobs, name)
@@ -27,18 +27,18 @@ def _reference_sql():
     return found
 
 
-REFERENCE = _reference_sql()
+EQUIVALENT = _equivalent_sql()
 
 
-def test_reference_sql_covers_the_marts():
+def test_equivalent_sql_covers_the_marts():
     for name in ("congestion_history", "congestion_live", "airport_distances", "arrivals_7d",
                  "arrivals_daily", "arrival_origins", "quality_report", "headline"):
-        assert name in REFERENCE
+        assert name in EQUIVALENT
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(EQUIVALENT))
+def test_matches_equivalent_sql(spark, name, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = compare.duck(root)
-    compare.assert_same(getattr(jobs, name)(spark, root), con, REFERENCE[name])
+    compare.assert_same(getattr(jobs, name)(spark, root), con, EQUIVALENT[name])
