@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally.functions.sqltext import with_ctes
+from skytally.functions.text import is_icao_code
 from skytally.operators import checks
 from skytally.operators.staging import (
     AIRPORT_TYPES,
@@ -111,31 +112,88 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def null_violations(w: Warehouse) -> DataFrame:
-    """One row per not-null check, passing ones included; one aggregate per model."""
-    by_model: dict[str, list[str]] = {}
-    for model, column in NOT_NULL_CHECKS:
-        by_model.setdefault(model, []).append(column)
+def _declared_checks() -> list[tuple[str, str, str, str, object]]:
+    """Every check as (model, column, check name, kind, argument)."""
+    return (
+        [(m, c, f"{m}.{c}", "not_null", None) for m, c in NOT_NULL_CHECKS]
+        + [(m, c, f"{m}.{c}", "unique", None) for m, c in UNIQUE_CHECKS]
+        + [(m, c, f"{m}.{c}", "accepted_values", allowed) for m, c, allowed in ACCEPTED_VALUE_CHECKS]
+        + [(m, c, f"{m}.{c}", "icao_code", None) for m, c in ICAO_CHECKS]
+        + [(m, c, f"{m}.{c}", "recent_epoch", None) for m, c in EPOCH_CHECKS]
+    )
+
+
+def _flagged(column: str, kind: str, arg, as_of: int):
+    """When a row is reported by a check: a failure, or (for uniqueness)
+    any non-NULL value, whose count decides later."""
+    c = F.col(column)
+    if kind == "not_null":
+        return c.isNull()
+    if kind == "unique":
+        return c.isNotNull()
+    if kind == "accepted_values":
+        return c.isNotNull() & ~c.isin(*arg)
+    if kind == "icao_code":
+        return ~is_icao_code(column)
+    if kind == "recent_epoch":
+        return (c < checks.MIN_EPOCH) | (c > as_of + checks.MAX_SKEW_S)
+    raise ValueError(kind)
+
+
+def check_results(w: Warehouse, kinds: set[str]) -> DataFrame:
+    """``(check, kind, value, occurrences)`` for the checks of the given kinds.
+
+    Each model is scanned once for all of its checks: every flagged row
+    emits one ``(check, kind, value)`` item and a single grouped count per
+    model does the rest (partial aggregation first, so a hot failing value
+    costs one row per map partition).  Not-null failures carry a NULL
+    value; uniqueness keeps only values seen twice or more.
+    """
+    by_model: dict[str, list] = {}
+    for model, column, name, kind, arg in _declared_checks():
+        if kind in kinds:
+            by_model.setdefault(model, []).append((column, name, kind, arg))
     frames = []
-    for model, columns in by_model.items():
-        df = _model(w, model)
-        counts = df.agg(*[checks.null_count(df, c).alias(c) for c in columns])
-        frames.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit(f"{model}.{c}").alias("check"), F.col(c).cast("long").alias("failures"))
-            for c in columns
-        ]))))
-    return _union(frames)
+    for model, items in by_model.items():
+        structs = [
+            F.when(_flagged(column, kind, arg, w.as_of), F.struct(
+                F.lit(name).alias("check"), F.lit(kind).alias("kind"),
+                (F.lit(None).cast("string") if kind == "not_null" else F.col(column).cast("string"))
+                .alias("value"),
+            ))
+            for column, name, kind, arg in items
+        ]
+        flagged = _model(w, model).select(F.explode(F.array(*structs)).alias("_item")).where(
+            F.col("_item").isNotNull()
+        ).select("_item.*")
+        frames.append(flagged.groupBy("check", "kind", "value").agg(
+            F.count(F.lit(1)).alias("occurrences")
+        ))
+    out = _union(frames)
+    return out.where((F.col("kind") != "unique") | (F.col("occurrences") > 1))
+
+
+def _values(w: Warehouse, kind: str) -> DataFrame:
+    return check_results(w, {kind}).select("check", "value", "occurrences")
+
+
+def null_violations(w: Warehouse) -> DataFrame:
+    """One row per not-null check with its failure count, passing ones included."""
+    declared = w.spark.createDataFrame(
+        [(f"{m}.{c}",) for m, c in NOT_NULL_CHECKS], "check string"
+    )
+    failures = check_results(w, {"not_null"}).select("check", "occurrences")
+    return declared.join(F.broadcast(failures), "check", "left").select(
+        "check", F.coalesce("occurrences", F.lit(0)).cast("long").alias("failures")
+    )
 
 
 def duplicate_keys(w: Warehouse) -> DataFrame:
-    return _union([checks.duplicates(_model(w, m), f"{m}.{c}", c) for m, c in UNIQUE_CHECKS])
+    return _values(w, "unique")
 
 
 def accepted_value_violations(w: Warehouse) -> DataFrame:
-    return _union([
-        checks.outside_values(_model(w, m), f"{m}.{c}", c, allowed)
-        for m, c, allowed in ACCEPTED_VALUE_CHECKS
-    ])
+    return _values(w, "accepted_values")
 
 
 def distance_range_violations(w: Warehouse) -> DataFrame:
@@ -145,13 +203,11 @@ def distance_range_violations(w: Warehouse) -> DataFrame:
 
 
 def icao_code_violations(w: Warehouse) -> DataFrame:
-    return _union([checks.bad_icao_codes(_model(w, m), f"{m}.{c}", c) for m, c in ICAO_CHECKS])
+    return _values(w, "icao_code")
 
 
 def epoch_violations(w: Warehouse) -> DataFrame:
-    return _union([
-        checks.bad_epochs(_model(w, m), f"{m}.{c}", c, w.as_of) for m, c in EPOCH_CHECKS
-    ])
+    return _values(w, "recent_epoch").withColumn("value", F.col("value").cast("long"))
 
 
 def mart_contracts(w: Warehouse) -> DataFrame:
@@ -165,33 +221,23 @@ def mart_contracts(w: Warehouse) -> DataFrame:
 def quality_report(w: Warehouse) -> DataFrame:
     """Every check of the build with its failure count, passing ones included.
 
-    Value checks count distinct failing values; the range check counts rows.
-    The list of checks is the declared one, so a check without failures
-    still gets its row.
+    Not-null checks count failing rows, value checks count distinct failing
+    values and the range check counts failing rows.  The list of checks is
+    the declared one, so a check without failures still gets its row.
     """
-    spark = w.spark
-    declared = (
-        [(f"{m}.{c}", "not_null") for m, c in NOT_NULL_CHECKS]
-        + [(f"{m}.{c}", "unique") for m, c in UNIQUE_CHECKS]
-        + [(f"{m}.{c}", "accepted_values") for m, c, _ in ACCEPTED_VALUE_CHECKS]
-        + [(f"{m}.{c}", "icao_code") for m, c in ICAO_CHECKS]
-        + [(f"{m}.{c}", "recent_epoch") for m, c in EPOCH_CHECKS]
-        + [("airport_distances.distance_km", "accepted_range")]
+    declared = [(name, kind) for _, _, name, kind, _ in _declared_checks()]
+    declared.append(("airport_distances.distance_km", "accepted_range"))
+    checks_df = w.spark.createDataFrame(declared, "check string, kind string")
+    results = check_results(w, {"not_null", "unique", "accepted_values", "icao_code", "recent_epoch"})
+    per_check = results.groupBy("check", "kind").agg(
+        F.sum(F.when(F.col("kind") == "not_null", F.col("occurrences")).otherwise(1)).alias("n")
     )
-    checks_df = spark.createDataFrame(declared, "check string, kind string")
-    value_failures = _union([
-        duplicate_keys(w).select("check", F.lit("unique").alias("kind")),
-        accepted_value_violations(w).select("check", F.lit("accepted_values").alias("kind")),
-        icao_code_violations(w).select("check", F.lit("icao_code").alias("kind")),
-        epoch_violations(w).select("check", F.lit("recent_epoch").alias("kind")),
-    ]).groupBy("check", "kind").agg(F.count(F.lit(1)).alias("n"))
-    not_null = null_violations(w).select("check", F.lit("not_null").alias("kind"), F.col("failures").alias("n"))
     ranged = distance_range_violations(w).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("airport_distances.distance_km").alias("check"),
         F.lit("accepted_range").alias("kind"), "n",
     )
-    counts = _union([value_failures, not_null, ranged])
-    out = checks_df.join(counts, ["check", "kind"], "left").select(
+    counts = per_check.unionByName(ranged)
+    out = checks_df.join(F.broadcast(counts), ["check", "kind"], "left").select(
         "check", "kind", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures")
     )
     return out.withColumn("passed", F.col("failures") == 0)
