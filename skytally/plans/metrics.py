@@ -187,3 +187,26 @@ SELECT d.iso_region,
 FROM flights f LEFT JOIN dim d ON f.arrival_airport_icao = d.ident
 GROUP BY 1, 2
 """)
+
+
+def with_entity(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str = "ident",
+                prefix: str = "airport__") -> DataFrame:
+    """Attach the airport entity's attributes to a fact through its key.
+
+    The dimension is broadcast behind a size check; its columns come back
+    prefixed (``airport__iso_region`` ...), so metrics can group by them.
+    """
+    attrs = dim.select(*[F.col(c).alias(f"{prefix}{c}") for c in dim.columns])
+    return fact.join(sized_broadcast(attrs), F.col(fact_key) == F.col(f"{prefix}{dim_key}"), "left")
+
+
+def sliced(fact: DataFrame, measures: Mapping[str, Column], by: Sequence[str] = (),
+           time_column: str | None = None, grain: str | None = None) -> DataFrame:
+    """A metric query: measures grouped by dimension columns and, optionally,
+    a local-date time bucket of ``grain`` (day, week, month, quarter, year)."""
+    keys = [F.col(c) for c in by]
+    if time_column and grain:
+        day = local_date(time_column) if dict(fact.dtypes)[time_column] == "timestamp" else F.col(time_column)
+        bucket = week_start(day) if grain == "week" else F.to_date(F.date_trunc(grain, day.cast("timestamp")))
+        keys.append(bucket.alias(f"metric_{grain}"))
+    return slice_metrics(fact, measures, keys)

@@ -69,3 +69,46 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if is_directory(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The airfield catalogue as landed CSV: headered, quoted, every field text.
+
+    Columns are matched by header name (never by position), doubled quotes
+    are unescaped, and an empty field reads as NULL.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    return conform(raw, schemas.AIRPORTS)
+
+
+def read_sample_states(spark: SparkSession, path: str) -> DataFrame:
+    """An offline position snapshot from CSV, in the live snapshot's shape.
+
+    Text fields are cast leniently (an empty altitude is NULL), booleans
+    accept ``True``/``False``, and every row is tagged source ``sample``.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    cols = []
+    for f in schemas.AIRCRAFT_STATES.fields:
+        if f.name == "source":
+            cols.append(F.lit("sample").alias("source"))
+        elif f.name in raw.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
+def first_non_empty(*sources: DataFrame) -> DataFrame:
+    """The rows of the first source that has any, whole and never mixed.
+
+    Sources must share a schema.  Each is tagged with its priority; one
+    scalar aggregate finds the first priority present and the union is
+    filtered to it, so no source is collected or counted on the driver.
+    """
+    tagged = [s.withColumn("_priority", F.lit(i)) for i, s in enumerate(sources)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    first = union.select(F.min("_priority")).scalar()
+    return union.where(F.col("_priority") == first).drop("_priority")
