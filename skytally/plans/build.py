@@ -85,8 +85,16 @@ def export_extracts(w: Warehouse, out: str) -> DataFrame:
     return w.spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
+# Models computed once per build, in dependency order: staging that feeds
+# several marts, then the marts the checks and extracts read again.
+SHARED_MODELS = ("airports", "states", "positions", "flights", "home", "distances",
+                 "congestion_live", "congestion_history", "arrivals_7d", "arrivals_daily",
+                 "arrival_origins")
+
+
 def elt_build(w: Warehouse, out: str) -> DataFrame:
     """Run the whole build into ``out``; returns one row per written table."""
+    w.materialise(*SHARED_MODELS)
     register_views(w)
     report = quality.quality_report(w)
     sinks.write_table(report, f"{out}/quality_report")

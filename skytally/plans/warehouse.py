@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import staging
 from skytally.plans import marts
+from skytally.session import checkpoint_root
 from skytally.sources.history import latest_arrivals, latest_states
 from skytally.sources.tables import read_table
 
@@ -29,6 +30,18 @@ class Warehouse:
         self.country = country
         self.radius_km = radius_km
 
+    def materialise(self, *names: str) -> None:
+        """Replace the named models by reliable checkpoints of themselves.
+
+        Each is computed once and written to the shared checkpoint folder;
+        everything built on it afterwards reads those files.  A build uses
+        this for models that feed several marts, which also cuts lineage,
+        so a lost executor never sends a task back to the raw tables.
+        """
+        checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+
     def raw(self, name: str, optional: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, optional=optional)
 
