@@ -421,3 +421,13 @@ def export_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Write the dashboard extracts into a fresh folder; rows per extract, read back."""
     summary = build.export_extracts(_w(spark, root), work_path(spark, "extracts"))
     return build.written_rows(spark, summary)
+
+
+# added views of the arrivals ------------------------------------------------
+
+def hourly_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.hourly_arrival_profile(_w(spark, root).flights)
+
+
+def route_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.route_daily_trend(_w(spark, root).arrival_origins)

@@ -8,20 +8,30 @@ contributes to and re-aggregated by day, which Spark partitions by day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rolling_sum(daily: DataFrame, day: str, value: str, out: str, days: int = 7) -> DataFrame:
-    """Sum of ``value`` over the calendar days ``[d - days + 1, d]``.
+def rolling_sum(daily: DataFrame, day: str, value: str, out: str, days: int = 7,
+                keys: Sequence[str] = (), same_day: str | None = None) -> DataFrame:
+    """Sum of ``value`` over the calendar days ``[d - days + 1, d]``, per ``keys``.
 
     Emits every day that has at least one data day in its window, so rows
-    continue ``days - 1`` days past the last data day and cover gaps.
+    continue ``days - 1`` days past the last data day and cover gaps.  Each
+    row fans out to the ``days`` days it contributes to, and a partial
+    aggregate per (keys, day) combines them, so a busy key never lands whole
+    in one task.  With ``same_day`` the day's own value (0 on a day without
+    data) comes out of the same aggregate under that name.
     """
     fanned = daily.select(
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift"), day, value
-    ).select(F.date_add(F.col(day), F.col("_shift")).alias(day), value)
-    return fanned.groupBy(day).agg(F.sum(value).cast("long").alias(out))
+        *keys, F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift"), day, value
+    ).select(*keys, F.date_add(F.col(day), F.col("_shift")).alias(day), "_shift", value)
+    aggs = [F.sum(value).cast("long").alias(out)]
+    if same_day:
+        aggs.append(F.sum(F.when(F.col("_shift") == 0, F.col(value)).otherwise(0)).cast("long").alias(same_day))
+    return fanned.groupBy(*keys, day).agg(*aggs)
 
 
 def period_change(daily: DataFrame, day: str, value: str, out: str, days: int = 1) -> DataFrame:

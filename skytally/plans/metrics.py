@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.sqltext import with_ctes
-from skytally.functions.time import local_date, week_start
+from skytally.functions.time import HOME_UTC_OFFSET_S, local_date, week_start
 from skytally.operators.calendar import period_change, rolling_sum
 from skytally.operators.sizing import sized_broadcast
 from skytally.operators.staging import (
@@ -210,3 +210,48 @@ def sliced(fact: DataFrame, measures: Mapping[str, Column], by: Sequence[str] =
         bucket = week_start(day) if grain == "week" else F.to_date(F.date_trunc(grain, day.cast("timestamp")))
         keys.append(bucket.alias(f"metric_{grain}"))
     return slice_metrics(fact, measures, keys)
+
+
+def hourly_arrival_profile(flights: DataFrame) -> DataFrame:
+    """Arrivals per destination and local hour of day (UTC+08) over all
+    history: when in the day each airport is busiest."""
+    secs = F.unix_seconds("arrived_at") + F.lit(HOME_UTC_OFFSET_S)
+    hour = (F.pmod(secs, F.lit(86400)) / 3600).cast("int")
+    return slice_metrics(flights, {"arrivals": total_arrivals_measure()},
+                         [F.col("arrival_airport_icao"), hour.alias("local_hour")])
+
+
+def route_daily_trend(origins: DataFrame) -> DataFrame:
+    """Flights per route and local date, with the trailing seven-day sum of
+    the route (calendar days; days without flights count zero)."""
+    daily = origins.groupBy("arrival_airport_icao", "origin_ident", "arrival_date").agg(
+        F.sum("flights").cast("long").alias("flights")
+    )
+    keys = ["arrival_airport_icao", "origin_ident"]
+    rolling = rolling_sum(daily.withColumnRenamed("flights", "_flights"), "arrival_date", "_flights",
+                          "flights_rolling_7d", 7, keys, same_day="flights")
+    return rolling.select(*keys, "arrival_date", "flights", "flights_rolling_7d")
+
+
+HOURLY_ARRIVAL_PROFILE_SQL = with_ctes(STAGED_ARRIVALS_SQL, """
+SELECT arrival_airport_icao, CAST(floor(((last_seen + 28800) % 86400) / 3600) AS INTEGER) AS local_hour,
+       count(*) AS arrivals
+FROM flights GROUP BY 1, 2
+""")
+ROUTE_DAILY_TREND_SQL = with_ctes(*_ORIGINS, """
+daily AS (
+    SELECT arrival_airport_icao, origin_ident, arrival_date, CAST(sum(flights) AS BIGINT) AS flights
+    FROM origins GROUP BY 1, 2, 3
+)
+""", """
+SELECT c.arrival_airport_icao, c.origin_ident, c.d AS arrival_date,
+       CAST(coalesce(t.flights, 0) AS BIGINT) AS flights,
+       CAST(sum(x.flights) AS BIGINT) AS flights_rolling_7d
+FROM (SELECT DISTINCT arrival_airport_icao, origin_ident, arrival_date + CAST(k AS INTEGER) AS d
+      FROM daily, range(0, 7) r(k)) c
+JOIN daily x ON x.arrival_airport_icao = c.arrival_airport_icao AND x.origin_ident = c.origin_ident
+            AND x.arrival_date BETWEEN c.d - 6 AND c.d
+LEFT JOIN daily t ON t.arrival_airport_icao = c.arrival_airport_icao AND t.origin_ident = c.origin_ident
+                 AND t.arrival_date = c.d
+GROUP BY c.arrival_airport_icao, c.origin_ident, c.d, t.flights
+""")
