@@ -12,6 +12,7 @@ Other months are never opened.  The store assumes a single writer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally.operators.dedupe import keep_latest
+from skytally.operators.sizing import estimated_row_bytes
 from skytally.session import checkpoint_root, path_exists
 from skytally.sources.tables import conform
 
 PARTITION = "month"
+# Size aimed at for each written history file (before compression).
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 GROWTH_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()),
     T.StructField("rows_before", T.LongType()),
@@ -49,8 +53,14 @@ class HistoryStore:
             return self.spark.createDataFrame([], self.schema)
         return conform(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
 
+    def _file_count(self, df: DataFrame) -> int:
+        """Output files for ``df``: about ``TARGET_FILE_BYTES`` each, by a
+        measured row count (cheap here: ``df`` is always materialised)."""
+        rows = df.count()
+        return max(1, math.ceil(rows * estimated_row_bytes(df) / TARGET_FILE_BYTES))
+
     def _write(self, df: DataFrame) -> None:
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n = self._file_count(df)
         (
             df.repartitionByRange(n, PARTITION, *self.keys)
             .sortWithinPartitions(PARTITION, *self.keys)
@@ -63,7 +73,8 @@ class HistoryStore:
 
     def create_from(self, rows: DataFrame) -> None:
         """Start the store from existing rows (one write of every month)."""
-        self._write(conform(rows, self.schema))
+        checkpoint_root(self.spark)
+        self._write(conform(rows, self.schema).checkpoint(eager=True))
 
     def merge(self, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
         """Upsert ``batch`` (store columns plus any tie-break columns).
