@@ -269,14 +269,13 @@ def distinct_arrival_dates(daily: DataFrame) -> DataFrame:
 def drop_edge_days(daily: DataFrame, min_days: int = 4) -> DataFrame:
     """Drop the first and last date of the whole table when it spans at
     least ``min_days`` distinct dates (edge days are usually partial)."""
-    span = daily.agg(
+    span = daily.select(F.struct(
         F.min("arrival_date").alias("first"), F.max("arrival_date").alias("last"),
         F.count_distinct("arrival_date").alias("days"),
+    )).scalar()
+    keep = (span["days"] < min_days) | (
+        (F.col("arrival_date") != span["first"]) & (F.col("arrival_date") != span["last"])
     )
-    first = span.select("first").scalar()
-    last = span.select("last").scalar()
-    days = span.select("days").scalar()
-    keep = (days < min_days) | ((F.col("arrival_date") != first) & (F.col("arrival_date") != last))
     return daily.where(keep)
 
 
@@ -293,17 +292,23 @@ def run_metadata(spark: SparkSession, raw_states: DataFrame, arrivals_7d: DataFr
 
 def headline(spark: SparkSession, home: DataFrame, distances: DataFrame, arrivals_7d: DataFrame,
              congestion: DataFrame) -> DataFrame:
-    top = busiest_airport(congestion).where(F.col("aircraft_within_50km") > 0)
+    """One row; each source is read by a single scalar subquery."""
+    counts = home.select(F.struct(
+        F.count(F.lit(1)).alias("airports"), F.count_if(F.col("has_scheduled_service")).alias("scheduled"),
+    )).scalar()
+    top = busiest_airport(congestion).where(F.col("aircraft_within_50km") > 0).select(
+        F.struct("iata_code", "aircraft_within_50km")
+    ).scalar()
     return _one_row(
         spark,
-        airports=home.select(F.count(F.lit(1))).scalar(),
-        scheduled=home.select(F.count_if(F.col("has_scheduled_service"))).scalar(),
+        airports=counts["airports"],
+        scheduled=counts["scheduled"],
         pairs=distances.select(F.count(F.lit(1))).scalar(),
         arrivals_7d_total=F.coalesce(
             arrivals_7d.select(F.sum("arrivals_7d")).scalar(), F.lit(0)
         ).cast("long"),
-        busiest_iata_code=top.select("iata_code").scalar(),
-        busiest_aircraft=top.select("aircraft_within_50km").scalar(),
+        busiest_iata_code=top["iata_code"],
+        busiest_aircraft=top["aircraft_within_50km"],
     )
 
 
