@@ -120,7 +120,7 @@ choice AS (
     FROM runs r LEFT JOIN sv_n s ON s.run_id = r.run_id LEFT JOIN fd_n f ON f.run_id = r.run_id
 )
 """
-_STATE_MERGE_CTE = """
+STATE_MERGE_CTE = """
 stamps AS (
     SELECT run_id, max(fetched_at) AS collected_at FROM (
         SELECT run_id, fetched_at FROM state_payloads UNION ALL
@@ -171,7 +171,7 @@ merged_arrivals AS (
 """
 CHOOSE_SOURCE_PER_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _SOURCE_CTE,
                                       "SELECT * FROM choice")
-COLLECT_STATES_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _STATE_MERGE_CTE, """
+COLLECT_STATES_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, STATE_MERGE_CTE, """
 SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity,
        snapshot_ts, source, collected_at, month FROM merged_states
 """)
@@ -179,7 +179,7 @@ COLLECT_ARRIVALS_RUN_SQL = with_ctes(P.ARRIVALS_CTE, _ARRIVAL_MERGE_CTE, """
 SELECT icao24, callsign, est_departure_airport, arrival_airport_icao, first_seen, last_seen,
        collected_at, month FROM merged_arrivals
 """)
-SNAPSHOT_GROWTH_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _STATE_MERGE_CTE,
+SNAPSHOT_GROWTH_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, STATE_MERGE_CTE,
                                 P.ARRIVALS_CTE, _ARRIVAL_MERGE_CTE, """
 SELECT 'aircraft_states' AS history, m.month, coalesce(b.n, 0) AS rows_before, a.n AS rows_after,
        a.n - coalesce(b.n, 0) AS growth

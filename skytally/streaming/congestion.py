@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytally.functions.sqltext import with_ctes
 from skytally.functions.time import month_of_epoch
 from skytally.operators import staging
+from skytally.operators.staging import STAGED_AIRPORTS_SQL, STAGED_STATE_HISTORY_SQL
 from skytally.plans import marts
+from skytally.plans.collect import STATE_MERGE_CTE
+from skytally.plans.marts import CONGESTION_HISTORY_CTE
 from skytally.session import path_exists
 from skytally.sources.history import latest_states
+from skytally.sources.payloads import RECEIVER_FEED_CTE, STATE_VECTORS_CTE
 from skytally.streaming.history import StateHistoryStream
 
 CONGESTION_SCHEMA = T.StructType([
@@ -80,3 +85,12 @@ class CongestionStream:
 
     def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1):
         return self.history.start(state_dir, feed_dir, checkpoint, files_per_trigger)
+
+
+# Equivalent SQL (DuckDB dialect): once the streams are drained, the series
+# is the congestion history of the merged position history.
+STREAM_CONGESTION_SQL = with_ctes(
+    STATE_VECTORS_CTE, RECEIVER_FEED_CTE, STATE_MERGE_CTE, STAGED_AIRPORTS_SQL,
+    STAGED_STATE_HISTORY_SQL.replace("FROM aircraft_states_history", "FROM merged_states"),
+    CONGESTION_HISTORY_CTE, "SELECT * FROM congestion_hist",
+)

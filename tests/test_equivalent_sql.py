@@ -9,8 +9,9 @@ import compare
 from skytally import jobs
 from skytally.plans import collect, ingest, marts, metrics, quality, reports
 from skytally.sources import payloads
+from skytally.streaming import congestion
 
-MODULES = (marts, metrics, reports, quality, collect, ingest, payloads)
+MODULES = (marts, metrics, reports, quality, collect, ingest, payloads, congestion)
 
 
 def _equivalent_sql():
