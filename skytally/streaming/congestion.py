@@ -51,7 +51,6 @@ class CongestionStream:
         self.radius_km = radius_km
         self.history = StateHistoryStream(spark, base_history, store_path, landing_root,
                                           on_months=self._refresh)
-        self._initialised = False
 
     def _positions(self) -> DataFrame:
         return staging.clean_state_history(latest_states(self.history.store.read()))
@@ -67,9 +66,11 @@ class CongestionStream:
         return self.spark.read.parquet(self.path).select(*CONGESTION_SCHEMA.fieldNames())
 
     def _refresh(self, months: set[str], snapshots: set[int]) -> None:
-        if not self._initialised and not path_exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
+            # The first refresh writes the whole series from the merged
+            # history, which already holds this batch.
             self._write(marts.congestion_history(self.sched, self._positions(), self.radius_km))
-        self._initialised = True
+            return
         if not snapshots:
             return
         touched = sorted(snapshots)
