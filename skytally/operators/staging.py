@@ -108,27 +108,55 @@ _FLIGHT_COLUMNS = (
 )
 
 
-def clean_arrivals(live: DataFrame, latest_history: DataFrame) -> DataFrame:
+def clean_arrivals(live: DataFrame, history: DataFrame) -> DataFrame:
     """Live and stored flights united, one per flight key.
 
-    The greatest ``last_seen`` wins; ties prefer a known origin, then the
-    greater origin code, then the greater trimmed callsign.
+    Two picks per key, in one grouped aggregate (one shuffle, with partial
+    aggregation, so a key holding many copies is cut down map-side):
+
+    * the stored copy: greatest ``collected_at``, then later ``month``, then
+      greater ``last_seen`` (the newest collection of the history);
+    * the live copy: the best live row under the staging order.
+
+    The staging order then decides between the two: greatest ``last_seen``,
+    a known origin first, the greater origin code, the greater trimmed
+    callsign.  Structs compare field by field with NULL lowest, which is
+    exactly that order.
     """
-    flights = live.select(*_FLIGHT_COLUMNS).unionByName(latest_history.select(*_FLIGHT_COLUMNS))
-    flights = flights.withColumn("callsign", blank_to_null("callsign"))
-    order = [
-        F.col("last_seen").desc_nulls_last(),
-        F.col("est_departure_airport").isNull().asc(),
-        F.col("est_departure_airport").desc_nulls_last(),
-        F.col("callsign").desc_nulls_last(),
-    ]
-    return keep_latest(flights, ARRIVAL_KEY, order).select(
-        "icao24",
-        "callsign",
-        F.col("est_departure_airport").alias("departure_airport_icao"),
-        "arrival_airport_icao",
-        epoch_to_ts("first_seen").alias("departed_at"),
-        epoch_to_ts("last_seen").alias("arrived_at"),
+    cols = [F.col(c) for c in _FLIGHT_COLUMNS if c != "callsign"]
+    row = F.struct(*cols, blank_to_null("callsign").alias("callsign"))
+
+    def staging_rank(r):
+        return F.struct(
+            r["last_seen"], r["est_departure_airport"].isNotNull(), r["est_departure_airport"],
+            r["callsign"],
+        )
+
+    stored = history.select(
+        *ARRIVAL_KEY, row.alias("_row"),
+        F.struct("collected_at", "month", "last_seen").alias("_newest"),
+    )
+    current = live.select(*ARRIVAL_KEY, row.alias("_row"), F.lit(None).alias("_newest"))
+    both = stored.unionByName(current.withColumn("_newest", F.col("_newest").cast(stored.schema["_newest"].dataType)))
+    is_stored = F.col("_newest").isNotNull()
+    picks = both.groupBy(*ARRIVAL_KEY).agg(
+        F.max_by(F.when(is_stored, F.col("_row")), F.col("_newest")).alias("_h"),
+        F.max_by(F.when(~is_stored, F.col("_row")), F.when(~is_stored, staging_rank(F.col("_row")))).alias("_l"),
+    )
+    h, l_ = F.col("_h"), F.col("_l")
+    best = (
+        F.when(h.isNull(), l_)
+        .when(l_.isNull(), h)
+        .when(staging_rank(l_) >= staging_rank(h), l_)
+        .otherwise(h)
+    )
+    return picks.select(best.alias("_b")).select(
+        F.col("_b.icao24").alias("icao24"),
+        F.col("_b.callsign").alias("callsign"),
+        F.col("_b.est_departure_airport").alias("departure_airport_icao"),
+        F.col("_b.arrival_airport_icao").alias("arrival_airport_icao"),
+        epoch_to_ts(F.col("_b.first_seen")).alias("departed_at"),
+        epoch_to_ts(F.col("_b.last_seen")).alias("arrived_at"),
     )
 
 

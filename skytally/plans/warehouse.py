@@ -76,7 +76,8 @@ class Warehouse:
 
     @cached_property
     def flights(self) -> DataFrame:
-        return staging.clean_arrivals(self.raw("arrivals", optional=True), self.arrival_history)
+        return staging.clean_arrivals(self.raw("arrivals", optional=True),
+                                      self.raw("arrivals_history", optional=True))
 
     # marts
     @cached_property
