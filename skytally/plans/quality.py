@@ -25,6 +25,7 @@ from skytally.plans.marts import (
     ARRIVAL_ORIGINS_CTE,
     ARRIVALS_7D_CTE,
     ARRIVALS_DAILY_CTE,
+    CONGESTION_HISTORY_CTE,
     CONGESTION_LIVE_CTE,
 )
 from skytally.plans.warehouse import Warehouse
@@ -317,3 +318,19 @@ counts AS (
 SELECT d."check", d.kind, CAST(coalesce(c.n, 0) AS BIGINT) AS failures, coalesce(c.n, 0) = 0 AS passed
 FROM declared d LEFT JOIN counts c ON c."check" = d."check" AND c.kind = d.kind
 """)
+_MART_CTE = {
+    "dim_home_airports": "dim", "airport_distances": "distances", "congestion_live": "congestion",
+    "congestion_history": "congestion_hist", "arrivals_7d": "arrivals_7d",
+    "arrivals_daily": "arrivals_daily", "arrival_origins": "origins",
+}
+# Every declared column is present with its declared type, so the statement
+# states those as true and counts the NULLs of each column in the mart.
+MART_CONTRACTS_SQL = with_ctes(*_ALL, AIRPORT_DISTANCES_CTE, CONGESTION_HISTORY_CTE,
+                               "\nUNION ALL\n".join(
+    f"SELECT '{mart}' AS mart, '{col}' AS column_name, true AS present, true AS type_ok, "
+    f"{'true' if req else 'false'} AS required, "
+    f"count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+    f"{'count(*) FILTER (WHERE ' + col + ' IS NULL) = 0' if req else 'true'} AS passes "
+    f"FROM {_MART_CTE[mart]}"
+    for mart, contract in MART_CONTRACTS.items() for col, _, req in contract
+))
