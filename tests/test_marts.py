@@ -157,3 +157,24 @@ def test_contract_failure_blocks_the_write(spark, scratch):
                                 "airport_b_name string, distance_km double")
     with pytest.raises(ContractViolation):
         enforce_contract(bad, "airport_distances", MART_CONTRACTS["airport_distances"])
+
+
+def test_catalogue_staging_dirt(spark, scratch):
+    import pytest
+
+    rows = [
+        airport("WAAA", 3.0, 101.0, elevation="123.5"),
+        airport("WBBB", "n/a", 101.0, elevation=""),
+        airport("WCCC", 4.0, 102.0, scheduled="", elevation="-12.5"),
+        airport("HELI", 4.0, 102.0, kind="heliport"),
+    ]
+    root = write_tables(spark, scratch, airports=rows)
+    got = {r["ident"]: r for r in jobs.clean_airports(spark, root).collect()}
+    assert set(got) == {"WAAA", "WBBB", "WCCC"}
+    assert got["WAAA"]["elevation_ft"] == 124 and got["WCCC"]["elevation_ft"] == -13
+    assert got["WBBB"]["latitude"] is None and got["WBBB"]["elevation_ft"] is None
+    assert got["WCCC"]["has_scheduled_service"] is False
+    # a non-integer id fails the job (strict cast)
+    bad = write_tables(spark, f"{scratch}/bad", airports=[airport("WDDD", 1.0, 101.0, id_="12a")])
+    with pytest.raises(Exception):
+        jobs.clean_airports(spark, bad).collect()
