@@ -29,3 +29,8 @@ def code_or_ident(code, ident) -> Column:
 def is_icao_code(c) -> Column:
     """True when the value is a valid ICAO code, NULL when the value is NULL."""
     return _col(c).rlike(ICAO_CODE_PATTERN)
+
+
+def type_label(c) -> Column:
+    """Airport type as a label: ``small_airport`` becomes ``Small Airport``."""
+    return F.initcap(F.regexp_replace(_col(c), "_", " "))

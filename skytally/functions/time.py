@@ -53,3 +53,14 @@ def utc_text(epoch) -> Column:
         (F.pmod(sod, F.lit(3600)) / 60).cast("int"),
         F.pmod(sod, F.lit(60)).cast("int"),
     )
+
+
+def minute_text(ts) -> Column:
+    """Timestamp text cut to minutes, 'YYYY-MM-DD HH:MM', in UTC."""
+    secs = F.unix_seconds(_col(ts))
+    day = F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
+    sod = F.pmod(secs, F.lit(SECONDS_PER_DAY))
+    return F.format_string(
+        "%s %02d:%02d", F.date_format(day, "yyyy-MM-dd"), (sod / 3600).cast("int"),
+        (F.pmod(sod, F.lit(3600)) / 60).cast("int"),
+    )

@@ -260,6 +260,25 @@ def distance_matrix(labelled: DataFrame, max_columns: int = 2000) -> DataFrame:
     return matrix.fillna(0.0, subset=labels).orderBy("from_label")
 
 
+def with_names(long_form: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Names for the labels of a long-form matrix (``from_label``, ``to_label``).
+
+    The label-to-name map is built from both ends of the labelled pairs and
+    broadcast behind a size check; a label without a name maps to itself.
+    """
+    names = labelled.select(F.col("iata_a").alias("_label"), F.col("airport_a_name").alias("_name")).unionByName(
+        labelled.select(F.col("iata_b").alias("_label"), F.col("airport_b_name").alias("_name"))
+    ).groupBy("_label").agg(F.min("_name").alias("_name"))
+    names = sized_broadcast(names)
+    out = long_form
+    for side in ("from", "to"):
+        m = names.select(F.col("_label").alias(f"_{side}_label"), F.col("_name").alias(f"_{side}_name"))
+        out = out.join(m, F.col(f"{side}_label") == F.col(f"_{side}_label"), "left").withColumn(
+            f"{side}_name", F.coalesce(F.col(f"_{side}_name"), F.col(f"{side}_label"))
+        ).drop(f"_{side}_label", f"_{side}_name")
+    return out
+
+
 # arrivals -----------------------------------------------------------------
 
 def distinct_arrival_dates(daily: DataFrame) -> DataFrame:
