@@ -59,7 +59,9 @@ class HistoryStore:
         rows = df.count()
         return max(1, math.ceil(rows * estimated_row_bytes(df) / TARGET_FILE_BYTES))
 
-    def _write(self, df: DataFrame) -> None:
+    def write_months(self, df: DataFrame) -> None:
+        """Replace the months present in ``df`` (dynamic partition overwrite),
+        range-partitioned and sorted by key; other months stay as they are."""
         n = self._file_count(df)
         (
             df.repartitionByRange(n, PARTITION, *self.keys)
@@ -74,7 +76,7 @@ class HistoryStore:
     def create_from(self, rows: DataFrame) -> None:
         """Start the store from existing rows (one write of every month)."""
         checkpoint_root(self.spark)
-        self._write(conform(rows, self.schema).checkpoint(eager=True))
+        self.write_months(conform(rows, self.schema).checkpoint(eager=True))
 
     def merge(self, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
         """Upsert ``batch`` (store columns plus any tie-break columns).
@@ -99,7 +101,7 @@ class HistoryStore:
         winners = keep_latest(old.unionByName(new), [*self.keys, PARTITION], order)
         checkpoint_root(self.spark)
         merged = winners.select(*self.schema.fieldNames()).checkpoint(eager=True)
-        self._write(merged)
+        self.write_months(merged)
         after = {
             r[0]: r[1]
             for r in self.read().where(F.col(PARTITION).isin(months)).groupBy(PARTITION).count().collect()

@@ -84,8 +84,9 @@ class CongestionStream:
         )
         self._write(kept.unionByName(fresh).checkpoint(eager=True))
 
-    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1):
-        return self.history.start(state_dir, feed_dir, checkpoint, files_per_trigger)
+    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1,
+              trigger: dict | None = None):
+        return self.history.start(state_dir, feed_dir, checkpoint, files_per_trigger, trigger)
 
 
 # Equivalent SQL (DuckDB dialect): once the streams are drained, the series

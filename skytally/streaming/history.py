@@ -100,7 +100,7 @@ def _rebuild(store: HistoryStore, base: DataFrame, months: set[str], runs_rows:
     ).unionByName(new.select(*store.schema.fieldNames(), *extra, F.lit(1).alias("_incoming")))
     winners = keep_latest(both, [*store.keys, PARTITION], order)
     merged = winners.select(*store.schema.fieldNames()).checkpoint(eager=True)
-    store._write(merged)
+    store.write_months(merged)
 
 
 class StateHistoryStream:
@@ -147,7 +147,10 @@ class StateHistoryStream:
         ).distinct().collect()
         return {r[0] for r in rows}
 
-    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1):
+    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1,
+              trigger: dict | None = None):
+        """Start the upsert stream; by default it drains what has landed and
+        stops (``availableNow``), or pass e.g. ``{"processingTime": "10 minutes"}``."""
         spark = self.spark
         s = spark.readStream.schema(schemas.STATE_PAYLOADS).option(
             "maxFilesPerTrigger", files_per_trigger
@@ -158,7 +161,7 @@ class StateHistoryStream:
         return (
             s.unionByName(f).writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
@@ -189,13 +192,15 @@ class ArrivalHistoryStream:
         rows = collect.collected_arrivals(self.answers.read(month_runs))
         _rebuild(self.store, self.base, months, rows, collect._order(collect.ARRIVAL_MERGE_ORDER))
 
-    def start(self, answers_dir: str, checkpoint: str, files_per_trigger: int = 1):
+    def start(self, answers_dir: str, checkpoint: str, files_per_trigger: int = 1,
+              trigger: dict | None = None):
+        """Start the upsert stream (``availableNow`` unless ``trigger`` says otherwise)."""
         stream = self.spark.readStream.schema(schemas.ARRIVAL_PAYLOADS).option(
             "maxFilesPerTrigger", files_per_trigger
         ).parquet(answers_dir)
         return (
             stream.writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
