@@ -77,7 +77,8 @@ def congestion_live(sched: DataFrame, states: DataFrame, radius_km: float = RADI
     )
 
 
-def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float = RADIUS_KM,
+                       share_pass: bool = True) -> DataFrame:
     """Per scheduled airport and stored snapshot: positions within the radius
     and airborne, quiet airport-snapshots included with zeros.
 
@@ -92,12 +93,16 @@ def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float
     # aggregate yields both the counts and the list of snapshots.  The
     # aggregate (one row per airport-snapshot with traffic, plus one per
     # snapshot) is persisted so that both uses share that single pass.
+    # Callers that run this repeatedly in one session (a stream) pass
+    # ``share_pass=False`` and leave nothing cached behind.
     per_key = radius_join(_sites(sched), pos, radius_km, keep_unmatched=True).groupBy(
         "ident", "snapshot_at"
     ).agg(
         F.count(F.lit(1)).alias("aircraft_within_50km"),
         F.count_if(~F.col("is_on_ground")).alias("aircraft_airborne"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    if share_pass:
+        per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
     counts = per_key.where(F.col("ident").isNotNull())
     snapshots = per_key.select("snapshot_at").distinct()
     airports = sized_broadcast(sched.select("ident", "name", "iata_code"))

@@ -69,13 +69,15 @@ class CongestionStream:
         if not path_exists(self.spark, self.path):
             # The first refresh writes the whole series from the merged
             # history, which already holds this batch.
-            self._write(marts.congestion_history(self.sched, self._positions(), self.radius_km))
+            self._write(marts.congestion_history(self.sched, self._positions(), self.radius_km,
+                                                share_pass=False))
             return
         if not snapshots:
             return
         touched = sorted(snapshots)
         fresh = marts.congestion_history(
-            self.sched, self._positions().where(F.col("snapshot_ts").isin(touched)), self.radius_km
+            self.sched, self._positions().where(F.col("snapshot_ts").isin(touched)), self.radius_km,
+            share_pass=False,
         )
         touched_months = sorted({time.strftime("%Y-%m", time.gmtime(t)) for t in touched})
         kept = self.read().where(
