@@ -178,3 +178,29 @@ def test_catalogue_staging_dirt(spark, scratch):
     bad = write_tables(spark, f"{scratch}/bad", airports=[airport("WDDD", 1.0, 101.0, id_="12a")])
     with pytest.raises(Exception):
         jobs.clean_airports(spark, bad).collect()
+
+
+def test_percentages_round_half_to_even_and_empty_is_null(spark):
+    from skytally.plans import reports
+
+    schema = ("arrival_airport_icao string, arrival_airport_name string, origin_ident string, "
+              "origin_name string, origin_country string, is_international boolean, flights bigint")
+    # 1 of 8 international: 12.5 % rounds to 12 (half to even), domestic 88.
+    routes = spark.createDataFrame([("WMKK", "K", "RJTT", "T", "JP", True, 1),
+                                    ("WMKK", "K", "WMKP", "P", "MY", False, 7)], schema)
+    r = reports.international_split(spark, routes).first()
+    assert (r["routes"], r["known_flights"], r["international_pct"], r["domestic_pct"]) == (2, 8, 12, 88)
+    empty = reports.international_split(spark, spark.createDataFrame([], schema)).first()
+    assert (empty["routes"], empty["known_flights"], empty["international_pct"]) == (0, 0, None)
+
+
+def test_distance_mean_rounds_half_to_even(spark):
+    from skytally.plans import reports
+
+    d = spark.createDataFrame([("A", "a", "B", "b", 0.2), ("A", "a", "C", "c", 0.3)],
+                              "airport_a string, airport_a_name string, airport_b string, "
+                              "airport_b_name string, distance_km double")
+    r = reports.distance_stats(d).first()
+    assert (r["pairs"], r["min_km"], r["max_km"], r["mean_km"]) == (2, 0.2, 0.3, 0.2)
+    none = reports.distance_stats(spark.createDataFrame([], d.schema)).first()
+    assert none["pairs"] == 0 and none["mean_km"] is None
