@@ -55,7 +55,7 @@ class HistoryStore:
 
     def _file_count(self, df: DataFrame) -> int:
         """Output files for ``df``: about ``TARGET_FILE_BYTES`` each, by a
-        measured row count (cheap here: ``df`` is always materialised)."""
+        measured row count (cheap: ``df`` is a checkpoint or a table scan)."""
         rows = df.count()
         return max(1, math.ceil(rows * estimated_row_bytes(df) / TARGET_FILE_BYTES))
 
@@ -74,9 +74,9 @@ class HistoryStore:
         )
 
     def create_from(self, rows: DataFrame) -> None:
-        """Start the store from existing rows (one write of every month)."""
-        checkpoint_root(self.spark)
-        self.write_months(conform(rows, self.schema).checkpoint(eager=True))
+        """Start the store from stored rows, such as a table read (one write
+        of every month; the file sizing counts the rows with one cheap scan)."""
+        self.write_months(conform(rows, self.schema))
 
     def merge(self, batch: DataFrame, order: Sequence[Column]) -> DataFrame:
         """Upsert ``batch`` (store columns plus any tie-break columns).
