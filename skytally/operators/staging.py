@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import blank_to_null
 from skytally.functions.time import epoch_to_ts
-from skytally.operators.dedupe import keep_latest
 from skytally.schemas import ARRIVAL_KEY
 
 # Airport types kept by the staged catalogue.

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from rows import frame, history_flight, history_state, write_tables
+from rows import history_flight, history_state, write_tables
 from skytally import jobs
 from skytally.plans import collect
 
