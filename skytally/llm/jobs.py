@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import byte_bpe, decontaminate, near_duplicates, sanitise, secret_scan, token_counts, toxicity, wavelet
+from skytally.llm import byte_bpe, decontaminate, near_duplicates, repeats, sanitise, secret_scan, token_counts, toxicity, wavelet
 from skytally.llm.common import read_documents
 from skytally.llm.spans import count_of, listed
 from skytally.session import work_path
@@ -77,3 +77,8 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.find_contamination(read_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of earlier ones, and a digest of the rest."""
+    return repeats.remove_repeats(read_documents(spark, root), with_text=False)
