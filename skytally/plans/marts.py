@@ -7,7 +7,6 @@ on the grouping key, with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +76,7 @@ def congestion_live(sched: DataFrame, states: DataFrame, radius_km: float = RADI
     )
 
 
-def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float = RADIUS_KM,
-                       share_pass: bool = True) -> DataFrame:
+def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """Per scheduled airport and stored snapshot: positions within the radius
     and airborne, quiet airport-snapshots included with zeros.
 
@@ -90,27 +88,22 @@ def congestion_history(sched: DataFrame, positions: DataFrame, radius_km: float
     pos = positions.select("latitude", "longitude", "is_on_ground", "snapshot_at")
     # One pass over the positions: matched pairs carry the airport, and
     # every other position is kept once with a NULL airport, so the same
-    # aggregate yields both the counts and the list of snapshots.  The
-    # aggregate (one row per airport-snapshot with traffic, plus one per
-    # snapshot) is persisted so that both uses share that single pass.
-    # Callers that run this repeatedly in one session (a stream) pass
-    # ``share_pass=False`` and leave nothing cached behind.
+    # aggregate yields both the counts and the list of snapshots.
     per_key = radius_join(_sites(sched), pos, radius_km, keep_unmatched=True).groupBy(
         "ident", "snapshot_at"
     ).agg(
         F.count(F.lit(1)).alias("aircraft_within_50km"),
         F.count_if(~F.col("is_on_ground")).alias("aircraft_airborne"),
     )
-    if share_pass:
-        per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = per_key.where(F.col("ident").isNotNull())
-    snapshots = per_key.select("snapshot_at").distinct()
+    # One row per snapshot, with a map that has an airport at most once.
+    entry = F.struct("ident", F.struct("aircraft_within_50km", "aircraft_airborne").alias("counts"))
+    snapshots = per_key.groupBy("snapshot_at").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("ident").isNotNull(), entry))).alias("_traffic"))
     airports = sized_broadcast(sched.select("ident", "name", "iata_code"))
-    grid = snapshots.crossJoin(airports)
-    return grid.join(counts, ["ident", "snapshot_at"], "left").select(
+    counts = F.try_element_at("_traffic", F.col("ident"))
+    return snapshots.crossJoin(airports).select(
         "ident", "name", "iata_code", "snapshot_at",
-        F.coalesce("aircraft_within_50km", F.lit(0).cast("long")).alias("aircraft_within_50km"),
-        F.coalesce("aircraft_airborne", F.lit(0).cast("long")).alias("aircraft_airborne"),
+        *[F.coalesce(counts[c], F.lit(0).cast("long")).alias(c) for c in ("aircraft_within_50km", "aircraft_airborne")],
     )
 
 
@@ -125,23 +118,24 @@ def _destinations(home: DataFrame) -> DataFrame:
     )
 
 
+def _name_destination(counts: DataFrame, home: DataFrame, name: str) -> DataFrame:
+    """Counted arrivals with the airports of their destination code: a code
+    that several airports share gives each of them a row with the full count."""
+    joined = counts.join(_destinations(home), F.col("arrival_airport_icao") == F.col("_dest_code"), "left")
+    return joined.withColumnsRenamed({"_dest_name": name, "_dest_iata": "iata_code"}).drop("_dest_code", "_dest_ident")
+
+
 def arrivals_window(flights: DataFrame, home: DataFrame, as_of: int = AS_OF, days: int = 7) -> DataFrame:
     """Arrivals per destination since ``as_of - days`` (inclusive, no upper
     bound), with a per-day rate over the fixed ``days`` divisor."""
     since = F.timestamp_seconds(F.lit(as_of - days * 86400))
     recent = flights.where(F.col("arrived_at") >= since).select("arrival_airport_icao", "arrived_at")
-    joined = recent.join(
-        _destinations(home), F.col("arrival_airport_icao") == F.col("_dest_code"), "left"
-    )
-    agg = joined.groupBy(
-        "arrival_airport_icao",
-        F.col("_dest_name").alias("airport_name"),
-        F.col("_dest_iata").alias("iata_code"),
-    ).agg(
+    agg = recent.groupBy("arrival_airport_icao").agg(
         F.count(F.lit(1)).alias("arrivals_7d"),
         F.min("arrived_at").alias("earliest_arrival"),
         F.max("arrived_at").alias("latest_arrival"),
     )
+    agg = _name_destination(agg, home, "airport_name")
     return agg.select(
         "arrival_airport_icao", "airport_name", "iata_code", "arrivals_7d",
         F.round(F.col("arrivals_7d").cast("double") / F.lit(float(days)), 1).alias("arrivals_per_day"),
@@ -152,13 +146,9 @@ def arrivals_window(flights: DataFrame, home: DataFrame, as_of: int = AS_OF, day
 def arrivals_daily(flights: DataFrame, home: DataFrame) -> DataFrame:
     """Arrivals per destination and local date; empty days are absent."""
     f = flights.select("arrival_airport_icao", local_date("arrived_at").alias("arrival_date"))
-    joined = f.join(_destinations(home), F.col("arrival_airport_icao") == F.col("_dest_code"), "left")
-    return joined.groupBy(
-        "arrival_airport_icao",
-        F.col("_dest_name").alias("airport_name"),
-        F.col("_dest_iata").alias("iata_code"),
-        "arrival_date",
-    ).agg(F.count(F.lit(1)).alias("arrivals"))
+    counts = f.groupBy("arrival_airport_icao", "arrival_date").agg(F.count(F.lit(1)).alias("arrivals"))
+    return _name_destination(counts, home, "airport_name").select(
+        "arrival_airport_icao", "airport_name", "iata_code", "arrival_date", "arrivals")
 
 
 def arrival_origins(flights: DataFrame, airports: DataFrame, home: DataFrame,
@@ -180,19 +170,17 @@ def arrival_origins(flights: DataFrame, airports: DataFrame, home: DataFrame,
     f = flights.where(F.col("departure_airport_icao").isNotNull()).select(
         "arrival_airport_icao", "departure_airport_icao", local_date("arrived_at").alias("arrival_date")
     )
-    joined = f.join(origins, F.col("departure_airport_icao") == F.col("origin_ident"), "inner").join(
-        _destinations(home), F.col("arrival_airport_icao") == F.col("_dest_code"), "left"
-    )
-    return joined.groupBy(
+    counts = f.join(origins, F.col("departure_airport_icao") == F.col("origin_ident"), "inner").groupBy(
         "arrival_airport_icao",
-        F.col("_dest_name").alias("arrival_airport_name"),
         "arrival_date",
         "origin_ident",
         "origin_name",
         "origin_country",
         "origin_municipality",
-        (F.col("origin_country") != country).alias("is_international"),
     ).agg(F.count(F.lit(1)).alias("flights"))
+    return _name_destination(counts, home, "arrival_airport_name").select(
+        "arrival_airport_icao", "arrival_airport_name", "arrival_date", "origin_ident", "origin_name", "origin_country",
+        "origin_municipality", (F.col("origin_country") != country).alias("is_international"), "flights")
 
 
 def route_totals(origins: DataFrame) -> DataFrame:

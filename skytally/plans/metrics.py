@@ -225,7 +225,7 @@ def route_daily_trend(origins: DataFrame) -> DataFrame:
     """Flights per route and local date, with the trailing seven-day sum of
     the route (calendar days; days without flights count zero)."""
     daily = origins.groupBy("arrival_airport_icao", "origin_ident", "arrival_date").agg(
-        F.sum("flights").cast("long").alias("flights")
+        F.max("flights").cast("long").alias("flights")  # each airport of a shared code has the full count
     )
     keys = ["arrival_airport_icao", "origin_ident"]
     rolling = rolling_sum(daily.withColumnRenamed("flights", "_flights"), "arrival_date", "_flights",
@@ -240,7 +240,7 @@ FROM flights GROUP BY 1, 2
 """)
 ROUTE_DAILY_TREND_SQL = with_ctes(*_ORIGINS, """
 daily AS (
-    SELECT arrival_airport_icao, origin_ident, arrival_date, CAST(sum(flights) AS BIGINT) AS flights
+    SELECT arrival_airport_icao, origin_ident, arrival_date, CAST(max(flights) AS BIGINT) AS flights
     FROM origins GROUP BY 1, 2, 3
 )
 """, """

@@ -239,23 +239,27 @@ def label_pairs(distances: DataFrame, home: DataFrame) -> DataFrame:
     )
 
 
-def distance_matrix(labelled: DataFrame, max_columns: int = 2000) -> DataFrame:
-    """Square matrix, one column per label, rows sorted, missing cells 0.0.
+def distance_matrix(labelled: DataFrame) -> DataFrame:
+    """Square matrix, one column per airport, rows sorted, missing cells 0.0.
 
-    The pivot needs its column labels up front.  They are the distinct
-    labels of the pairs (bounded by the airports in the matrix) and are
-    fetched once; a matrix wider than ``max_columns`` is refused rather
-    than cut, since the long form (``symmetric_pairs``) serves that case.
+    Columns are named by label; airports that share a label have their ident
+    behind it.  The pivot needs its column names up front: they are fetched
+    once and grow with the airports, like the matrix itself.
     """
-    long_form = labelled.select(
-        F.inline(F.array(
-            F.struct(F.col("iata_a").alias("from_label"), F.col("iata_b").alias("to_label"), "distance_km"),
-            F.struct(F.col("iata_b").alias("from_label"), F.col("iata_a").alias("to_label"), "distance_km"),
-        ))
-    )
+    ends = labelled.select(F.inline(F.array(
+        F.struct(F.col("airport_a").alias("ident"), F.col("iata_a").alias("label")),
+        F.struct(F.col("airport_b").alias("ident"), F.col("iata_b").alias("label")),
+    ))).distinct()
+    names = ends.groupBy("label").agg(F.collect_list("ident").alias("idents")).select(
+        F.explode("idents").alias("ident"),
+        F.col("label"), (F.size("idents") > 1).alias("shared"))
+    names = names.select("ident", F.when(F.col("shared"), F.concat_ws(" ", "label", "ident")).otherwise(F.col("label")).alias("label"))
+    a, b = (sized_broadcast(names.select(F.col("ident").alias(f"airport_{k}"), F.col("label").alias(f"label_{k}"))) for k in "ab")
+    long_form = labelled.join(a, "airport_a").join(b, "airport_b").select(F.inline(F.array(
+        F.struct(F.col("label_a").alias("from_label"), F.col("label_b").alias("to_label"), "distance_km"),
+        F.struct(F.col("label_b").alias("from_label"), F.col("label_a").alias("to_label"), "distance_km"),
+    )))
     labels = [r[0] for r in long_form.select("to_label").distinct().orderBy("to_label").collect()]
-    if len(labels) > max_columns:
-        raise ValueError(f"{len(labels)} labels exceed max_columns={max_columns}; use symmetric_pairs")
     matrix = long_form.groupBy("from_label").pivot("to_label", labels).agg(F.first("distance_km"))
     return matrix.fillna(0.0, subset=labels).orderBy("from_label")
 

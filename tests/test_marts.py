@@ -1,9 +1,13 @@
 """Marts and metrics on small hand-built tables (all rows made up)."""
 
 import datetime as dt
+import os
+import shutil
+import tempfile
 
 from rows import airport, flight, history_flight, history_state, state, write_tables
 from skytally import jobs
+from skytally.plans import marts, metrics, reports
 
 AS_OF = 1767225600
 H = 3600
@@ -14,31 +18,59 @@ def _utc(y, m, d, hh=0, mm=0, ss=0):
     return int(dt.datetime(y, m, d, hh, mm, ss, tzinfo=dt.timezone.utc).timestamp())
 
 
-def test_origins_scenario(spark, scratch):
-    # Three flights land at WMKK; origins MY, JP and unknown.
-    t = _utc(2026, 1, 1, 2)
+def test_origins_are_domestic_foreign_or_left_out(spark, scratch):
+    t = _utc(2025, 11, 20, 9)
     root = write_tables(
         spark, scratch,
-        airports=[airport("WMKK", 2.74, 101.7), airport("WMKP", 5.3, 100.3),
-                  airport("RJTT", 35.5, 139.8, country="JP")],
-        arrivals=[flight("a1", "WMKK", t - H, t, origin="WMKP"), flight("a2", "WMKK", t - H, t + 60, origin="RJTT"),
-                  flight("a3", "WMKK", t - H, t + 120, origin=None)],
+        airports=[airport("WXAA", 4.0, 102.0), airport("WXBB", 4.5, 103.0), airport("QQCC", 20.0, 60.0, country="OM")],
+        arrivals=[flight("b1", "WXAA", t - H, t, origin="WXBB"), flight("b2", "WXAA", t - H, t + 5, origin="WXBB"),
+                  flight("b3", "WXAA", t - H, t + 9, origin="QQCC"), flight("b4", "WXAA", t - H, t + 14, origin=None)],
     )
-    rows = {r["origin_ident"]: r for r in jobs.arrival_origins(spark, root).collect()}
-    assert set(rows) == {"WMKP", "RJTT"}
-    assert rows["WMKP"]["is_international"] is False and rows["WMKP"]["flights"] == 1
-    assert rows["RJTT"]["is_international"] is True and rows["RJTT"]["flights"] == 1
+    rows = {r["origin_ident"]: (r["is_international"], r["flights"]) for r in jobs.arrival_origins(spark, root).collect()}
+    assert rows == {"WXBB": (False, 2), "QQCC": (True, 1)}
 
 
-def test_date_bucketing_at_utc_plus_8(spark, scratch):
-    # Local times 2026-01-01 08:00, 23:59 and 2026-01-02 00:00:01 at UTC+08.
-    times = [_utc(2026, 1, 1, 0), _utc(2026, 1, 1, 15, 59), _utc(2026, 1, 1, 16, 0, 1)]
+def test_days_change_at_local_midnight(spark, scratch):
+    # 16:00 UTC is midnight at UTC+08
+    times = [_utc(2025, 11, 20, 15, 59, 59), _utc(2025, 11, 20, 16), _utc(2025, 11, 21, 3)]
     root = write_tables(
-        spark, scratch, airports=[airport("WMKK", 2.74, 101.7)],
-        arrivals=[flight(f"a{i}", "WMKK", t - H, t) for i, t in enumerate(times)],
+        spark, scratch, airports=[airport("WXAA", 4.0, 102.0)],
+        arrivals=[flight(f"a{i}", "WXAA", t - H, t) for i, t in enumerate(times)],
     )
     got = {r["arrival_date"]: r["arrivals"] for r in jobs.arrivals_daily(spark, root).collect()}
-    assert got == {dt.date(2026, 1, 1): 2, dt.date(2026, 1, 2): 1}
+    assert got == {dt.date(2025, 11, 20): 1, dt.date(2025, 11, 21): 2}
+
+
+def test_airports_that_share_a_code_each_have_the_full_count(spark):
+    t = dt.datetime(2025, 12, 30, 3)
+    flights = spark.createDataFrame([("a", "WXAA", "QQCC", t), ("b", "WXAA", "QQCC", t)],
+                                    "icao24 string, arrival_airport_icao string, departure_airport_icao string, arrived_at timestamp")
+    home = spark.createDataFrame([("1", "Field", "F1", "WXAA"), ("2", "Field", "F1", "WXAA")], "ident string, name string, iata_code string, icao_code string")
+    assert [r.arrivals_7d for r in marts.arrivals_window(flights, home).collect()] == [2, 2]
+    assert [r.arrivals for r in marts.arrivals_daily(flights, home).collect()] == [2, 2]
+    world = spark.createDataFrame([("QQCC", "Far", "OM", "Town")], "ident string, name string, iso_country string, municipality string")
+    trend = metrics.route_daily_trend(marts.arrival_origins(flights, world, home))
+    assert [r.flights for r in trend.where("flights > 0").collect()] == [2]
+
+
+def test_congestion_follows_files_that_another_process_replaced(spark, scratch):
+    root = write_tables(spark, scratch, airports=[airport("WAAA", 3.0, 101.0)],
+                        aircraft_states_history=[history_state("a", 3.0, 101.0, AS_OF, AS_OF, "2026-01")])
+    assert [r.aircraft_within_50km for r in jobs.congestion_history(spark, root).collect()] == [1]
+    other = write_tables(spark, tempfile.mkdtemp(), airports=[airport("WAAA", 3.0, 101.0)],
+                         aircraft_states_history=[history_state(x, 3.0, 101.0, AS_OF, AS_OF, "2026-01") for x in "ab"])
+    shutil.copytree(f"{other}/aircraft_states_history.parquet", f"{root}/aircraft_states_history.parquet", dirs_exist_ok=True)
+    for old in set(os.listdir(f"{root}/aircraft_states_history.parquet")) - set(os.listdir(f"{other}/aircraft_states_history.parquet")):
+        os.remove(f"{root}/aircraft_states_history.parquet/{old}")
+    assert [r.aircraft_within_50km for r in jobs.congestion_history(spark, root).collect()] == [2]
+
+
+def test_distance_matrix_cells_and_shared_labels(spark):
+    pairs = spark.createDataFrame([("A", "B", 10.0, "AAA", "BBB"), ("A", "C", 20.0, "AAA", "BBB"), ("B", "C", 5.0, "BBB", "BBB")],
+                                  "airport_a string, airport_b string, distance_km double, iata_a string, iata_b string")
+    got = {r["from_label"]: r.asDict() for r in reports.distance_matrix(pairs).collect()}
+    assert got["AAA"] == {"from_label": "AAA", "AAA": 0.0, "BBB B": 10.0, "BBB C": 20.0}
+    assert got["BBB B"]["BBB C"] == 5.0 and got["BBB C"]["BBB C"] == 0.0
 
 
 def test_congestion_zero_rows_null_flags_and_shared_aircraft(spark, scratch):
