@@ -48,6 +48,12 @@ ARRIVAL_FIELDS = (
 )
 
 
+def _parsed(payloads: DataFrame) -> Column:
+    """The body as a variant; of a repeated key the last value counts, as in most JSON readers."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json("body")
+
+
 def _get(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
@@ -61,7 +67,7 @@ def decode_state_vectors(payloads: DataFrame) -> DataFrame:
     """
     parsed = payloads.select(
         "payload_id", "run_id", "fetched_at", "request_order",
-        F.try_parse_json("body").alias("_doc"),
+        _parsed(payloads).alias("_doc"),
     ).select(
         "payload_id", "run_id", "fetched_at", "request_order",
         _get(F.col("_doc"), "$.time", "bigint").alias("_time"),
@@ -91,7 +97,7 @@ def feed_candidates(payloads: DataFrame) -> DataFrame:
     """Every element of ``ac`` that has a latitude, before the first-sighting rule."""
     parsed = payloads.select(
         "run_id", "request_order", "fetched_at",
-        _get(F.try_parse_json("body"), "$.ac", "array<variant>").alias("_ac"),
+        _get(_parsed(payloads), "$.ac", "array<variant>").alias("_ac"),
     )
     items = parsed.select("run_id", "request_order", F.posexplode("_ac").alias("_pos", "_e"))
     e = F.col("_e")
@@ -145,7 +151,7 @@ def arrival_items(payloads: DataFrame) -> DataFrame:
     with the polled airport and the answer's identifiers."""
     parsed = payloads.select(
         "payload_id", "run_id", "fetched_at", "request_order", "status", "airport",
-        _get(F.try_parse_json("body"), "$", "array<variant>").alias("_flights"),
+        _get(_parsed(payloads), "$", "array<variant>").alias("_flights"),
     )
     rows = parsed.select(
         "payload_id", "run_id", "fetched_at", "request_order", "status", "airport",
