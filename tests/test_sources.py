@@ -22,13 +22,13 @@ def test_sample_states_are_typed_and_tagged(spark, scratch):
     path = f"{scratch}/sample.csv"
     with open(path, "w") as f:
         f.write("baro_altitude,callsign,icao24,latitude,longitude,on_ground,origin_country,snapshot_ts,velocity\n")
-        f.write("784.86,CES897  ,781c51,1.6105,104.0706,False,China,1784310911,94.51\n")
-        f.write(",GND1    ,781c52,2.0,101.0,True,Malaysia,1784310911,0\n")
+        f.write("1220.5,TST042  ,abc001,4.25,102.5,False,Nowhere,1700000000,80.25\n")
+        f.write(",TST043  ,abc002,4.5,102.75,True,Nowhere,1700000000,0\n")
     rows = {r["icao24"]: r for r in read_sample_states(spark, path).collect()}
-    assert rows["781c51"]["baro_altitude"] == 784.86 and rows["781c51"]["on_ground"] is False
-    assert rows["781c52"]["baro_altitude"] is None and rows["781c52"]["on_ground"] is True
+    assert rows["abc001"]["baro_altitude"] == 1220.5 and rows["abc001"]["on_ground"] is False
+    assert rows["abc002"]["baro_altitude"] is None and rows["abc002"]["on_ground"] is True
     assert {r["source"] for r in rows.values()} == {"sample"}
-    assert rows["781c51"]["callsign"] == "CES897  "
+    assert rows["abc001"]["callsign"] == "TST042  "
 
 
 def test_first_non_empty_takes_one_whole_source(spark):
