@@ -87,8 +87,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.75, least: int = 5
     together = beside.groupBy(F.col("term.value").alias("word"), "kind").agg(F.countDistinct("content").alias("both"))
     together = together.where(F.col("both") >= least)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    uses = keyed.select(F.explode(words).alias("word")).join(sized_broadcast(together.select("word").distinct()), "word", "left_semi")
-    uses = uses.groupBy("word").agg(F.count("*").alias("uses"))
+    # counted before the join below, so a frequent word takes part in it once and not once for each document
+    uses = keyed.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
     n_docs = keyed.count()
     kinds = beside.groupBy("kind").agg((F.countDistinct("content") / max(n_docs, 1)).alias("share"))
     score = 1 + F.log(F.least(F.col("both") / F.col("uses"), F.lit(1.0))) / -F.log("share")
