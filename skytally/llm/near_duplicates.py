@@ -79,7 +79,7 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
         if b - a >= width:
             out.append(np.unique(joined[a : b - width + 1]))
         else:
-            whole = words[a : a + 1]
+            whole = words[a : min(a + 1, b)]
             for k in range(a + 1, b):
                 whole = _mix(whole * _BASE + words[k : k + 1])
             out.append(whole)

@@ -118,12 +118,12 @@ def log_ratio(n: np.ndarray, total: np.ndarray, shared: np.ndarray) -> np.ndarra
     """Logarithm of toxic to ordinary probability from counts ``n`` (by class) of ``total``.
 
     Each class keeps its count less a discount and takes the rest from the
-    ``shared`` probability.  The discount grows with the count that ``shared``
-    leads one to expect.  A fixed one would leave each rare expression a count
+    ``shared`` probability.  The discount grows with the count that the other
+    class leads one to expect.  A fixed one would leave each rare expression a count
     that one class happens to have and the other lacks; over a long text, that
     noise outweighs the few expressions that tell the classes apart.
     """
-    expected = total * shared
+    expected = total * ((n + 1) / np.maximum(total, 1))[::-1]
     kept = np.maximum(n - (2 * expected + 3 * np.sqrt(expected) + 3), 0) / np.maximum(total, 1)
     return np.log(kept[1] + shared) - np.log(kept[0] + shared)
 
