@@ -2,8 +2,10 @@
 
 Every string of ``length`` bytes belongs to the smallest hash of the short
 strings inside it.  Equal strings have equal smallest hashes, so a string whose
-smallest hash stands in one document alone is unique, and only the others are
-compared across the corpus.
+smallest hash stands in one document alone is unique.  Neighbouring strings
+with one smallest hash form a run, and copies of a passage fall into the same
+runs: one row stands for all strings of a run, and only the first copy of runs
+that differ is taken apart to compare single strings.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.common import map_arrow, slices
-from skytally.operators.sizing import sized_broadcast
+from skytally.operators.sizing import fits_broadcast, sized_broadcast
 from skytally.session import work_path
 
 SHORT = 20
@@ -54,13 +56,13 @@ def _least_inside(short: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(short[:-rest], short[rest:]) if rest else short
 
 
-def _strings(text: str, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and smallest inner hash of every string of ``length`` bytes."""
-    content = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    if len(content) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    least = _least_inside(_string_hashes(content, SHORT), length - SHORT + 1)
-    return _string_hashes(content, length).view(np.int64), least.view(np.int64)
+def _least(content: np.ndarray, length: int) -> np.ndarray:
+    """The smallest inner hash of every string of ``length`` bytes."""
+    return _least_inside(_string_hashes(content, SHORT), length - SHORT + 1).view(np.int64)
+
+
+def _bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
 
 def _inner(length: int):
@@ -68,25 +70,61 @@ def _inner(length: int):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices(texts):
-                keys, n = np.unique(np.concatenate([np.unique(_strings(t, length)[1]) for t in texts[a:b]]), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"least": keys, "n": n.astype(np.int64)})
+                found = [np.unique(_least(c, length)) for c in map(_bytes, texts[a:b]) if len(c) >= length]
+                if found:
+                    keys, n = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"least": keys, "n": n.astype(np.int64)})
 
     return run
 
 
+def _runs_of(content: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Neighbouring strings with one smallest hash: that hash, a hash of the run's bytes, its start and its strings.
+
+    A run has at most ``length`` strings, so its first and its last string
+    together hold all of its bytes and name it.
+    """
+    whole, least = _string_hashes(content, length), _least(content, length)
+    starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    counts = np.diff(starts, append=len(least))
+    pieces = -(-counts // length)
+    offset = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
+    counts = np.minimum(np.repeat(counts, pieces) - offset, length)
+    starts = np.repeat(starts, pieces) + offset
+    name = (whole[starts] * _BASE + whole[starts + counts - 1] + counts.astype(np.uint64)) * _MIX
+    return least[starts], (name ^ (name >> np.uint64(32))).view(np.int64), starts.astype(np.int32), counts.astype(np.int32)
+
+
 def _runs(length: int):
-    """Strings in order, in one row as long as their smallest hash stays."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                whole, least = _strings(text, length)
-                if not len(whole):
-                    continue
-                starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-                offsets = pa.array(np.append(starts, len(whole)), pa.int32())
+            names, bodies, texts = (batch.column(c).to_pylist() for c in ("doc_id", "body", "text"))
+            for a, b in slices(texts):
+                found = [(np.full(len(r[0]), name), np.full(len(r[0]), body), *r)
+                         for name, body, c in zip(names[a:b], bodies[a:b], map(_bytes, texts[a:b])) if len(c) >= length
+                         for r in [_runs_of(c, length)]]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "body", "least", "run", "start", "n"])
+
+    return run
+
+
+def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each list of a column as an array; a null list is empty."""
+    values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(offsets[:-1], offsets[1:]))
+
+
+def _strings(length: int):
+    """The single strings of the runs in ``runs`` (start * (length + 1) + number of strings)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, body, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "text")), _lists(batch.column("runs"))):
+                starts, counts = np.divmod(runs, length + 1)
+                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), name)), pa.array(least[starts]), pa.array(starts), pa.ListArray.from_arrays(offsets, pa.array(whole))],
-                    ["doc_id", "least", "start", "strings"])
+                    [pa.array(np.full(len(at), name)), pa.array(np.full(len(at), body)), pa.array(at.astype(np.int32)),
+                     pa.array(_string_hashes(_bytes(text), length)[at].view(np.int64))], ["doc_id", "body", "start", "string"])
 
     return run
 
@@ -95,14 +133,15 @@ def _cut(length: int, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, copy, starts in zip(*(batch.column(c).to_pylist() for c in ("text", "copy", "starts"))):
-                content = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+            spans = zip(_lists(batch.column("starts")), _lists(batch.column("ends")))
+            for text, copy, (starts, ends) in zip(batch.column("text"), batch.column("copy").to_pylist(), spans):
+                content = _bytes(text.as_py())
                 edges = np.zeros(len(content) + 1, np.int64)
                 if copy and len(content) >= length:
                     edges[0], edges[-1] = 1, -1
-                elif starts:
+                else:
                     np.add.at(edges, starts, 1)
-                    np.add.at(edges, np.asarray(starts) + length, -1)
+                    np.add.at(edges, ends, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = content[~gone].tobytes()
                 row = {"n_bytes": len(content), "n_removed": int(gone.sum()),
@@ -126,29 +165,49 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     repeat a ``doc_id`` don't count as each other's predecessors.
     """
     spark = docs.sparkSession
+
+    def written(df: DataFrame, label: str) -> DataFrame:
+        path = work_path(spark, label)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.sha2(text.cast("binary"), 256).alias("content"))
+    docs = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("content"))
     # the first of equal texts stands for all of them; the others go as a whole
-    firsts = docs.where("doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"))
-    path = work_path(spark, "first-copies")
-    docs.join(firsts, "content", "left").write.parquet(path)
-    docs = spark.read.parquet(path)
-    single = docs.where("doc_id = first").select("doc_id", "text")
+    copies = docs.where("doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = written(copies.where("first < last").select("content", "first"), "copies")
+    docs = docs.join(sized_broadcast(copies), "content", "left").select(
+        "doc_id", "text", F.coalesce("first", "doc_id").alias("first"))
+    single = docs.where("doc_id = first").select("doc_id", F.xxhash64("text").alias("body"), "text")  # an id may have several texts
 
     shared = map_arrow(single.select("text"), _inner(length), "least long, n long").groupBy("least").agg(F.sum("n").alias("n"))
-    path = work_path(spark, "shared-hashes")
-    shared.where("n > 1").select("least").write.parquet(path)
-    runs = map_arrow(single, _runs(length), "doc_id long, least long, start long, strings array<long>")
-    runs = runs.join(sized_broadcast(spark.read.parquet(path)), "least", "left_semi")
-    path = work_path(spark, "shared-strings")
-    runs.select("doc_id", F.posexplode("strings").alias("at", "string"), "start").select(
-        "doc_id", (F.col("start") + F.col("at")).cast("int").alias("start"), "string").write.parquet(path)
-    strings = spark.read.parquet(path)
-    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    repeated = strings.join(earliest, "string").where("doc_id > earliest").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-
-    rows = docs.join(repeated.withColumnRenamed("doc_id", "first"), "first", "left")
-    rows = rows.select("doc_id", "text", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).alias("copy"),
-                       F.when(F.col("doc_id").isNotNull(), F.col("starts")).alias("starts"))
+    shared = written(shared.where("n > 1").select("least"), "shared-hashes")
+    runs = map_arrow(single, _runs(length), "doc_id long, body long, least long, run long, start int, n int")
+    runs = written(runs.join(sized_broadcast(shared), "least", "left_semi"), "shared-runs")
+
+    # where a run comes again, all of its strings do
+    known = written(runs.groupBy("least", "run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")), "known-runs")
+    again = known.where("earliest < latest").select("least", "run", "earliest")
+    again = runs.join(sized_broadcast(again), ["least", "run"]).where("doc_id > earliest")
+    again = again.select("doc_id", "body", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
+
+    # runs that differ may share some strings; the first copy of each is taken apart
+    mixed = known.groupBy("least").count().where("count > 1").select("least")
+    first = known.join(sized_broadcast(mixed), "least", "left_semi").select("least", "run", F.col("earliest").alias("doc_id"))
+    first = runs.join(sized_broadcast(first), ["least", "run", "doc_id"], "left_semi")
+    first = written(first.select("doc_id", "body", (F.col("start").cast("long") * (length + 1) + F.col("n")).alias("run")), "first-runs")
+    small = fits_broadcast(first)  # the lists below hold these rows, packed
+    first = first.groupBy("doc_id", "body").agg(F.collect_list("run").alias("runs"))
+    parts = single.join(F.broadcast(first) if small else first, ["doc_id", "body"])
+    strings = written(map_arrow(parts.select("doc_id", "body", "text", "runs"), _strings(length), "doc_id long, body long, start int, string long"), "strings")
+    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    earliest = earliest.where("earliest < latest").select("string", "earliest")
+    apart = strings.join(earliest, "string").where("doc_id > earliest").select("doc_id", "body", "start", (F.col("start") + length).alias("end"))
+
+    spans = again.union(apart).groupBy("doc_id", "body").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    none = F.lit(None).cast("array<int>")
+    rows = single.join(spans, ["doc_id", "body"], "left").select("doc_id", "text", F.lit(False).alias("copy"), "starts", "ends")
+    others = docs.where(~F.coalesce(F.col("doc_id") == F.col("first"), F.lit(False)))
+    rows = rows.union(others.select("doc_id", "text", F.col("doc_id").isNotNull(), none, none))
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
     return map_arrow(rows, _cut(length, with_text), kinds)

@@ -149,9 +149,12 @@ def test_sketches(spark):
     assert tuple(r) == pytest.approx((len(x & y) / len(x | y), len(x & y) / len(x), len(x), 1.0, 0.0))
 
 
-def test_repeated_passages_match_brute_force(odd):
+def test_repeated_passages_match_brute_force(spark):
+    cut = lambda: (t := RNG.choice(PROSE))[(a := RNG.randrange(len(t))):a + RNG.randrange(40, 300)]
+    made = ODD + [(20 + k % 50, "-".join(cut() for _ in range(4))) for k in range(60)] + [(90, "ab" * 300), (91, "c" + "ab" * 90), (92, "a" * 70)]
+    odd = spark.createDataFrame([(i, t, "b", "s") for i, t in made], SCHEMA)
     first = {}
-    texts = [(i, (t or "").encode()) for i, t in ODD]
+    texts = [(i, (t or "").encode()) for i, t in made]
     for i, t in texts:
         for k in range(len(t) - 49 if i is not None else 0):
             first[t[k : k + 50]] = min(i, first.get(t[k : k + 50], i))
