@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.plans import build, collect, ingest, metrics, quality, reports
+from skytally.plans import build, collect, ingest, marts, metrics, quality, reports
 from skytally.plans.warehouse import Warehouse
 from skytally.session import path_exists, work_path
 from skytally.sources import payloads, sinks
@@ -330,32 +330,22 @@ def near_centres(spark: SparkSession, root: str) -> DataFrame:
 
 # history collectors -------------------------------------------------------
 
-def _seeded(store, rows: DataFrame):
-    """A working store started from the given stored rows (inputs stay read only)."""
-    store.create_from(rows)
-    return store
-
-
 def collect_states_run(spark: SparkSession, root: str) -> DataFrame:
-    store = _seeded(collect.state_store(spark, work_path(spark, "state-history")),
-                    read_table(spark, root, "aircraft_states_history"))
+    store = collect.state_store(spark, work_path(spark, "state-history"), read_table(spark, root, "aircraft_states_history"))
     collect.collect_states(store, read_table(spark, root, "state_payloads"),
                            read_table(spark, root, "feed_payloads"))
     return store.read()
 
 
 def collect_arrivals_run(spark: SparkSession, root: str) -> DataFrame:
-    store = _seeded(collect.arrival_store(spark, work_path(spark, "arrival-history")),
-                    read_table(spark, root, "arrivals_history"))
+    store = collect.arrival_store(spark, work_path(spark, "arrival-history"), read_table(spark, root, "arrivals_history"))
     collect.collect_arrivals(store, read_table(spark, root, "arrival_payloads"))
     return store.read()
 
 
 def snapshot_growth(spark: SparkSession, root: str) -> DataFrame:
-    states = _seeded(collect.state_store(spark, work_path(spark, "state-history")),
-                     read_table(spark, root, "aircraft_states_history"))
-    arrivals = _seeded(collect.arrival_store(spark, work_path(spark, "arrival-history")),
-                       read_table(spark, root, "arrivals_history"))
+    states = collect.state_store(spark, work_path(spark, "state-history"), read_table(spark, root, "aircraft_states_history"))
+    arrivals = collect.arrival_store(spark, work_path(spark, "arrival-history"), read_table(spark, root, "arrivals_history"))
     g1 = collect.collect_states(states, read_table(spark, root, "state_payloads"),
                                 read_table(spark, root, "feed_payloads"))
     g2 = collect.collect_arrivals(arrivals, read_table(spark, root, "arrival_payloads"))
@@ -365,11 +355,25 @@ def snapshot_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_live_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrivals that the latest run answered; the table as it was if there are none."""
     table = work_path(spark, "arrivals")
-    sinks.write_table(read_table(spark, root, "arrivals"), table)
     new_rows = payloads.latest_run_arrivals(read_table(spark, root, "arrival_payloads"))
-    sinks.replace_table(spark, new_rows, table)
-    return read_parquet(spark, table, schemas.ARRIVALS)
+    if sinks.replace_table(spark, new_rows, table):
+        return read_parquet(spark, table, schemas.ARRIVALS)
+    return read_table(spark, root, "arrivals")
+
+
+def load_live_states(spark: SparkSession, root: str) -> DataFrame:
+    """The positions of the latest run's first source that has rows; an error if none has."""
+    table = work_path(spark, "aircraft-states")
+    new_rows = collect.latest_positions(read_table(spark, root, "state_payloads"), read_table(spark, root, "feed_payloads"))
+    if not sinks.replace_table(spark, new_rows, table):
+        raise RuntimeError("no position source of the latest run has rows; the table stays as it was")
+    return read_parquet(spark, table, schemas.AIRCRAFT_STATES)
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return collect.source_coverage(read_table(spark, root, "state_payloads"), read_table(spark, root, "feed_payloads"))
 
 
 # streaming ----------------------------------------------------------------
@@ -381,8 +385,6 @@ def stream_state_history(spark: SparkSession, root: str) -> DataFrame:
     stream.start(stream_path(spark, table_path(root, "state_payloads")),
                  stream_path(spark, table_path(root, "feed_payloads")),
                  f"{work}/checkpoint").awaitTermination()
-    if not stream.store.exists():
-        stream.store.create_from(base)
     return stream.store.read()
 
 
@@ -391,8 +393,6 @@ def stream_arrival_history(spark: SparkSession, root: str) -> DataFrame:
     base = read_table(spark, root, "arrivals_history")
     stream = ArrivalHistoryStream(spark, base, f"{work}/history", f"{work}/landed")
     stream.start(stream_path(spark, table_path(root, "arrival_payloads")), f"{work}/checkpoint").awaitTermination()
-    if not stream.store.exists():
-        stream.store.create_from(base)
     return stream.store.read()
 
 
@@ -431,3 +431,11 @@ def hourly_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def route_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return metrics.route_daily_trend(_w(spark, root).arrival_origins)
+
+
+def airport_pair_density(spark: SparkSession, root: str) -> DataFrame:
+    return marts.airport_pair_density(_w(spark, root).radius_matches)
+
+
+def late_collection_share(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.late_collection_share(_w(spark, root).arrival_history, read_table(spark, root, "arrival_log"))

@@ -12,6 +12,8 @@ run order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,24 @@ def chosen_positions(state_payloads: DataFrame, feed_payloads: DataFrame) -> Dat
     return rows.join(stamps, "run_id", "inner").withColumn("month", month_of_epoch("collected_at"))
 
 
+def latest_positions(state_payloads: DataFrame, feed_payloads: DataFrame) -> DataFrame:
+    """The latest run's rows of its first source that has any, in the snapshot's columns."""
+    runs = state_payloads.select("run_id").unionByName(feed_payloads.select("run_id"))
+    last = F.col("run_id") == runs.select(F.max("run_id")).scalar()
+    columns = schemas.AIRCRAFT_STATES.fieldNames()
+    states = P.decode_state_vectors(state_payloads.where(last)).select(*columns)
+    return P.decode_receiver_feed(feed_payloads.where(last)).select(*columns) if states.isEmpty() else states
+
+
+def source_coverage(state_payloads: DataFrame, feed_payloads: DataFrame) -> DataFrame:
+    """Per run: the rows of each source, and whether the receiver feed had to stand in."""
+    counts = [p.select("run_id", F.lit(0).alias("s"), F.lit(0).alias("f")) for p in (state_payloads, feed_payloads)]
+    counts += [P.decode_state_vectors(state_payloads).select("run_id", F.lit(1).alias("s"), F.lit(0).alias("f")),
+               P.decode_receiver_feed(feed_payloads).select("run_id", F.lit(0).alias("s"), F.lit(1).alias("f"))]
+    rows = reduce(DataFrame.unionByName, counts).groupBy("run_id").agg(F.sum("s").alias("state_rows"), F.sum("f").alias("feed_rows"))
+    return rows.withColumn("fell_back", (F.col("state_rows") == 0) & (F.col("feed_rows") > 0))
+
+
 def collected_arrivals(arrival_payloads: DataFrame) -> DataFrame:
     """Flight rows of the answers with status 200, stamped for the history."""
     stamps = run_collection_times(arrival_payloads)
@@ -90,12 +110,12 @@ def collected_arrivals(arrival_payloads: DataFrame) -> DataFrame:
     return rows.join(stamps, "run_id", "inner").withColumn("month", month_of_epoch("collected_at"))
 
 
-def state_store(spark, path: str) -> HistoryStore:
-    return HistoryStore(spark, path, schemas.AIRCRAFT_STATES_HISTORY, schemas.STATE_KEY)
+def state_store(spark, path: str, base: DataFrame | None = None) -> HistoryStore:
+    return HistoryStore(spark, path, schemas.AIRCRAFT_STATES_HISTORY, schemas.STATE_KEY, base)
 
 
-def arrival_store(spark, path: str) -> HistoryStore:
-    return HistoryStore(spark, path, schemas.ARRIVALS_HISTORY, schemas.ARRIVAL_KEY)
+def arrival_store(spark, path: str, base: DataFrame | None = None) -> HistoryStore:
+    return HistoryStore(spark, path, schemas.ARRIVALS_HISTORY, schemas.ARRIVAL_KEY, base)
 
 
 def collect_states(store: HistoryStore, state_payloads: DataFrame, feed_payloads: DataFrame) -> DataFrame:
@@ -169,6 +189,20 @@ merged_arrivals AS (
                  last_seen DESC NULLS LAST, request_order DESC NULLS LAST, position DESC NULLS LAST) = 1
 )
 """
+SOURCE_COVERAGE_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _SOURCE_CTE, """
+SELECT r.run_id, coalesce(s.n, 0) AS state_rows, coalesce(f.n, 0) AS feed_rows,
+       coalesce(s.n, 0) = 0 AND coalesce(f.n, 0) > 0 AS fell_back
+FROM runs r LEFT JOIN sv_n s ON s.run_id = r.run_id LEFT JOIN fd_n f ON f.run_id = r.run_id
+""")
+LOAD_LIVE_STATES_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, """
+last AS (SELECT max(run_id) AS r FROM (SELECT run_id FROM state_payloads UNION ALL SELECT run_id FROM feed_payloads)),
+sv AS (SELECT * FROM sv_rows WHERE run_id = (SELECT r FROM last))
+""", """
+SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity, snapshot_ts, source FROM sv
+UNION ALL
+SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity, snapshot_ts, source FROM fd_rows
+WHERE run_id = (SELECT r FROM last) AND NOT EXISTS (SELECT 1 FROM sv)
+""")
 CHOOSE_SOURCE_PER_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _SOURCE_CTE,
                                       "SELECT * FROM choice")
 COLLECT_STATES_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, STATE_MERGE_CTE, """

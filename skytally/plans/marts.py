@@ -44,6 +44,19 @@ def radius_matches(sched: DataFrame, positions: DataFrame, radius_km: float = RA
     return m.select("ident", "icao24", "snapshot_at", "distance_km", "is_on_ground")
 
 
+def airport_pair_density(matches: DataFrame) -> DataFrame:
+    """Per pair of airports: positions within the radius of both, in all and in the fullest snapshot.
+
+    A position gathers only the few airports around it, never the reverse.
+    """
+    near = matches.groupBy("icao24", "snapshot_at").agg(F.sort_array(F.collect_set("ident")).alias("near"))
+    pairs = F.flatten(F.transform("near", lambda a, i: F.transform(
+        F.slice("near", i + 2, F.size("near")), lambda b: F.struct(a.alias("airport_a"), b.alias("airport_b")))))
+    pairs = near.where(F.size("near") > 1).select("snapshot_at", F.explode(pairs).alias("p")).select("snapshot_at", "p.*")
+    counts = pairs.groupBy("airport_a", "airport_b", "snapshot_at").agg(F.count("*").alias("n"))
+    return counts.groupBy("airport_a", "airport_b").agg(F.sum("n").alias("shared_positions"), F.max("n").alias("peak_shared"))
+
+
 def congestion_live(sched: DataFrame, states: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """Per scheduled airport: positions within the radius, on ground, airborne.
 
@@ -232,6 +245,17 @@ SELECT s.ident, p.icao24, p.snapshot_at, {_NEAR} AS distance_km, p.is_on_ground
 FROM sched s JOIN positions p ON {_NEAR} <= 50
 """)
 
+AIRPORT_PAIR_DENSITY_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_STATE_HISTORY_SQL, f"""
+near AS (SELECT DISTINCT s.ident, p.icao24, p.snapshot_at FROM sched s JOIN positions p ON {_NEAR} <= 50),
+per_snapshot AS (
+    SELECT a.ident AS airport_a, b.ident AS airport_b, a.snapshot_at, count(*) AS n
+    FROM near a JOIN near b ON a.icao24 IS NOT DISTINCT FROM b.icao24 AND a.snapshot_at = b.snapshot_at AND a.ident < b.ident
+    GROUP BY ALL
+)
+""", """
+SELECT airport_a, airport_b, CAST(sum(n) AS BIGINT) AS shared_positions, max(n) AS peak_shared FROM per_snapshot GROUP BY ALL
+""")
+
 CONGESTION_LIVE_CTE = f"""
 live_near AS (
     SELECT s.ident, count(*) AS n,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.sqltext import with_ctes
-from skytally.functions.time import HOME_UTC_OFFSET_S, local_date, week_start
+from skytally.functions.time import HOME_UTC_OFFSET_S, local_date, month_of_epoch, week_start
 from skytally.operators.calendar import period_change, rolling_sum
 from skytally.operators.sizing import sized_broadcast
 from skytally.operators.staging import (
@@ -221,6 +221,21 @@ def hourly_arrival_profile(flights: DataFrame) -> DataFrame:
                          [F.col("arrival_airport_icao"), hour.alias("local_hour")])
 
 
+def late_collection_share(flights: DataFrame, log: DataFrame) -> DataFrame:
+    """Per local month of landing: stored flights, and those first collected more than a day later.
+
+    The history keeps the newest collection of a flight; the log has the first.
+    """
+    keys = ["icao24", "arrival_airport_icao", "first_seen"]
+    first = log.groupBy(*keys).agg(F.min("collected_at").alias("first_collected"))
+    delay = F.col("first_collected") - F.col("last_seen")
+    rows = flights.select(*keys, "last_seen").join(first, keys).select(
+        month_of_epoch(F.col("last_seen") + HOME_UTC_OFFSET_S).alias("month"), delay.alias("delay"))
+    return rows.groupBy("month").agg(
+        F.count("*").alias("arrivals"), F.count_if(F.col("delay") > 86400).alias("late_arrivals"),
+        (F.count_if(F.col("delay") > 86400) / F.count("*")).alias("late_share"), F.max("delay").alias("longest_delay"))
+
+
 def route_daily_trend(origins: DataFrame) -> DataFrame:
     """Flights per route and local date, with the trailing seven-day sum of
     the route (calendar days; days without flights count zero)."""
@@ -233,6 +248,17 @@ def route_daily_trend(origins: DataFrame) -> DataFrame:
     return rolling.select(*keys, "arrival_date", "flights", "flights_rolling_7d")
 
 
+LATE_COLLECTION_SHARE_SQL = with_ctes(STAGED_ARRIVALS_SQL, """
+first AS (SELECT icao24, arrival_airport_icao, first_seen, min(collected_at) AS c FROM arrival_log GROUP BY ALL),
+delays AS (
+    SELECT strftime(make_timestamp((h.last_seen + 28800) * 1000000), '%Y-%m') AS month, f.c - h.last_seen AS delay
+    FROM arr_hist_latest h JOIN first f USING (icao24, arrival_airport_icao, first_seen)
+)
+""", """
+SELECT month, count(*) AS arrivals, count(*) FILTER (WHERE delay > 86400) AS late_arrivals,
+       count(*) FILTER (WHERE delay > 86400) / count(*) AS late_share, max(delay) AS longest_delay
+FROM delays GROUP BY month
+""")
 HOURLY_ARRIVAL_PROFILE_SQL = with_ctes(STAGED_ARRIVALS_SQL, """
 SELECT arrival_airport_icao, CAST(floor(((last_seen + 28800) % 86400) / 3600) AS INTEGER) AS local_hour,
        count(*) AS arrivals

@@ -63,6 +63,11 @@ FEED_PAYLOADS = STATE_PAYLOADS
 ARRIVAL_PAYLOADS = _struct(*[(f.name, f.dataType) for f in STATE_PAYLOADS.fields],
                            ("airport", _S), ("window_begin", _L), ("window_end", _L))
 
+ARRIVAL_LOG = _struct(
+    ("entry_id", _L), ("run_id", _L), ("collected_at", _L), ("window_begin", _L), ("window_end", _L),
+    ("icao24", _S), ("arrival_airport_icao", _S), ("first_seen", _L), ("last_seen", _L),
+)
+
 TABLES: dict[str, T.StructType] = {
     "airports": AIRPORTS,
     "aircraft_states": AIRCRAFT_STATES,
@@ -72,6 +77,7 @@ TABLES: dict[str, T.StructType] = {
     "state_payloads": STATE_PAYLOADS,
     "feed_payloads": FEED_PAYLOADS,
     "arrival_payloads": ARRIVAL_PAYLOADS,
+    "arrival_log": ARRIVAL_LOG,
 }
 
 # Keys of the two monthly history stores.

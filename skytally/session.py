@@ -75,6 +75,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, jpath = _fs(spark, source)
+    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, jpath = _fs(spark, path)

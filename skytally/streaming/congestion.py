@@ -1,17 +1,14 @@
 """Extend the per-snapshot congestion series as position answers land.
 
 Each micro-batch is first merged into the position history (see
-``streaming.history``).  The snapshots held by the rebuilt months, before
-and after the merge, are the touched snapshots; only those are recomputed,
-from the whole merged history, and swapped into the congestion table (kept
+``streaming.history``).  The snapshots in the answers of the batch's runs are
+the touched ones; only those are recomputed, from the merged history, and swapped into the congestion table (kept
 partitioned by the UTC month of the snapshot).  A snapshot split over
 several batches is recomputed each time, so no partial count survives.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,13 +16,15 @@ from pyspark.sql import types as T
 from skytally.functions.sqltext import with_ctes
 from skytally.functions.time import month_of_epoch
 from skytally.operators import staging
+from skytally.operators.sizing import sized_broadcast
 from skytally.operators.staging import STAGED_AIRPORTS_SQL, STAGED_STATE_HISTORY_SQL
 from skytally.plans import marts
 from skytally.plans.collect import STATE_MERGE_CTE
 from skytally.plans.marts import CONGESTION_HISTORY_CTE
-from skytally.session import path_exists
+from skytally.session import path_exists, work_path
 from skytally.sources.history import latest_states
 from skytally.sources.payloads import RECEIVER_FEED_CTE, STATE_VECTORS_CTE
+from skytally.sources.store import empty_partitions
 from skytally.streaming.history import StateHistoryStream
 
 CONGESTION_SCHEMA = T.StructType([
@@ -50,7 +49,7 @@ class CongestionStream:
         self.path = congestion_path
         self.radius_km = radius_km
         self.history = StateHistoryStream(spark, base_history, store_path, landing_root,
-                                          on_months=self._refresh)
+                                          on_snapshots=self._refresh)
 
     def _positions(self) -> DataFrame:
         return staging.clean_state_history(latest_states(self.history.store.read()))
@@ -65,26 +64,29 @@ class CongestionStream:
             return self.spark.createDataFrame([], CONGESTION_SCHEMA)
         return self.spark.read.parquet(self.path).select(*CONGESTION_SCHEMA.fieldNames())
 
-    def _refresh(self, months: set[str], snapshots: set[int]) -> None:
-        if not path_exists(self.spark, self.path):
-            # The first refresh writes the whole series from the merged
-            # history, which already holds this batch.
+    def _refresh(self, snapshots: DataFrame) -> None:
+        # the marker shows that a write of the whole series once came to its end
+        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
             self._write(marts.congestion_history(self.sched, self._positions(), self.radius_km))
             return
-        if not snapshots:
+        touched = work_path(self.spark, "touched-snapshots")
+        snapshots.where("snapshot_ts IS NOT NULL").write.parquet(touched)
+        touched = self.spark.read.schema("snapshot_ts bigint").parquet(touched)
+        months = sorted(r[0] for r in touched.select(month_of_epoch("snapshot_ts")).distinct().collect())
+        if not months:
             return
-        touched = sorted(snapshots)
-        fresh = marts.congestion_history(
-            self.sched, self._positions().where(F.col("snapshot_ts").isin(touched)), self.radius_km,
-        )
-        touched_months = sorted({time.strftime("%Y-%m", time.gmtime(t)) for t in touched})
-        kept = self.read().where(
-            month_of_epoch(F.unix_seconds("snapshot_at")).isin(touched_months)
-            & ~F.unix_seconds("snapshot_at").isin(touched)
-        )
-        self._write(kept.unionByName(fresh).checkpoint(eager=True))
-
-    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1,
+        few = sized_broadcast(touched)
+        fresh = marts.congestion_history(self.sched, self._positions().join(few, "snapshot_ts", "left_semi"), self.radius_km)
+        at = F.unix_seconds("snapshot_at")
+        kept = self.read().where(month_of_epoch(at).isin(months)).withColumn("snapshot_ts", at).join(few, "snapshot_ts", "left_anti")
+        staged = work_path(self.spark, "congestion")
+        kept.select(*CONGESTION_SCHEMA.fieldNames()).unionByName(fresh).write.parquet(staged)
+        rows = self.spark.read.schema(CONGESTION_SCHEMA).parquet(staged)
+        self._write(rows)
+        held = {r[0] for r in rows.select(month_of_epoch(at)).distinct().collect()}
+        empty_partitions(self.spark, self.path, _MONTH, set(months) - held, CONGESTION_SCHEMA)
+
+    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1000,
               trigger: dict | None = None):
         return self.history.start(state_dir, feed_dir, checkpoint, files_per_trigger, trigger)
 

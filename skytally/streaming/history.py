@@ -13,7 +13,8 @@ applies each micro-batch:
    collected in that month)`` and written back with dynamic partition
    overwrite.  Other months are not touched.
 
-The stored base history is read only; the result is a separate store.  The
+The stored base history is read only; the result is a store on top of it that
+holds the rebuilt months.  The
 stream's checkpoint keeps which files were processed, so a restart resumes
 without loss, and a batch re-run after a crash rebuilds the same months
 from the same inputs.  There is no lateness cut-off: a late answer still
@@ -23,6 +24,7 @@ rebuilds its month.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from skytally.functions.time import month_of_epoch
 from skytally.operators.dedupe import keep_latest
 from skytally.plans import collect
 from skytally.session import path_exists
+from skytally.sources.payloads import decode_receiver_feed, decode_state_vectors
 from skytally.sources.store import PARTITION, HistoryStore
 from skytally.sources.tables import conform
 
@@ -70,27 +73,26 @@ class LandedAnswers:
         fresh.write.mode("append").partitionBy("run_id").parquet(self.path)
 
 
-def _collection_times(*tables: LandedAnswers) -> DataFrame:
-    fetched = tables[0].stamps()
-    for t in tables[1:]:
-        fetched = fetched.unionByName(t.stamps())
-    return fetched.groupBy("run_id").agg(F.max("fetched_at").alias("collected_at"))
+def _months_of_runs(runs: list, *tables: LandedAnswers) -> set[str]:
+    """Every month that may hold rows of ``runs``.
+
+    A run is stored in the month of its latest fetch.  Looking at all of its
+    fetches also finds the months it was in before later answers came, even
+    if the stream stopped between landing those and rebuilding.
+    """
+    rows = reduce(DataFrame.unionByName, [t.stamps() for t in tables]).where(F.col("run_id").isin(runs))
+    return {r[0] for r in rows.select(month_of_epoch("fetched_at")).distinct().collect()}
 
 
-def _months_of_runs(stamps: DataFrame, runs: list) -> set[str]:
-    rows = stamps.where(F.col("run_id").isin(runs)).select(
-        month_of_epoch("collected_at").alias("m")
-    ).distinct().collect()
-    return {r[0] for r in rows}
+def _runs_of_months(months: set[str], *tables: LandedAnswers) -> list:
+    last = reduce(DataFrame.unionByName, [t.stamps() for t in tables]).groupBy("run_id").agg(F.max("fetched_at").alias("at"))
+    return [r[0] for r in last.where(month_of_epoch("at").isin(sorted(months))).select("run_id").collect()]
 
 
-def _rebuild(store: HistoryStore, base: DataFrame, months: set[str], runs_rows: DataFrame,
-             order) -> None:
-    """Rewrite ``months`` of ``store`` from the base rows and the run rows."""
-    if not months:
-        return
+def _rebuild(store: HistoryStore, months: set[str], runs_rows: DataFrame, order) -> None:
+    """Rewrite ``months`` of ``store`` from its base's rows and the run rows."""
     m = sorted(months)
-    old = base.where(F.col(PARTITION).isin(m))
+    old = store.base.where(F.col(PARTITION).isin(m))
     new = runs_rows.where(F.col(PARTITION).isin(m))
     extra = [c for c in new.columns if c not in store.schema.fieldNames()]
     both = old.select(
@@ -98,56 +100,36 @@ def _rebuild(store: HistoryStore, base: DataFrame, months: set[str], runs_rows:
         *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in extra],
         F.lit(0).alias("_incoming"),
     ).unionByName(new.select(*store.schema.fieldNames(), *extra, F.lit(1).alias("_incoming")))
-    winners = keep_latest(both, [*store.keys, PARTITION], order)
-    merged = winners.select(*store.schema.fieldNames()).checkpoint(eager=True)
-    store.write_months(merged)
+    store.replace_months(keep_latest(both, [*store.keys, PARTITION], order), m)
 
 
 class StateHistoryStream:
     """Upsert landed position answers (both sources) into a history store."""
 
     def __init__(self, spark: SparkSession, base: DataFrame, store_path: str, landing_root: str,
-                 on_months: Callable[[set[str], set[int]], None] | None = None):
+                 on_snapshots: Callable[[DataFrame], None] | None = None):
         self.spark = spark
-        self.base = conform(base, schemas.AIRCRAFT_STATES_HISTORY)
-        self.store = collect.state_store(spark, store_path)
+        self.store = collect.state_store(spark, store_path, base)
         self.states = LandedAnswers(spark, f"{landing_root}/state_payloads", schemas.STATE_PAYLOADS)
         self.feed = LandedAnswers(spark, f"{landing_root}/feed_payloads", schemas.FEED_PAYLOADS)
-        self.on_months = on_months
-
-    def _stamps(self) -> DataFrame:
-        return _collection_times(self.states, self.feed)
+        self.on_snapshots = on_snapshots
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        if not self.store.exists():
-            self.store.create_from(self.base)
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
         if not runs:
             return
-        months = _months_of_runs(self._stamps(), runs)
-        old_snapshots = self._snapshots(months)
         self.states.append_new(batch.where(F.col("_kind") == "state").drop("_kind"), runs)
         self.feed.append_new(batch.where(F.col("_kind") == "feed").drop("_kind"), runs)
-        stamps = self._stamps()
-        months |= _months_of_runs(stamps, runs)
-        month_runs = [
-            r[0] for r in stamps.where(month_of_epoch("collected_at").isin(sorted(months)))
-            .select("run_id").collect()
-        ]
+        months = _months_of_runs(runs, self.states, self.feed)
+        month_runs = _runs_of_months(months, self.states, self.feed)
         rows = collect.chosen_positions(self.states.read(month_runs), self.feed.read(month_runs))
-        _rebuild(self.store, self.base, months, rows, collect._order(collect.STATE_MERGE_ORDER))
-        if self.on_months is not None:
-            self.on_months(months, old_snapshots | self._snapshots(months))
-
-    def _snapshots(self, months: set[str]) -> set[int]:
-        if not months or not self.store.exists():
-            return set()
-        rows = self.store.read().where(F.col(PARTITION).isin(sorted(months))).select(
-            "snapshot_ts"
-        ).distinct().collect()
-        return {r[0] for r in rows}
-
-    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1,
+        _rebuild(self.store, months, rows, collect._order(collect.STATE_MERGE_ORDER))
+        if self.on_snapshots is not None:
+            # either source may have given the rows that these runs had before
+            answered = [decode_state_vectors(self.states.read(runs)), decode_receiver_feed(self.feed.read(runs))]
+            self.on_snapshots(reduce(DataFrame.union, [a.select("snapshot_ts") for a in answered]).distinct())
+
+    def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1000,
               trigger: dict | None = None):
         """Start the upsert stream; by default it drains what has landed and
         stops (``availableNow``), or pass e.g. ``{"processingTime": "10 minutes"}``."""
@@ -171,28 +153,19 @@ class ArrivalHistoryStream:
 
     def __init__(self, spark: SparkSession, base: DataFrame, store_path: str, landing_root: str):
         self.spark = spark
-        self.base = conform(base, schemas.ARRIVALS_HISTORY)
-        self.store = collect.arrival_store(spark, store_path)
+        self.store = collect.arrival_store(spark, store_path, base)
         self.answers = LandedAnswers(spark, f"{landing_root}/arrival_payloads", schemas.ARRIVAL_PAYLOADS)
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
-        if not self.store.exists():
-            self.store.create_from(self.base)
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
         if not runs:
             return
-        months = _months_of_runs(_collection_times(self.answers), runs)
         self.answers.append_new(batch, runs)
-        stamps = _collection_times(self.answers)
-        months |= _months_of_runs(stamps, runs)
-        month_runs = [
-            r[0] for r in stamps.where(month_of_epoch("collected_at").isin(sorted(months)))
-            .select("run_id").collect()
-        ]
-        rows = collect.collected_arrivals(self.answers.read(month_runs))
-        _rebuild(self.store, self.base, months, rows, collect._order(collect.ARRIVAL_MERGE_ORDER))
-
-    def start(self, answers_dir: str, checkpoint: str, files_per_trigger: int = 1,
+        months = _months_of_runs(runs, self.answers)
+        rows = collect.collected_arrivals(self.answers.read(_runs_of_months(months, self.answers)))
+        _rebuild(self.store, months, rows, collect._order(collect.ARRIVAL_MERGE_ORDER))
+
+    def start(self, answers_dir: str, checkpoint: str, files_per_trigger: int = 1000,
               trigger: dict | None = None):
         """Start the upsert stream (``availableNow`` unless ``trigger`` says otherwise)."""
         stream = self.spark.readStream.schema(schemas.ARRIVAL_PAYLOADS).option(

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "airports", "aircraft_states", "aircraft_states_history", "arrivals", "arrivals_history",
-    "state_payloads", "feed_payloads", "arrival_payloads",
+    "state_payloads", "feed_payloads", "arrival_payloads", "arrival_log",
 )
 
 

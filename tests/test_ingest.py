@@ -133,8 +133,7 @@ def test_repeated_merge_grows_nothing_and_leaves_other_months(spark, scratch):
     from skytally.session import work_path
     from skytally.sources.tables import read_table
 
-    store = collect.state_store(spark, work_path(spark, "test-store"))
-    store.create_from(read_table(spark, root, "aircraft_states_history"))
+    store = collect.state_store(spark, work_path(spark, "test-store"), read_table(spark, root, "aircraft_states_history"))
     november = sorted(tuple(r) for r in store.read().where(F.col("month") == "2025-11").collect())
     sp, fp = read_table(spark, root, "state_payloads"), read_table(spark, root, "feed_payloads")
     first = {r["month"]: r["growth"] for r in collect.collect_states(store, sp, fp).collect()}
@@ -142,6 +141,7 @@ def test_repeated_merge_grows_nothing_and_leaves_other_months(spark, scratch):
     again = {r["month"]: r["growth"] for r in collect.collect_states(store, sp, fp).collect()}
     assert again == {"2025-12": 0, "2026-01": 0}
     assert sorted(tuple(r) for r in store.read().where(F.col("month") == "2025-11").collect()) == november
+    assert store.months() == ["2025-12", "2026-01"]  # November is still read from the given table
 
 
 def test_backfill_windows(spark, scratch):
@@ -174,3 +174,14 @@ def test_positions_near_centres_and_in_box(spark, scratch):
     assert {r["icao24"] for r in jobs.within_bbox(spark, root).collect()} == {"k1", "k2"}
     near = {r["icao24"]: r["centres_in_range"] for r in jobs.near_centres(spark, root).collect()}
     assert near["k1"] == 1 and "k3" not in near and "k4" not in near
+
+
+def test_live_states_load_takes_one_source_of_the_latest_run_or_fails(spark, scratch):
+    import pytest
+
+    root = _collector_tables(spark, scratch)
+    rows = jobs.load_live_states(spark, root).collect()
+    assert {r["icao24"] for r in rows} == {"ddd009"} and {r["source"] for r in rows} == {"adsb.lol"}
+    empty = write_tables(spark, f"{scratch}/none", state_payloads=[], feed_payloads=[])
+    with pytest.raises(RuntimeError):
+        jobs.load_live_states(spark, empty)

@@ -91,3 +91,26 @@ def test_congestion_stream_equals_batch_on_final_history(spark, scratch):
 
     final = clean_state_history(latest_states(stream.history.store.read()))
     assert _rows(stream.read()) == _rows(marts.congestion_history(w.scheduled, final))
+
+
+def _answers(spark, kind, *rows):
+    """Made-up state answers: (payload_id, run_id, fetched_at, icao24, snapshot_ts)."""
+    made = [(i, run, at, i, 200, '{"time": %d, "states": [["%s", "T1", "X", 1, 1, 102.0, 4.0, 900, false, 80, 0, 0, null, 900, null, false, 0]]}' % (t, icao))
+            for i, run, at, icao, t in rows]
+    return spark.createDataFrame(made, schemas.STATE_PAYLOADS).withColumn("_kind", F.lit(kind))
+
+
+def test_a_run_that_moves_to_the_next_month_leaves_the_old_one(spark, scratch):
+    base = spark.createDataFrame([], schemas.AIRCRAFT_STATES_HISTORY)
+    october, november = 1761955000, 1761955500  # on both sides of 2025-11-01 00:00 UTC
+    seen = []
+    stream = StateHistoryStream(spark, base, f"{scratch}/history", f"{scratch}/landed",
+                                on_snapshots=lambda s: seen.append({r[0] for r in s.collect()}))
+    stream.apply(_answers(spark, "state", (1, 10, october, "abc001", 50)), 0)
+    assert [r["month"] for r in stream.store.read().collect()] == ["2025-10"]
+    late = _answers(spark, "state", (2, 10, november, "abc002", 60))
+    # the stream stops after landing the answer and before the rebuild; the batch comes again
+    stream.states.append_new(late.drop("_kind"), [10])
+    StateHistoryStream(spark, base, f"{scratch}/history", f"{scratch}/landed").apply(late, 1)
+    assert sorted((r["icao24"], r["month"]) for r in stream.store.read().collect()) == [("abc001", "2025-11"), ("abc002", "2025-11")]
+    assert seen == [{50}]
