@@ -136,20 +136,45 @@ class WaveletMatrix:
 
 def _word_table(model: str, version: str) -> PieceTable:
     if version not in _tables:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # a-z pass the model's normaliser and splitter unchanged
+        plain = Tokenizer.from_str(model)
+        plain.no_truncation()
+        plain.no_padding()
+        plain.normalizer, plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+        def alone(words: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+        def together(words: list[str], by: Tokenizer) -> list[list[int]]:
+            """Ids of words of letters, which end with one word-end token each: many words make one text."""
+            out = []
+            groups = [words[k : k + 500] for k in range(0, len(words), 500)]
+            for group, e in zip(groups, by.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+                ids = e.ids
+                at = (np.flatnonzero(ends[ids]) + 1).tolist()
+                out += [ids[a:b] for a, b in zip([0, *at], at)] if len(at) == len(group) else alone(group)
+            return out
 
         def encode(words: list[bytes]) -> list[list[int]]:
             # a full stop or comma after an ASCII letter is a token of its own
             tails = {b".": [], b",": []}
             stems = [w[:-1] if w[-1:] in tails and w[-2:-1].isalpha() else w for w in words]
             distinct = list({*stems, *tails})
-            got = tokenizer.encode_batch_fast([w.decode("utf-8") for w in distinct], add_special_tokens=False)
-            ids = {w: e.ids for w, e in zip(distinct, got)}
+            ids = {}
+            letters = [w for w in distinct if w.isalpha()]  # of bytes: ASCII alone
+            ids.update(zip(letters, together([w.decode("ascii") for w in letters], plain)))
+            others = {w: w.decode("utf-8") for w in distinct if w not in ids}
+            letters = [w for w, text in others.items() if text.isalpha()]
+            ids.update(zip(letters, together([others.pop(w) for w in letters], tokenizer)))
+            ids.update(zip(others, alone(list(others.values()))))
             return [ids[s] if len(s) == len(w) else ids[s] + ids[w[-1:]] for s, w in zip(stems, words)]
 
         _tables[version] = PieceTable(encode)
