@@ -4,7 +4,8 @@ Encoding one word at a time looks for its best merge again and again.  Here
 the distinct words of a slice of the corpus are laid out in one sequence of
 symbols with an inverted index from merge to the positions where it applies.
 Merges are taken in rank order; each one visits its own positions and updates
-the index for the neighbours it touched, and nothing else.
+the index for the neighbours it touched, and nothing else.  Words don't wait for
+each other: in one pass every word takes the first merge that the index has for it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from skytally.llm.common import PieceTable, file_digest, gather, independent_pie
 
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG = 200  # bytes; a longer word could take very many passes
 _codecs: dict[str, "ByteBpe"] = {}
 
 
@@ -41,6 +43,16 @@ class ByteBpe:
         by_id = dict(zip(ranks.values(), ranks.keys()))
         self.tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.merged: dict[tuple[int, int], int] = {}
+        self.byte_merges = np.full((257, 257), -1)  # 256 stands between words
+        pairs = {}
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.byte_merges[token[0], token[1]] = rank
+            for k in range(1, len(token)):
+                if (left := ranks.get(token[:k])) is not None and (right := ranks.get(token[k:])) is not None:
+                    pairs[left << 32 | right] = rank
+        self.pairs = np.array([*sorted(pairs), 2**62])
+        self.pair_merges = np.array([*(pairs[k] for k in self.pairs[:-1].tolist()), -1])
         self.token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.token_starts = np.concatenate([[0], np.cumsum([len(t) for t in self.tokens])])
         self.table = PieceTable(self.encode_pieces)
@@ -55,8 +67,69 @@ class ByteBpe:
             got = self.merged[pair] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
         return got
 
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_merge_of`` for arrays; -1 too where a symbol is negative."""
+        key = left << 32 | right
+        at = np.searchsorted(self.pairs[:-1], key)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.pair_merges[at], -1)
+
     def replay(self, words: list[bytes]) -> list[list[int]]:
         """Ids of each word, all merges applied in rank order over all words at once."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        alone = lengths > LONG
+        short = [w for w, long in zip(words, alone.tolist()) if not long]
+        ids, again = self._replay_short(short) if short else ([], [])
+        for k, got in zip(again, self.replay_long([short[k] for k in again])):
+            ids[k] = got
+        rest, some = iter(self.replay_long([w for w in words if len(w) > LONG])), iter(ids)
+        return [next(rest if long else some) for long in alone.tolist()]
+
+    def _replay_short(self, words: list[bytes]) -> tuple[list[list[int]], list[int]]:
+        """Ids of each word, and which words have to be done again one merge at a time."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        owner = np.repeat(np.arange(len(words)), lengths)
+        inside = np.ones(len(owner), bool)
+        inside[np.cumsum(lengths) - 1] = False
+        content = np.full(len(owner), 256)
+        content[inside] = np.frombuffer(b"".join(words), np.uint8)
+        symbols = np.array([*self.byte_ids, -1])[content]
+        after, before = np.arange(1, len(owner) + 1), np.arange(-1, len(owner) - 1)
+        after[-1] = before[0] = len(owner) - 1  # the end of the last word, which merges with nothing
+        merge = np.append(self.byte_merges[content[:-1], content[1:]], -1)
+        first = np.empty(len(words), np.int64)
+        again = np.zeros(len(words), bool)
+        index = np.flatnonzero(merge >= 0)
+        while len(index):
+            index = index[np.argsort(merge[index], kind="stable")]  # the positions of each merge, in rank order
+            first[owner[index[::-1]]] = merge[index[::-1]]  # what is written last stays: the lowest rank of a word
+            p = np.sort(index[merge[index] == first[owner[index]]])
+            # of neighbours that overlap, as in "aaa", every other one merges
+            k = np.arange(len(p))
+            begins = np.append(True, after[p[:-1]] != p[1:])
+            p = p[(k - np.maximum.accumulate(np.where(begins, k, 0))) % 2 == 0]
+            q = after[p]
+            r = after[q]
+            made = first[owner[p]]
+            # a lower rank that comes up between several merges of a word belongs before the later ones;
+            # "abab" passes through "ab" + "a" when its first half has merged
+            close = np.flatnonzero(r[:-1] == p[1:])
+            between = self._merges_of(made[close], symbols[r[close]])
+            again[owner[p[close[(between >= 0) & (between < made[close])]]]] = True
+            symbols[p], symbols[q], merge[q] = made, -2, -1
+            after[p], before[r] = r, p
+            o = before[p]
+            index = np.concatenate([index, o[merge[o] < 0]])
+            for x in (o, p):
+                merge[x] = self._merges_of(symbols[x], symbols[after[x]])
+                again[owner[p[(merge[x] >= 0) & (merge[x] < made)]]] = True
+            index = index[merge[index] >= 0]
+        symbols = symbols[symbols != -2]
+        ends = np.flatnonzero(symbols == -1).tolist()
+        ids = symbols.tolist()
+        return [ids[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends)], np.flatnonzero(again).tolist()
+
+    def replay_long(self, words: list[bytes]) -> list[list[int]]:
+        """As ``replay``, one position at a time; the work hardly grows faster than the words, however long they are."""
         symbols: list[int] = []
         owner: list[int] = []
         for k, word in enumerate(words):

@@ -5,6 +5,7 @@ whose names clash.  All secrets, addresses and insults in them are invented.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -68,6 +69,21 @@ def test_merge_replay_matches_merging_one_word_at_a_time(odd):
     assert sorted(str((r.doc_id, r.decoded)) for r in got) == sorted(str((i, x or "")) for i, x in ODD)
 
 
+def test_merge_replay_when_a_merge_brings_up_a_lower_rank():
+    # made-up ranks: "abc" and "aba" come before "ab", which they hold
+    ranks = {bytes([b]): b for b in range(256)} | {b"bc": 256, b"aba": 257, b"abc": 258, b"ab": 259, b"aa": 260, b"aab": 261, b"abab": 262}
+
+    def one_by_one(word):
+        parts = [word[k : k + 1] for k in range(len(word))]
+        while merges := [(ranks[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            k = min(merges)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        return [ranks[p] for p in parts]
+
+    words = [bytes(w) for n in range(1, 9) for w in itertools.product(b"abc", repeat=n)] + [b"ab" * 300, b"a" * 201]
+    assert byte_bpe.ByteBpe(ranks).replay(words) == [one_by_one(w) for w in words]
+
+
 def test_wavelet_matrix_and_shards(spark, odd, scratch):
     ids = np.random.default_rng(1).integers(0, 40, 1700)
     m = wavelet.WaveletMatrix.from_bytes(wavelet.WaveletMatrix.build(ids, 6).to_bytes())
