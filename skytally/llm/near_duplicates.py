@@ -3,9 +3,12 @@
 Every tree of the forest sorts all signatures by another rotation of their
 values.  Similar documents share a long prefix in some tree and stand next to
 each other there, so neighbours are the candidates.  How deep a shared prefix
-has to be follows from how crowded that region is; no depth is set, and no
-bucket can grow large.  Links are confirmed on the full shingle sets, and
-linked documents form groups.
+has to be follows from how crowded that region is.  Links are confirmed on the
+full shingle sets, and linked documents form groups.
+
+Where more documents are alike than stand next to each other, such as the many
+edited copies of one original, neighbours miss links.  Such crowds are compared
+in full, block by block, as far as their documents are in different groups.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.common import map_arrow, slices
+from skytally.llm.common import gather, map_arrow, slices
 from skytally.operators.sizing import sized_broadcast
 from skytally.session import work_path
 
@@ -28,6 +31,9 @@ STEP = 5  # values by which each tree's order starts later
 DEPTH = 8  # values that a tree sorts by
 NEIGHBOURS = 2
 SURELY_LESS = 0.17  # four standard errors of the estimate below
+ALIKE = 6  # values in a row that documents of a crowd share in some tree
+BLOCK = 500_000  # shingles in a block of a crowd
+PER_DOCUMENT = 250  # shingles that a document counts for besides its own; so short texts make no huge block
 
 _random = np.random.default_rng(20240229)
 _MULTIPLIERS = _random.integers(0, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,6 +139,20 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "node", "bits"])
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per tree: a hash of the first ``ALIKE`` values it sorts by."""
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(n, VALUES).astype(np.uint64)
+        for tree in range(TREES):
+            run = np.full(n, tree, np.uint64)
+            for k in range(ALIKE):
+                run = _mix(run * _BASE + values[:, (tree * STEP + k) % VALUES] + np.uint64(1))
+            yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), batch.column("node")], ["run", "node"])
+
+
 def _neighbours(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -174,6 +194,33 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _links_between(width: int, percent: int):
+    """Links that join the groups (``root``) of two blocks of a crowd; enough of them to connect what is linked."""
+    def run(block: pa.Table) -> pa.Table:
+        texts, roots = block.column("text").to_pylist(), block.column("root").to_pylist()
+        sets = [s for a, b in slices(texts) for s in shingle_sets(texts[a:b], width)]
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        _, shingle, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        order = np.argsort(shingle, kind="stable")
+        holders = np.repeat(np.arange(len(sets)), sizes)[order]  # of each shingle, one after the other
+        first = np.concatenate([[0], np.cumsum(found)])
+        _, group = np.unique(np.asarray(roots, np.int64), return_inverse=True)
+        links = []
+        for k in range(len(sets)):
+            own = shingle[starts[k] : starts[k + 1]]
+            own = own[found[own] > 1]
+            both = np.bincount(gather(holders, first, own, np.array([len(own)]))[0], minlength=len(sets))
+            alike = (100 * both >= percent * (sizes + sizes[k] - both)) & (both > 0) & (group != group[k])
+            for other in np.flatnonzero(alike).tolist():
+                if group[other] != group[k]:
+                    links.append(sorted((roots[k], roots[other])))
+                    group[group == group[other]] = group[k]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
+
+
 def _written(df: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder and go on from the files."""
     path = work_path(df.sparkSession, label)
@@ -204,6 +251,26 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _crowd_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between ``groups`` (``node``, ``root``) within crowds: runs of more documents than neighbours reach."""
+    runs = _written(map_arrow(nodes.select("node", "signature"), _runs, "run long, node long"), "runs")
+    crowded = runs.groupBy("run").agg(F.min("node").alias("a"), F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1)
+    members = runs.join(sized_broadcast(crowded.select("run", "a")), "run").select("a", F.col("node").alias("b")).where("a < b")
+    crowds = connected(members).withColumnRenamed("root", "crowd")
+    crowds = crowds.union(crowds.select("crowd", "crowd").distinct())
+    crowds = _written(crowds.join(groups, "node").join(nodes.select("node", "n_shingles"), "node"), "crowds")
+    open_crowds = crowds.groupBy("crowd").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                              F.ceil(F.sum(F.col("n_shingles") + PER_DOCUMENT) / BLOCK).cast("int").alias("blocks"))
+    open_crowds = open_crowds.where("low < high").select("crowd", "blocks")
+    members = crowds.join(sized_broadcast(open_crowds), "crowd")
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    members = members.select("crowd", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    members = _written(members.select("crowd", "node", "root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")), "crowd-blocks")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = texts.join(sized_broadcast(members), "node").groupBy("crowd", "x", "y")
+    return blocks.applyInArrow(_links_between(width, percent), "a long, b long")
+
+
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -217,7 +284,7 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                               "doc_id long, n_shingles long, content binary, signature binary"), "signatures")
     # equal sets are one node, named by its smallest document
     nodes = _written(rows.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-                     .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "nodes")
+                     .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "nodes")
     planted = map_arrow(nodes.select("node", "signature"), _plant, "key binary, node long, bits binary")
     forest = planted.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
     pairs = _written(map_arrow(forest, _neighbours(percent / 100 - SURELY_LESS), "a long, b long, likeness double")
@@ -252,6 +319,10 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     groups = nodes.select("content", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = groups.join(more.select(F.col("node").alias("root"), F.col("root").alias("last")), "root", "left")
+    groups = _written(groups.select("content", "node", F.coalesce("last", "root").alias("root")), "groups")
+
+    joined = connected(_crowd_links(docs, nodes, groups.select("node", "root"), width, percent))
+    groups = groups.join(joined.select(F.col("node").alias("root"), F.col("root").alias("last")), "root", "left")
     groups = groups.select("content", F.coalesce("last", "root").alias("component"))
     out = rows.select("doc_id", "n_shingles", "content").join(groups, "content", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -135,6 +135,20 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
+def test_every_edited_copy_joins_its_original(spark):
+    # made up: each copy is about 0.85 like the original and less than 0.8 like the other copies
+    original = [f"w{k}" for k in range(200)]
+    made = [(0, " ".join(original))]
+    for n in range(1, 601):
+        words = list(original)
+        for k in range(8):
+            words[25 * k + RNG.randrange(1, 24)] = f"x{n}y{k}"
+        made.append((n, " ".join(words)))
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    got = near_duplicates.group_documents(docs, width=2).collect()
+    assert len(got) == 601 and {r.component_id for r in got} == {0} and [r.doc_id for r in got if r.kept] == [0]
+
+
 def test_secret_spans_entropy_and_redaction(spark):
     key = "q7Zt2LmX9vKc4RpW8sNd3HyB"  # invented
     texts = [f"é password: hunter2hunter2 and {key} end", "token=short", "AKIA" + "Q7" * 8, "ab" * 16, "thisisaverylongordinaryword" * 2, None, ""]
