@@ -3,8 +3,8 @@
 One bigram model learns from texts labelled toxic, one from ordinary texts.
 A text's evidence is the difference of its two log-likelihoods per word.  Both
 models back off to their own continuation counts and from there to shared
-ones, so an expression that neither class knows well says nothing.  Words that
-few documents use count as one common word for the same reason.
+ones, so an expression that neither class knows well says nothing.  Words of
+fewer than three documents count as one common word for the same reason.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from skytally.operators.sizing import sized_broadcast
 from skytally.session import work_path
 
 _WORD = re.compile(r"[^\W\d_]+")
+LEAST_DOCUMENTS = 3  # that a word of the vocabulary stands in, whatever the size of the corpus
 
 
 class Vocabulary(dict):
@@ -71,11 +72,11 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents each word stands; the empty word counts the documents."""
+    """In how many documents each word stands."""
     counts: Counter = Counter()
     for batch in batches:
         for text in _texts(batch):
-            counts.update({"", *_WORD.findall(text.lower())})
+            counts.update(set(_WORD.findall(text.lower())))
         if len(counts) > 500_000:
             yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
             counts.clear()
@@ -128,15 +129,13 @@ def log_ratio(n: np.ndarray, total: np.ndarray, shared: np.ndarray) -> np.ndarra
     return np.log(kept[1] + shared) - np.log(kept[0] + shared)
 
 
-def _language_models(counting: DataFrame, word_share: float, pair_share: float) -> ToxicityModel | None:
+def _language_models(counting: DataFrame) -> ToxicityModel | None:
     spark = counting.sparkSession
     words = map_arrow(counting.select("text"), _document_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     path = work_path(spark, "toxicity-words")
     words.write.parquet(path)
     words = spark.read.parquet(path)
-    n_docs = words.where("word = ''").agg(F.sum("n")).first()[0] or 0
-    # at most mean distinct words per document / word_share words pass, however large the corpus is
-    common = words.where((F.col("word") != "") & (F.col("n") >= max(3, n_docs * word_share))).select("word")
+    common = words.where(F.col("n") >= LEAST_DOCUMENTS).select("word")
     vocabulary = {r.word: k for k, r in enumerate(common.orderBy("word").toLocalIterator(), 1)}
     size = len(vocabulary) + 1
 
@@ -160,10 +159,12 @@ def _language_models(counting: DataFrame, word_share: float, pair_share: float)
     words = log_ratio(ends, own, (ends.sum(0) + 0.5) / (ends.sum() + 0.5 * size))
     words[0] = 0.0
 
-    # at most 1 / pair_share pairs pass; the others are scored by their second word
-    least = max(5.0, after.sum() * pair_share)
-    frequent = pairs.groupBy("pair").agg(*[F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)])
-    rows = frequent.where(F.col("n0") + F.col("n1") >= least).toArrow()
+    # pairs that no class keeps a count of after its discount are scored by their second word
+    by_class = lambda name: [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"{name}{c}") for c in (0, 1)]
+    counted = pairs.groupBy("pair", "left").agg(*by_class("n")).join(sized_broadcast(pairs.groupBy("left").agg(*by_class("after"))), "left")
+    expected = [F.col(f"after{c}") * (F.col(f"n{1 - c}") + 1) / F.greatest(F.col(f"after{1 - c}"), F.lit(1)) for c in (0, 1)]
+    over = [F.col(f"n{c}") > 2 * e + 3 * F.sqrt(e) + 3 for c, e in enumerate(expected)]
+    rows = counted.where(over[0] | over[1]).select("pair", "n0", "n1").toArrow()
     keys = rows.column("pair").to_numpy().astype(np.int64)
     order = np.argsort(keys)
     keys = keys[order]
@@ -174,21 +175,20 @@ def _language_models(counting: DataFrame, word_share: float, pair_share: float)
     return ToxicityModel(Vocabulary(vocabulary), words, keys[telling], ratios[telling])
 
 
-def fit(docs: DataFrame, labels: DataFrame, word_share: float = 1 / 20_000, pair_share: float = 1 / 1_000_000,
-        fit_rows: int = 50_000) -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 50_000) -> ToxicityModel | None:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     Three quarters of them feed the counts of the language models.  The rest
     place the scores: a logistic curve over the evidence is fitted to at most
-    ``fit_rows`` of these.  The shares bound the vocabulary and the bigrams
-    kept, relative to what the corpus holds.  Labels of a repeated ``doc_id``
+    ``fit_rows`` of these.  The vocabulary and the telling word pairs grow with
+    the corpus, and so does the driver's memory.  Labels of a repeated ``doc_id``
     agree on toxic if any says so; rows with a null id or label teach nothing.
     Returns None if either class has no words to learn from.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = docs.select("doc_id", "text").join(sized_broadcast(labels), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    model = _language_models(labelled.where(fold != 0), word_share, pair_share)
+    model = _language_models(labelled.where(fold != 0))
     if model is None:
         return None
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -109,6 +109,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.score for r in toxicity.score_documents(docs, None).collect()} == {0.0}
 
 
+def test_toxic_word_of_few_documents_counts_in_a_large_corpus(spark):
+    # made up: an invented insult in 12 of 300,000 documents
+    insult = F.array_join(F.transform(F.array(*map(F.lit, WORDS)), lambda w: F.concat(w, F.lit(" zulk "), F.col("id"))), " ")
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 25_000 == 0, insult).otherwise(
+        F.concat(F.element_at(F.array(*map(F.lit, WORDS)), (F.col("id") % 35 + 1).cast("int")), F.lit(" balam conor "), "id")).alias("text"))
+    model = toxicity.fit(docs, docs.select("doc_id", ((F.col("doc_id") % 50 == 0)).cast("int").alias("toxic")))
+    assert model.evidence(["balam zulk"])[0] > model.evidence(["balam conor"])[0] + 0.5
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     made = [(i, t) for i, t in ODD if i != 8]
     for k, base in enumerate(PROSE[2:8]):
