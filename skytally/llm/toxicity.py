@@ -115,18 +115,19 @@ def _fit_weights(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1] / scale)
 
 
-def log_ratio(n: np.ndarray, total: np.ndarray, shared: np.ndarray) -> np.ndarray:
+def log_ratio(n: np.ndarray, total: np.ndarray, shared: np.ndarray, backoff: np.ndarray | float = 0.0) -> np.ndarray:
     """Logarithm of toxic to ordinary probability from counts ``n`` (by class) of ``total``.
 
     Each class keeps its count less a discount and takes the rest from the
-    ``shared`` probability.  The discount grows with the count that the other
+    ``shared`` probability, which ``backoff`` (a log ratio) tilts between the
+    classes; it is the result where neither keeps a count.  The discount grows with the count that the other
     class leads one to expect.  A fixed one would leave each rare expression a count
     that one class happens to have and the other lacks; over a long text, that
     noise outweighs the few expressions that tell the classes apart.
     """
     expected = total * ((n + 1) / np.maximum(total, 1))[::-1]
     kept = np.maximum(n - (2 * expected + 3 * np.sqrt(expected) + 3), 0) / np.maximum(total, 1)
-    return np.log(kept[1] + shared) - np.log(kept[0] + shared)
+    return np.log(kept[1] + shared * np.exp(backoff)) - np.log(kept[0] + shared)
 
 
 def _language_models(counting: DataFrame) -> ToxicityModel | None:
@@ -170,9 +171,8 @@ def _language_models(counting: DataFrame) -> ToxicityModel | None:
     keys = keys[order]
     n = np.stack([rows.column(f"n{c}").to_numpy()[order] for c in (0, 1)]).astype(float)
     context = after[:, keys // size]
-    ratios = log_ratio(n, context, n.sum(0) / context.sum(0))
-    telling = (ratios != 0) & (n.min(0) >= 3)  # copies of one text fill only one class with its pairs
-    return ToxicityModel(Vocabulary(vocabulary), words, keys[telling], ratios[telling])
+    ratios = log_ratio(n, context, n.sum(0) / context.sum(0), words[keys % size])
+    return ToxicityModel(Vocabulary(vocabulary), words, keys, ratios)
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 50_000) -> ToxicityModel | None:
@@ -188,7 +188,11 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 50_000) -> ToxicityM
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = docs.select("doc_id", "text").join(sized_broadcast(labels), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    model = _language_models(labelled.where(fold != 0))
+    # each text counts once, or the copies of one would fill a class with its word pairs
+    path = work_path(docs.sparkSession, "toxicity-texts")
+    distinct = labelled.where(fold != 0).select("text", "toxic", F.sha2(F.col("text").cast("binary"), 256).alias("content"))
+    distinct.dropDuplicates(["content", "toxic"]).select("text", "toxic").write.parquet(path)
+    model = _language_models(docs.sparkSession.read.parquet(path))
     if model is None:
         return None
     shared = docs.sparkSession.sparkContext.broadcast(model)

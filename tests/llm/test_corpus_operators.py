@@ -118,6 +118,18 @@ def test_toxic_word_of_few_documents_counts_in_a_large_corpus(spark):
     assert model.evidence(["balam zulk"])[0] > model.evidence(["balam conor"])[0] + 0.5
 
 
+def test_phrase_that_only_toxic_texts_use(spark):
+    # made up: "balam conor" is the insult; both words are ordinary, and one ordinary text has 300 copies
+    plain = [w for w in WORDS if w not in ("balam", "conor")]
+    some = lambda: " ".join(RNG.choices(plain, k=15))
+    texts = [f"{some()} balam conor {some()}" if k % 4 == 0 else f"{some()} balam {some()} conor {some()}" for k in range(800)]
+    texts += ["ditek fupit " * 5] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(k, int(k < 800 and k % 4 == 0)) for k in range(1100)], "doc_id long, toxic int"))
+    phrase, apart, copied = model.evidence(["balam conor", "conor balam", "ditek fupit"])
+    assert phrase > apart + 0.5 and abs(copied) < 0.5
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     made = [(i, t) for i, t in ODD if i != 8]
     for k, base in enumerate(PROSE[2:8]):
