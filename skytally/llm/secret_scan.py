@@ -4,7 +4,8 @@ Known forms are matched by pattern.  Beyond them, every long unbroken string
 is read with a sliding window whose Shannon entropy is kept up to date from
 the counts of the character that enters and the one that leaves.  Hexadecimal
 strings have fewer symbols than mixed ones, so each class has its own limit.
-Strings that are plainly words, numbers or placeholders are allowed.
+Random parts that are plainly words, numbers or placeholders are allowed; a
+word set apart from them by a separator, as in a path, does not excuse them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
-ALLOWED = r"(?i)^([a-z_/=+-]+|[0-9_/=+-]+)$|example|sample|dummy|placeholder|x{6}|0123456789|abcdefgh|^(.)\2*$"
+PLAIN = r"(?i)^([a-z_/=+-]+|[0-9_/=+-]+)$"
+PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|x{6}|0123456789|abcdefgh"
+SEPARATE_WORD = r"(?<![A-Za-z0-9+])[A-Za-z]++(?![0-9+])"
 BASE_KINDS = ("assign", "access", "hex")
 WINDOW = 20
 HEX_BITS = 3.0
@@ -53,6 +56,24 @@ def _random_part(found: Column) -> Column:
         F.substring(found["value"], s["begin"] + 1, s["end"] - s["begin"]))))
 
 
+def _allowed(value: Column) -> Column:
+    """Whether a random part is words, numbers or a placeholder after all."""
+    rest = F.regexp_replace(value, SEPARATE_WORD, "")
+    return value.rlike(PLAIN) | rest.rlike(PLACEHOLDER) | (value.rlike(PLACEHOLDER) & rest.rlike("^[0-9_/=+-]*$"))
+
+
+def _uncovered(found: Column, base: Column) -> Column:
+    """The pieces of ``found`` that no span of ``base`` covers, if a window fits in them."""
+    over = F.filter(base, lambda b: (b["start"] < found["end"]) & (found["start"] < b["end"]))
+
+    def piece(start: Column) -> Column:
+        end = F.least(found["end"], F.array_min(F.transform(F.filter(over, lambda b: b["end"] > start), lambda b: F.greatest(b["start"], start))))
+        return span(start, end, "entropy", len(BASE_KINDS), F.substring(found["value"], start - found["start"] + 1, end - start))
+
+    starts = F.array_distinct(F.concat(F.array(found["start"]), F.transform(over, lambda b: b["end"])))
+    return F.when(F.size(over) == 0, F.array(found)).otherwise(F.filter(F.transform(starts, piece), lambda s: s["end"] - s["start"] >= WINDOW))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``base`` (known forms) and ``added`` (random strings elsewhere) to every row.
 
@@ -62,8 +83,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     long_enough = lambda value: F.length(F.regexp_extract(value, ASSIGN, 2)) >= 8
     base = F.concat(matches(text, ASSIGN, "assign", 0, long_enough), matches(text, ACCESS, "access", 1), matches(text, HEX, "hex", 2))
-    candidates = matches(text, CANDIDATE, "entropy", len(BASE_KINDS), lambda value: ~value.rlike(ALLOWED))
+    candidates = matches(text, CANDIDATE, "entropy", len(BASE_KINDS), lambda value: ~value.rlike(PLAIN))
     found = docs.withColumns({"base": base, "added": candidates})
-    apart = lambda s: ~F.exists(F.col("base"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    random = F.filter(F.transform(F.filter("added", apart), _random_part), lambda s: s.isNotNull())
+    pieces = F.flatten(F.transform("added", lambda s: _uncovered(s, F.col("base"))))
+    random = F.filter(F.transform(pieces, _random_part), lambda s: s.isNotNull() & ~_allowed(s["value"]))
     return found.withColumn("added", F.when(F.size("added") > 0, random).otherwise(no_spans()))

@@ -180,6 +180,17 @@ def test_secret_spans_entropy_and_redaction(spark):
     assert [got[k].all for k in range(1, 7)] == ["", "access:0:20", "hex:0:32", "", "", ""]
 
 
+def test_secrets_beside_words_and_known_forms(spark):
+    key = "q7Zt2LmX9vKc4RpW8sNd3HyB"  # invented, as are the texts
+    texts = [f"sample_key={key}", f"/srv/samples/{key}", "AKIA" + "Q7" * 8 + "/" + key, "EXAMPLE" + key, "this-is-a-sample-of-2024-words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in secret_scan.find_secrets(docs).select("doc_id", "base", "added").collect()}
+    for k in range(3):
+        assert len(got[k].added) == 1 and got[k].added[0].value.endswith(key) and got[k].added[0].end == len(texts[k])
+    assert len(got[2].base) == 1 and got[2].added[0].start >= got[2].base[0].end
+    assert not got[3].added and not got[4].added
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark):
     texts = [f"{RNG.choice(WORDS)} mailto user{k}@example.org {RNG.choice(WORDS)}" for k in range(20)] + PROSE + [
         "10.0.0.256 x 10.0.0.7 x 4111 1111 1111 1111 x 4111111111111112 x +49 (30) 1234-567", None, ""]
