@@ -71,7 +71,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.75, least: int = 5
 
     A word counts when at least ``least`` different texts have it beside one
     kind of personal data and its disclosure is ``disclosure`` or more.  Counts
-    cover the whole table; copies of a text count once beside the data.
+    cover the whole table; copies of a text count once.
     Existing columns of these names are replaced, all others stay.  A null or
     empty text has no spans; repeated rows each get theirs.  Use
     ``spans.replaced`` to generalise all spans to their kinds.
@@ -87,9 +87,14 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.75, least: int = 5
     together = beside.groupBy(F.col("term.value").alias("word"), "kind").agg(F.countDistinct("content").alias("both"))
     together = together.where(F.col("both") >= least)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    # the copies of a text share the weight of one
+    path = work_path(spark, "copies")
+    keyed.groupBy("content").agg(F.count("*").alias("copies")).write.parquet(path)
+    copies = spark.read.parquet(path)
+    n_docs = copies.count()
+    weighted = keyed.join(sized_broadcast(copies.where("copies > 1")), "content", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
     # counted before the join below, so a frequent word takes part in it once and not once for each document
-    uses = keyed.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    n_docs = keyed.count()
+    uses = weighted.select(F.explode(words).alias("word"), "weight").groupBy("word").agg(F.round(F.sum("weight")).alias("uses"))
     kinds = beside.groupBy("kind").agg((F.countDistinct("content") / max(n_docs, 1)).alias("share"))
     score = 1 + F.log(F.least(F.col("both") / F.col("uses"), F.lit(1.0))) / -F.log("share")
     telling = together.join(uses, "word").join(F.broadcast(kinds), "kind").where((F.col("share") < 1) & (score >= disclosure))

@@ -201,6 +201,14 @@ def test_personal_data_and_the_words_that_disclose_it(spark):
     assert got[32].base == ",".join([at("ip", "10.0.0.7"), at("card", "4111 1111 1111 1111"), at("phone", "+49 (30) 1234-567")])
 
 
+def test_disclosing_word_that_stands_in_many_copies_of_a_text(spark):
+    # made up: "mailto" stands beside an address in 20 texts, and in one more text with 400 copies
+    texts = [f"1 mailto user{k}@example.org" for k in range(20)] + ["mailto nobody"] * 400 + [f"ordinary text {k}" for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sanitise.find_personal_data(docs).where(F.size("added") > 0).select("doc_id", F.col("added.value").alias("words")).collect()
+    assert sorted((r.doc_id, r.words) for r in got) == [(k, ["mailto"]) for k in range(20)]
+
+
 def test_sketches(spark):
     a, b = PROSE[0] + " " + PROSE[1], PROSE[1] + " " + PROSE[2]
     one = spark.createDataFrame([(a, b, None)], "a string, b string, none string")
