@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import byte_bpe, decontaminate, near_duplicates, repeats, sanitise, secret_scan, token_counts, toxicity, wavelet
+from skytally.llm import (byte_bpe, collocations, decontaminate, near_duplicates, repeats, sanitise, secret_scan, token_counts, toxicity,
+                          trie_bpe, wavelet)
 from skytally.llm.common import read_documents
 from skytally.llm.spans import count_of, listed
 from skytally.session import work_path
@@ -82,3 +83,13 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of earlier ones, and a digest of the rest."""
     return repeats.remove_repeats(read_documents(spark, root), with_text=False)
+
+
+def find_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most, as candidates for terms."""
+    return collocations.find_collocations(spark.read.parquet(table_path(root, "documents")))
+
+
+def encode_by_trie(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them, special tokens included."""
+    return trie_bpe.encode_documents(read_documents(spark, root), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
