@@ -25,14 +25,21 @@ def _w(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _staged_flights(spark: SparkSession, root: str) -> Warehouse:
+    """For jobs that read the flights for several marts: the histories are deduplicated once."""
+    w = _w(spark, root)
+    w.materialise("flights")
+    return w
+
+
 # staging ------------------------------------------------------------------
 
 def clean_airports(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).airports
+    return quality.guarded(_w(spark, root), "clean_airports")
 
 
 def clean_states(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).states
+    return quality.guarded(_w(spark, root), "clean_states")
 
 
 def read_state_history(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +47,7 @@ def read_state_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_state_history(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).positions
+    return quality.guarded(_w(spark, root), "clean_state_history")
 
 
 def read_arrival_history(spark: SparkSession, root: str) -> DataFrame:
@@ -48,17 +55,17 @@ def read_arrival_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).flights
+    return quality.guarded(_w(spark, root), "clean_arrivals")
 
 
 # marts --------------------------------------------------------------------
 
 def dim_home_airports(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).home
+    return quality.guarded(_w(spark, root), "dim_home_airports")
 
 
 def airport_distances(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).distances
+    return quality.guarded(_w(spark, root), "airport_distances")
 
 
 def radius_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -66,23 +73,23 @@ def radius_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def congestion_live(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).congestion_live
+    return quality.guarded(_w(spark, root), "congestion_live")
 
 
 def congestion_history(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).congestion_history
+    return quality.guarded(_w(spark, root), "congestion_history")
 
 
 def arrivals_7d(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).arrivals_7d
+    return quality.guarded(_w(spark, root), "arrivals_7d")
 
 
 def arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).arrivals_daily
+    return quality.guarded(_w(spark, root), "arrivals_daily")
 
 
 def arrival_origins(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).arrival_origins
+    return quality.guarded(_w(spark, root), "arrival_origins")
 
 
 def route_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +284,7 @@ def distance_range_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def icao_code_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.icao_code_violations(_w(spark, root))
+    return quality.icao_code_violations(_staged_flights(spark, root))
 
 
 def epoch_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -285,11 +292,11 @@ def epoch_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_contracts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.mart_contracts(_w(spark, root))
+    return quality.mart_contracts(_staged_flights(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(_w(spark, root))
+    return quality.quality_report(_staged_flights(spark, root))
 
 
 # ingest -------------------------------------------------------------------
@@ -359,7 +366,7 @@ def load_live_arrivals(spark: SparkSession, root: str) -> DataFrame:
     table = work_path(spark, "arrivals")
     new_rows = payloads.latest_run_arrivals(read_table(spark, root, "arrival_payloads"))
     if sinks.replace_table(spark, new_rows, table):
-        return read_parquet(spark, table, schemas.ARRIVALS)
+        return read_parquet(spark, sinks.current_version(spark, table), schemas.ARRIVALS)
     return read_table(spark, root, "arrivals")
 
 
@@ -369,7 +376,7 @@ def load_live_states(spark: SparkSession, root: str) -> DataFrame:
     new_rows = collect.latest_positions(read_table(spark, root, "state_payloads"), read_table(spark, root, "feed_payloads"))
     if not sinks.replace_table(spark, new_rows, table):
         raise RuntimeError("no position source of the latest run has rows; the table stays as it was")
-    return read_parquet(spark, table, schemas.AIRCRAFT_STATES)
+    return read_parquet(spark, sinks.current_version(spark, table), schemas.AIRCRAFT_STATES)
 
 
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -413,14 +420,24 @@ def stream_congestion(spark: SparkSession, root: str) -> DataFrame:
 
 def elt_build(spark: SparkSession, root: str) -> DataFrame:
     """Run the build into a fresh folder; rows written per table, read back."""
-    summary = build.elt_build(_w(spark, root), work_path(spark, "build"))
-    return build.written_rows(spark, summary)
+    w = _w(spark, root)
+    return build.written_rows(w, build.elt_build(w, work_path(spark, "build")))
 
 
 def export_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Write the dashboard extracts into a fresh folder; rows per extract, read back."""
-    summary = build.export_extracts(_w(spark, root), work_path(spark, "extracts"))
-    return build.written_rows(spark, summary)
+    w = _staged_flights(spark, root)
+    return build.written_rows(w, build.export_extracts(w, work_path(spark, "extracts")))
+
+
+def gated_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build into a fresh folder, skipping what stands on a model that fails its checks; one row per model."""
+    return build.gated_build(_w(spark, root), work_path(spark, "gated-build"))
+
+
+def extract_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dashboard extracts and profile the columns of the written files."""
+    return build.extract_profile(_w(spark, root), work_path(spark, "extracts"))
 
 
 # added views of the arrivals ------------------------------------------------
@@ -439,3 +456,16 @@ def airport_pair_density(spark: SparkSession, root: str) -> DataFrame:
 
 def late_collection_share(spark: SparkSession, root: str) -> DataFrame:
     return metrics.late_collection_share(_w(spark, root).arrival_history, read_table(spark, root, "arrival_log"))
+
+
+def departure_destinations(spark: SparkSession, root: str) -> DataFrame:
+    return _w(spark, root).departure_destinations
+
+
+def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _w(spark, root).flight_tracks
+
+
+def refetch_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Windows whose arrival requests all failed, to be asked again."""
+    return ingest.refetch_windows(read_table(spark, root, "arrival_payloads"), read_table(spark, root, "arrivals_history"))

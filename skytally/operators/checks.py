@@ -108,6 +108,14 @@ class ContractViolation(RuntimeError):
     """A mart does not meet its declared contract."""
 
 
+def require_columns(df: DataFrame, mart: str, contract: Contract) -> None:
+    """Raise when a declared column is missing or has another type; no job is run."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [column for column, dtype, _ in contract if types.get(column) != dtype]
+    if wrong:
+        raise ContractViolation(f"{mart}: contract fails on {', '.join(wrong)}")
+
+
 def enforce_contract(df: DataFrame, mart: str, contract: Contract) -> DataFrame:
     """Raise when any declared column fails; return ``df`` unchanged otherwise."""
     failing = contract_report(df, mart, contract).where(~F.col("passes")).collect()

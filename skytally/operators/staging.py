@@ -6,11 +6,15 @@ whatever mart reads it, so filters and column pruning reach the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.text import blank_to_null
 from skytally.functions.time import epoch_to_ts
+from skytally.operators.sizing import sized_broadcast
 from skytally.schemas import ARRIVAL_KEY
 
 # Airport types kept by the staged catalogue.
@@ -159,6 +163,19 @@ def clean_arrivals(live: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def clean_recent_arrivals(live: DataFrame, history: DataFrame, since: int) -> DataFrame:
+    """The rows of ``clean_arrivals`` that may have arrived at epoch ``since`` or later.
+
+    A flight arrived that late only if one of its copies says so.  The keys
+    of those copies are found first, and only flights with such a key are
+    deduplicated: of a long history, a short period is shuffled.
+    """
+    late = [t.where(F.col("last_seen") >= since).select(*ARRIVAL_KEY) for t in (live, history)]
+    keys = sized_broadcast(late[0].union(late[1]).distinct())
+    same = lambda t: reduce(and_, [t[k].eqNullSafe(keys[k]) for k in ARRIVAL_KEY])
+    return clean_arrivals(*[t.join(keys, same(t), "left_semi") for t in (live, history)])
+
+
 # Equivalent SQL (DuckDB dialect) for the staging views, as common table
 # expressions over the raw tables.  Equivalent queries for the marts and
 # reports are built on top of these.

@@ -8,19 +8,26 @@
 4. write each mart as a rebuilt Parquet table,
 5. write the dashboard extracts.
 
+``gated_build`` does the same model by model and stops at faults: what is built on
+a model that fails its checks is skipped, and the extracts of the build
+before stay in place.
+
 Marts are written one by one; each write is one Spark job over the shared,
 lazily built plan, and contracts are checked on the same plan first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally.operators.checks import enforce_contract
 from skytally.plans import quality, reports
-from skytally.plans.warehouse import Warehouse
+from skytally.plans.warehouse import MODELS, Warehouse
 from skytally.sources import sinks
 
 SUMMARY_SCHEMA = T.StructType([
@@ -42,9 +49,9 @@ EXTRACT_ORDER = {
 }
 
 
-# Extracts whose size is bounded by the airport dimension (not by time), so
-# one output file is safe; the time series keep one file per partition.
-BOUNDED_EXTRACTS = {"airports", "congestion", "arrivals", "distances", "arrival_origins", "meta"}
+# Extracts with at most a few rows for each home airport, so one output file is
+# safe; pairs, routes and time series keep one sorted file per partition.
+BOUNDED_EXTRACTS = {"airports", "congestion", "arrivals", "meta"}
 
 
 def register_views(w: Warehouse) -> None:
@@ -87,9 +94,7 @@ def export_extracts(w: Warehouse, out: str) -> DataFrame:
 
 # Models computed once per build, in dependency order: staging that feeds
 # several marts, then the marts the checks and extracts read again.
-SHARED_MODELS = ("airports", "states", "positions", "flights", "home", "distances",
-                 "congestion_live", "congestion_history", "arrivals_7d", "arrivals_daily",
-                 "arrival_origins")
+SHARED_MODELS = tuple(MODELS.values())
 
 
 def elt_build(w: Warehouse, out: str) -> DataFrame:
@@ -107,16 +112,92 @@ def elt_build(w: Warehouse, out: str) -> DataFrame:
     return summary.unionByName(export_extracts(w, f"{out}/extracts"))
 
 
-def written_rows(spark: SparkSession, summary: DataFrame) -> DataFrame:
+# What each mart is built on; staging models stand on landed tables alone.
+MODEL_INPUTS = {
+    "dim_home_airports": ("clean_airports",),
+    "airport_distances": ("dim_home_airports",),
+    "congestion_live": ("clean_states", "dim_home_airports"),
+    "congestion_history": ("clean_state_history", "dim_home_airports"),
+    "arrivals_7d": ("clean_arrivals", "dim_home_airports"),
+    "arrivals_daily": ("clean_arrivals", "dim_home_airports"),
+    "arrival_origins": ("clean_arrivals", "clean_airports", "dim_home_airports"),
+}
+
+
+def gated_build(w: Warehouse, out: str) -> DataFrame:
+    """Build into ``out`` and stop at faults; returns one row per model.
+
+    Each model is written once and checked on the written rows before anything
+    is built on them.  A model whose input did not pass is ``skipped`` and never computed.
+    Marts that pass become the newest version of ``out/marts/<name>``.  The
+    extracts become the newest version of ``out/extracts`` only when all models
+    passed; otherwise those of earlier builds stay as they are.
+
+    ``failures`` counts the checks and contract columns that did not pass.  It and
+    ``row_count`` are NULL for skipped models.  An empty model can pass.
+    """
+    rows, passed = [], set()
+    for name, attribute in MODELS.items():
+        if not passed.issuperset(MODEL_INPUTS.get(name, ())):
+            rows.append((name, "skipped", None, None))
+            continue
+        w.materialise(attribute)
+        failures = quality.failed_checks(w, name)
+        rows.append((name, "failed" if failures else "passed", failures, w.model(name).count()))
+        if not failures:
+            passed.add(name)
+            if name in quality.MART_CONTRACTS:
+                sinks.replace_table(w.spark, w.model(name), f"{out}/marts/{name}", allow_empty=True)
+    complete = len(passed) == len(MODELS)
+    if complete:
+        staged = f"{out}/extracts/new-{uuid.uuid4().hex[:12]}"
+        export_extracts(w, staged)
+        sinks.publish(w.spark, staged, f"{out}/extracts")
+    return w.spark.createDataFrame([(*r, complete) for r in rows], "model string, status string, failures bigint, row_count bigint, published boolean")
+
+
+def extract_profile(w: Warehouse, out: str) -> DataFrame:
+    """Write the extracts below ``out``, read the files back and profile every column.
+
+    Each value becomes a row with its column's name, and equal values are counted
+    before they move.  So one shuffle gives the figures of all columns of all
+    extracts, exact distinct counts included, whatever their sizes.
+    """
+    w.materialise("flights", "arrival_origins")  # several extracts are built on them
+    schemas = {name: df.schema for name, df in extracts(w).items()}
+    export_extracts(w, out)
+    declared, values = [], []
+    for name, schema in schemas.items():
+        cells = []
+        for f in schema.fields:
+            number, text = isinstance(f.dataType, T.NumericType), isinstance(f.dataType, T.StringType)
+            declared.append((name, f.name, text))
+            cells.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"),
+                                  (F.col(f.name).cast("double") if number else F.lit(None).cast("double")).alias("number")))
+        read = sinks.read_extract(w.spark, f"{out}/{name}", schema)
+        values.append(read.select(F.lit(name).alias("extract"), F.inline(F.array(*cells))))
+    key = ["extract", "column_name"]
+    counted = reduce(DataFrame.unionByName, values).groupBy(*key, "value").agg(F.count("*").alias("n"), F.max("number").alias("number"))
+    found = counted.groupBy(*key).agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"), F.count("value").alias("distinct_count"),
+        F.min("number").alias("min_number"), F.max("number").alias("max_number"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty_count"), F.sum(F.length("value") * F.col("n")).alias("characters"))
+    # an extract without rows still has its columns
+    columns = F.broadcast(w.spark.createDataFrame(declared, "extract string, column_name string, is_text boolean"))
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return columns.join(found, key, "left").select(
+        *key, *[zero(c).alias(c) for c in ("row_count", "null_count", "distinct_count")], "min_number", "max_number",
+        *[F.when(F.col("is_text"), zero(c)).alias(c) for c in ("empty_count", "characters")])
+
+
+def written_rows(w: Warehouse, summary: DataFrame) -> DataFrame:
     """Row counts of the written tables, read back from storage."""
+    schemas = {name: df.schema for name, df in extracts(w).items()}
     frames = []
     for r in summary.collect():
-        reader = spark.read.option("header", True).csv if r["kind"] == "extract" else spark.read.parquet
-        frames.append(reader(r["path"]).select(
+        written = sinks.read_extract(w.spark, r["path"], schemas[r["table_name"]]) if r["kind"] == "extract" else w.spark.read.parquet(r["path"])
+        frames.append(written.select(
             F.lit(r["table_name"]).alias("table_name"), F.lit(r["kind"]).alias("kind"),
             F.count(F.lit(1)).alias("rows"),
         ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)

@@ -1,4 +1,4 @@
-"""Ingest helpers: backfill request windows and position area filters."""
+"""Ingest helpers: windows to request, for the first time or again, and position area filters."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import haversine_sql
+from skytally.functions.sqltext import with_ctes
+from skytally.operators.intervals import join_intervals
+from skytally.operators.sizing import sized_broadcast
 from skytally.operators.spatial import centres_in_range, within_box
+from skytally.operators.staging import STAGED_ARRIVALS_SQL
+from skytally.sources.history import latest_arrivals
+from skytally.sources.payloads import is_json_array
 
 LIVE_RUN_END = 1767225600  # 2026-01-01 00:00 UTC
 WEEK_S = 7 * 86400
@@ -55,6 +61,25 @@ def near_feed_centres(history: DataFrame, centres=FEED_CENTRES, radius_km: float
     )
 
 
+def refetch_windows(answers: DataFrame, history: DataFrame) -> DataFrame:
+    """Request windows without a single good answer, to be asked again.
+
+    An answer is good if the API knew of no flights (404), or if it is no error
+    and its body is a JSON array; error texts also come with status 200.
+    ``stored_flights`` tells how many flights of the window the history has from
+    other requests; one that landed on an endpoint shared by two windows counts in both.
+    """
+    good = (F.col("status") == 404) | ((F.col("status") < 400) & is_json_array(answers))
+    window = ["airport", "window_begin", "window_end"]
+    failed = answers.groupBy(*window).agg(F.bool_or(F.coalesce(good, F.lit(False))).alias("answered")).where(~F.col("answered")).select(*window)
+    failed = sized_broadcast(failed)
+    # an airport's copies are all read or none, so the newest of each flight is found
+    asked = history.join(failed.select(F.col("airport").alias("arrival_airport_icao")), "arrival_airport_icao", "left_semi")
+    landed = latest_arrivals(asked).select(F.col("arrival_airport_icao").alias("airport"), "last_seen")
+    stored = join_intervals(landed, failed, ["airport"], "last_seen", "window_begin", "window_end").groupBy(*window).agg(F.count("*").alias("stored_flights"))
+    return failed.join(stored, window, "left").fillna(0, ["stored_flights"])
+
+
 # Equivalent SQL (DuckDB dialect).
 _LATEST_STATES = """
 WITH hist_latest AS (
@@ -83,3 +108,13 @@ SELECT icao24, snapshot_ts, n AS centres_in_range FROM (
     WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 WHERE n > 0
 """
+REFETCH_WINDOWS_SQL = with_ctes(STAGED_ARRIVALS_SQL, """
+failed AS (
+    SELECT airport, window_begin, window_end FROM arrival_payloads GROUP BY ALL
+    HAVING NOT bool_or(status = 404 OR (status < 400 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY'))
+)
+""", """
+SELECT w.airport, w.window_begin, w.window_end, count(h.icao24) AS stored_flights
+FROM failed w LEFT JOIN arr_hist_latest h ON h.arrival_airport_icao = w.airport AND h.last_seen BETWEEN w.window_begin AND w.window_end
+GROUP BY ALL
+""")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import haversine_sql
+from skytally.functions.geo import haversine_km, haversine_sql
 from skytally.functions.sqltext import with_ctes
 from skytally.functions.time import local_date
+from skytally.operators.intervals import join_intervals
 from skytally.operators.staging import (
     STAGED_AIRPORTS_SQL,
     STAGED_ARRIVALS_SQL,
@@ -26,6 +27,7 @@ from skytally.operators.spatial import pairwise_distances, radius_join
 RADIUS_KM = 50.0
 AS_OF = 1767225600  # 2026-01-01 00:00 UTC, the live run of the stored data
 HOME_COUNTRY = "MY"
+TRAILING_DAYS = 7
 
 
 def airport_distances(home: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def _name_destination(counts: DataFrame, home: DataFrame, name: str) -> DataFram
     return joined.withColumnsRenamed({"_dest_name": name, "_dest_iata": "iata_code"}).drop("_dest_code", "_dest_ident")
 
 
-def arrivals_window(flights: DataFrame, home: DataFrame, as_of: int = AS_OF, days: int = 7) -> DataFrame:
+def arrivals_window(flights: DataFrame, home: DataFrame, as_of: int = AS_OF, days: int = TRAILING_DAYS) -> DataFrame:
     """Arrivals per destination since ``as_of - days`` (inclusive, no upper
     bound), with a per-day rate over the fixed ``days`` divisor."""
     since = F.timestamp_seconds(F.lit(as_of - days * 86400))
@@ -215,6 +217,41 @@ def arrivals_with_airport(flights: DataFrame, home: DataFrame) -> DataFrame:
     )
 
 
+def departure_destinations(flights: DataFrame, airports: DataFrame, home: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+    """Flights per home departure airport, destination and local date of departure.
+
+    The mirror image of ``arrival_origins``: origins are matched on the home
+    dimension's ``ident`` (inner), destinations on the worldwide one (left, so an
+    unlisted destination keeps its flights and has no name).
+    """
+    f = flights.where(F.col("departure_airport_icao").isNotNull()).select(
+        "departure_airport_icao", F.col("arrival_airport_icao").alias("destination_ident"), local_date("departed_at").alias("departure_date"))
+    origins = sized_broadcast(home.select(F.col("ident").alias("departure_airport_icao"), F.col("name").alias("departure_name")))
+    # counted before the names come in, which are then joined to few rows
+    counts = f.join(sized_broadcast(home.select(F.col("ident").alias("departure_airport_icao"))), "departure_airport_icao", "left_semi").groupBy(
+        "departure_airport_icao", "departure_date", "destination_ident").agg(F.count(F.lit(1)).alias("flights"))
+    places = sized_broadcast(airports.select(
+        F.col("ident").alias("destination_ident"), F.col("name").alias("destination_name"),
+        F.col("iso_country").alias("destination_country"), F.col("municipality").alias("destination_municipality")))
+    return counts.join(origins, "departure_airport_icao").join(places, "destination_ident", "left").select(
+        "departure_airport_icao", "departure_name", "departure_date", "destination_ident", "destination_name", "destination_country",
+        "destination_municipality", (F.col("destination_country") != country).alias("is_international"), "flights")
+
+
+def flight_tracks(flights: DataFrame, positions: DataFrame, airports: DataFrame) -> DataFrame:
+    """The stored positions of each flight, with the distance left to its destination.
+
+    A position belongs to every flight of its aircraft that was under way then,
+    both ends included.  The distance is NULL when the destination is not
+    listed or has no coordinates.
+    """
+    places = sized_broadcast(airports.select(F.col("ident").alias("arrival_airport_icao"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")))
+    f = flights.select("icao24", "arrival_airport_icao", "departed_at", "arrived_at")
+    p = positions.select("icao24", "snapshot_at", "latitude", "longitude", "is_on_ground")
+    tracks = join_intervals(p, f, ["icao24"], "snapshot_at", "departed_at", "arrived_at").join(places, "arrival_airport_icao", "left")
+    return tracks.select("icao24", "arrival_airport_icao", "departed_at", "arrived_at", "snapshot_at", "latitude", "longitude", "is_on_ground",
+                         haversine_km("latitude", "longitude", "_lat", "_lon").alias("km_to_destination"))
+
 
 # Equivalent SQL (DuckDB dialect) over the raw tables, stating what each mart
 # returns.  Tests compare the DataFrame results with these.
@@ -351,3 +388,18 @@ SELECT f.icao24, f.arrival_airport_icao, f.departed_at, f.arrived_at,
        d.ident AS airport_ident, d.name AS airport_name, d.iata_code
 FROM flights f LEFT JOIN dim d ON f.arrival_airport_icao = d.icao_code
 """)
+
+DEPARTURE_DESTINATIONS_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, f"""
+SELECT f.departure_airport_icao, h.name AS departure_name, {local_date_sql('epoch(f.departed_at)')} AS departure_date,
+       f.arrival_airport_icao AS destination_ident, d.name AS destination_name, d.iso_country AS destination_country,
+       d.municipality AS destination_municipality, d.iso_country != 'MY' AS is_international, count(*) AS flights
+FROM flights f JOIN dim h ON f.departure_airport_icao = h.ident LEFT JOIN stg_airports d ON f.arrival_airport_icao = d.ident
+GROUP BY ALL
+""")
+
+FLIGHT_TRACKS_SQL = with_ctes(STAGED_AIRPORTS_SQL, STAGED_ARRIVALS_SQL, STAGED_STATE_HISTORY_SQL, f"""
+SELECT f.icao24, f.arrival_airport_icao, f.departed_at, f.arrived_at, p.snapshot_at, p.latitude, p.longitude, p.is_on_ground,
+       {haversine_sql('p.latitude', 'p.longitude', 'a.latitude', 'a.longitude')} AS km_to_destination
+FROM flights f JOIN positions p ON p.icao24 = f.icao24 AND p.snapshot_at BETWEEN f.departed_at AND f.arrived_at
+LEFT JOIN stg_airports a ON a.ident = f.arrival_airport_icao
+""")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +29,7 @@ from skytally.plans.marts import (
     CONGESTION_HISTORY_CTE,
     CONGESTION_LIVE_CTE,
 )
-from skytally.plans.warehouse import Warehouse
+from skytally.plans.warehouse import MODELS, Warehouse
 
 S, L, D, B, I = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.IntegerType()
 TS, DT = T.TimestampType(), T.DateType()
@@ -95,20 +96,6 @@ EPOCH_CHECKS = (("clean_states", "snapshot_ts"), ("clean_state_history", "snapsh
 DISTANCE_RANGE = (0.0, 5000.0)
 
 
-def _model(w: Warehouse, name: str) -> DataFrame:
-    return {
-        "clean_airports": w.airports,
-        "clean_states": w.states,
-        "clean_state_history": w.positions,
-        "clean_arrivals": w.flights,
-        "dim_home_airports": w.home,
-        "congestion_live": w.congestion_live,
-        "arrivals_7d": w.arrivals_7d,
-        "arrivals_daily": w.arrivals_daily,
-        "arrival_origins": w.arrival_origins,
-    }[name]
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -141,8 +128,8 @@ def _flagged(column: str, kind: str, arg, as_of: int):
     raise ValueError(kind)
 
 
-def check_results(w: Warehouse, kinds: set[str]) -> DataFrame:
-    """``(check, kind, value, occurrences)`` for the checks of the given kinds.
+def check_results(w: Warehouse, kinds: set[str], models: Collection[str] = tuple(MODELS)) -> DataFrame:
+    """``(check, kind, value, occurrences)`` for the checks of the given kinds and models.
 
     Each model is scanned once for all of its checks: every flagged row
     emits one ``(check, kind, value)`` item and a single grouped count per
@@ -152,7 +139,7 @@ def check_results(w: Warehouse, kinds: set[str]) -> DataFrame:
     """
     by_model: dict[str, list] = {}
     for model, column, name, kind, arg in _declared_checks():
-        if kind in kinds:
+        if kind in kinds and model in models:
             by_model.setdefault(model, []).append((column, name, kind, arg))
     frames = []
     for model, items in by_model.items():
@@ -164,13 +151,13 @@ def check_results(w: Warehouse, kinds: set[str]) -> DataFrame:
             ))
             for column, name, kind, arg in items
         ]
-        flagged = _model(w, model).select(F.explode(F.array(*structs)).alias("_item")).where(
+        flagged = w.model(model).select(F.explode(F.array(*structs)).alias("_item")).where(
             F.col("_item").isNotNull()
         ).select("_item.*")
         frames.append(flagged.groupBy("check", "kind", "value").agg(
             F.count(F.lit(1)).alias("occurrences")
         ))
-    out = _union(frames)
+    out = _union(frames) if frames else w.spark.createDataFrame([], "check string, kind string, value string, occurrences long")
     return out.where((F.col("kind") != "unique") | (F.col("occurrences") > 1))
 
 
@@ -219,31 +206,75 @@ def mart_contracts(w: Warehouse) -> DataFrame:
     ])
 
 
-def quality_report(w: Warehouse) -> DataFrame:
-    """Every check of the build with its failure count, passing ones included.
+def quality_report(w: Warehouse, models: Collection[str] = tuple(MODELS)) -> DataFrame:
+    """Every check of the given models with its failure count, passing ones included.
 
     Not-null checks count failing rows, value checks count distinct failing
     values and the range check counts failing rows.  The list of checks is
     the declared one, so a check without failures still gets its row.
     """
-    declared = [(name, kind) for _, _, name, kind, _ in _declared_checks()]
-    declared.append(("airport_distances.distance_km", "accepted_range"))
-    checks_df = w.spark.createDataFrame(declared, "check string, kind string")
-    results = check_results(w, {"not_null", "unique", "accepted_values", "icao_code", "recent_epoch"})
-    per_check = results.groupBy("check", "kind").agg(
+    declared = [(name, kind) for model, _, name, kind, _ in _declared_checks() if model in models]
+    results = check_results(w, {"not_null", "unique", "accepted_values", "icao_code", "recent_epoch"}, models)
+    counts = results.groupBy("check", "kind").agg(
         F.sum(F.when(F.col("kind") == "not_null", F.col("occurrences")).otherwise(1)).alias("n")
     )
-    ranged = distance_range_violations(w).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("airport_distances.distance_km").alias("check"),
-        F.lit("accepted_range").alias("kind"), "n",
-    )
-    counts = per_check.unionByName(ranged)
+    if "airport_distances" in models:
+        declared.append(("airport_distances.distance_km", "accepted_range"))
+        counts = counts.unionByName(distance_range_violations(w).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("airport_distances.distance_km").alias("check"), F.lit("accepted_range").alias("kind"), "n"))
+    checks_df = w.spark.createDataFrame(declared, "check string, kind string")
     out = checks_df.join(F.broadcast(counts), ["check", "kind"], "left").select(
         "check", "kind", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures")
     )
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def failed_checks(w: Warehouse, model: str) -> int:
+    """How many data checks and contract columns of one model do not pass."""
+    failures = quality_report(w, {model}).where(~F.col("passed")).count()
+    if model in MART_CONTRACTS:
+        failures += checks.contract_report(w.model(model), model, MART_CONTRACTS[model]).where(~F.col("passes")).count()
+    return failures
+
+
+# Uniqueness that is only reported: several airports may share a code.
+REPORTED = {("arrivals_7d", "arrival_airport_icao")}
+
+
+def guarded(w: Warehouse, model: str) -> DataFrame:
+    """A model whose rows are checked as they are computed.
+
+    The job that writes or collects the result fails at the first row that breaks a check
+    or the model's contract, and names the column.  No further pass over the data is made,
+    except that a unique column is compared within its own value.
+    """
+    df = w.model(model)
+    required = []
+    if model in MART_CONTRACTS:
+        checks.require_columns(df, model, MART_CONTRACTS[model])
+        required = [column for column, _, needed in MART_CONTRACTS[model] if needed]
+    bad: dict[str, list] = {column: [(F.col(column).isNull(), "is null")] for column in required}
+    for of, column, _, kind, arg in _declared_checks():
+        if of != model or (kind == "unique" and (model, column) in REPORTED):
+            continue
+        if kind == "unique":
+            df = df.withColumn(f"_n_{column}", F.count("*").over(Window.partitionBy(column)))
+            failing = F.col(column).isNotNull() & (F.col(f"_n_{column}") > 1)
+        else:
+            failing = _flagged(column, kind, arg, w.as_of)
+        bad.setdefault(column, []).append((failing, f"fails the check {kind}"))
+    if model == "airport_distances":
+        bad.setdefault("distance_km", []).append((~F.col("distance_km").between(*DISTANCE_RANGE), "is out of range"))
+
+    def column(name: str) -> Column:
+        value = F.col(name)
+        for failing, why in bad.get(name, []):
+            value = F.when(failing, F.raise_error(F.lit(f"{model}.{name} {why}"))).otherwise(value)
+        return value.alias(name)
+
+    return df.select(*[column(c) for c in w.model(model).columns])
+
+
 # Equivalent SQL (DuckDB dialect) for the checks, over the raw tables.
 _ALL = (STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, STAGED_STATE_HISTORY_SQL, STAGED_ARRIVALS_SQL,
         CONGESTION_LIVE_CTE, ARRIVALS_7D_CTE, ARRIVALS_DAILY_CTE, ARRIVAL_ORIGINS_CTE)

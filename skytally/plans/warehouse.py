@@ -14,11 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import staging
 from skytally.plans import marts
-from skytally.session import checkpoint_root
+from skytally.session import work_path
 from skytally.sources.history import latest_arrivals, latest_states
 from skytally.sources.tables import read_table
 
 
+# Attribute of each model, in an order in which every model follows its inputs.
+MODELS = {
+    "clean_airports": "airports", "clean_states": "states", "clean_state_history": "positions", "clean_arrivals": "flights",
+    "dim_home_airports": "home", "airport_distances": "distances", "congestion_live": "congestion_live",
+    "congestion_history": "congestion_history", "arrivals_7d": "arrivals_7d", "arrivals_daily": "arrivals_daily",
+    "arrival_origins": "arrival_origins",
+}
+
+
 class Warehouse:
     """Staging views and marts over the tables below ``root``."""
 
@@ -30,17 +39,22 @@ class Warehouse:
         self.country = country
         self.radius_km = radius_km
 
+    def model(self, name: str) -> DataFrame:
+        """A staging model or mart by the name of its query."""
+        return getattr(self, MODELS[name])
+
     def materialise(self, *names: str) -> None:
-        """Replace the named models by reliable checkpoints of themselves.
+        """Replace the named attributes by tables that hold their rows.
 
-        Each is computed once and written to the shared checkpoint folder;
-        everything built on it afterwards reads those files.  A build uses
+        Each is computed once and written as Parquet to the shared working folder;
+        everything built on it afterwards reads only the columns it needs.  A build uses
         this for models that feed several marts, which also cuts lineage,
         so a lost executor never sends a task back to the raw tables.
         """
-        checkpoint_root(self.spark)
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            df, path = getattr(self, name), work_path(self.spark, f"model-{name}")
+            df.write.parquet(path)
+            self.__dict__[name] = self.spark.read.schema(df.schema).parquet(path)
 
     def raw(self, name: str, optional: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, optional=optional)
@@ -98,7 +112,11 @@ class Warehouse:
 
     @cached_property
     def arrivals_7d(self) -> DataFrame:
-        return marts.arrivals_window(self.flights, self.home, self.as_of)
+        if "flights" in self.__dict__:
+            return marts.arrivals_window(self.flights, self.home, self.as_of)
+        since = self.as_of - marts.TRAILING_DAYS * 86400
+        recent = staging.clean_recent_arrivals(self.raw("arrivals", optional=True), self.raw("arrivals_history", optional=True), since)
+        return marts.arrivals_window(recent, self.home, self.as_of)
 
     @cached_property
     def arrivals_daily(self) -> DataFrame:
@@ -112,6 +130,14 @@ class Warehouse:
     def route_totals(self) -> DataFrame:
         return marts.route_totals(self.arrival_origins)
 
+    @cached_property
+    def flight_tracks(self) -> DataFrame:
+        return marts.flight_tracks(self.flights, self.positions, self.airports)
+
+    @cached_property
+    def departure_destinations(self) -> DataFrame:
+        return marts.departure_destinations(self.flights, self.airports, self.home, self.country)
+
     @cached_property
     def arrivals_with_airport(self) -> DataFrame:
         return marts.arrivals_with_airport(self.flights, self.home)

@@ -146,6 +146,11 @@ FEED_COLUMNS = (
 )
 
 
+def is_json_array(payloads: DataFrame) -> Column:
+    """Whether the body of an answer is a JSON array, empty ones included."""
+    return _get(_parsed(payloads), "$", "array<variant>").isNotNull()
+
+
 def arrival_items(payloads: DataFrame) -> DataFrame:
     """Every flight element of each answer that is a JSON array, verbatim,
     with the polled airport and the answer's identifiers."""

@@ -8,6 +8,7 @@ import tempfile
 from rows import airport, flight, history_flight, history_state, state, write_tables
 from skytally import jobs
 from skytally.plans import marts, metrics, reports
+from skytally.plans.warehouse import Warehouse
 
 AS_OF = 1767225600
 H = 3600
@@ -201,7 +202,7 @@ def test_catalogue_staging_dirt(spark, scratch):
         airport("HELI", 4.0, 102.0, kind="heliport"),
     ]
     root = write_tables(spark, scratch, airports=rows)
-    got = {r["ident"]: r for r in jobs.clean_airports(spark, root).collect()}
+    got = {r["ident"]: r for r in Warehouse(spark, root).airports.collect()}
     assert set(got) == {"WAAA", "WBBB", "WCCC"}
     assert got["WAAA"]["elevation_ft"] == 124 and got["WCCC"]["elevation_ft"] == -13
     assert got["WBBB"]["latitude"] is None and got["WBBB"]["elevation_ft"] is None
