@@ -83,6 +83,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file; readers of tables pass over names that begin with an underscore."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, jpath = _fs(spark, source)
     if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):

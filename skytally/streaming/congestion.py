@@ -1,8 +1,9 @@
 """Extend the per-snapshot congestion series as position answers land.
 
 Each micro-batch is first merged into the position history (see
-``streaming.history``).  The snapshots in the answers of the batch's runs are
-the touched ones; only those are recomputed, from the merged history, and swapped into the congestion table (kept
+``streaming.history``).  The snapshots that the batch's runs had in the history
+before the merge or have after it are the touched ones.  Only those are
+recomputed, from the merged history, and swapped into the congestion table (kept
 partitioned by the UTC month of the snapshot).  A snapshot split over
 several batches is recomputed each time, so no partial count survives.
 """
@@ -21,7 +22,7 @@ from skytally.operators.staging import STAGED_AIRPORTS_SQL, STAGED_STATE_HISTORY
 from skytally.plans import marts
 from skytally.plans.collect import STATE_MERGE_CTE
 from skytally.plans.marts import CONGESTION_HISTORY_CTE
-from skytally.session import path_exists, work_path
+from skytally.session import create_marker, path_exists, work_path
 from skytally.sources.history import latest_states
 from skytally.sources.payloads import RECEIVER_FEED_CTE, STATE_VECTORS_CTE
 from skytally.sources.store import empty_partitions
@@ -65,9 +66,11 @@ class CongestionStream:
         return self.spark.read.parquet(self.path).select(*CONGESTION_SCHEMA.fieldNames())
 
     def _refresh(self, snapshots: DataFrame) -> None:
-        # the marker shows that a write of the whole series once came to its end
-        if not path_exists(self.spark, f"{self.path}/_SUCCESS"):
+        # dynamic overwrites leave no marker, so this one shows that the whole series was once written to its end
+        complete = f"{self.path}/_complete"
+        if not path_exists(self.spark, complete):
             self._write(marts.congestion_history(self.sched, self._positions(), self.radius_km))
+            create_marker(self.spark, complete)
             return
         touched = work_path(self.spark, "touched-snapshots")
         snapshots.where("snapshot_ts IS NOT NULL").write.parquet(touched)

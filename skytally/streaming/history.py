@@ -33,9 +33,9 @@ from pyspark.sql import types as T
 from skytally import schemas
 from skytally.functions.time import month_of_epoch
 from skytally.operators.dedupe import keep_latest
+from skytally.operators.sizing import sized_broadcast
 from skytally.plans import collect
 from skytally.session import path_exists
-from skytally.sources.payloads import decode_receiver_feed, decode_state_vectors
 from skytally.sources.store import PARTITION, HistoryStore
 from skytally.sources.tables import conform
 
@@ -113,6 +113,7 @@ class StateHistoryStream:
         self.states = LandedAnswers(spark, f"{landing_root}/state_payloads", schemas.STATE_PAYLOADS)
         self.feed = LandedAnswers(spark, f"{landing_root}/feed_payloads", schemas.FEED_PAYLOADS)
         self.on_snapshots = on_snapshots
+        self.landing_root = landing_root
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         runs = [r[0] for r in batch.select("run_id").distinct().collect()]
@@ -122,12 +123,28 @@ class StateHistoryStream:
         self.feed.append_new(batch.where(F.col("_kind") == "feed").drop("_kind"), runs)
         months = _months_of_runs(runs, self.states, self.feed)
         month_runs = _runs_of_months(months, self.states, self.feed)
+        if self.on_snapshots is not None:
+            self._note_snapshots(runs, months, epoch_id)
         rows = collect.chosen_positions(self.states.read(month_runs), self.feed.read(month_runs))
         _rebuild(self.store, months, rows, collect._order(collect.STATE_MERGE_ORDER))
         if self.on_snapshots is not None:
-            # either source may have given the rows that these runs had before
-            answered = [decode_state_vectors(self.states.read(runs)), decode_receiver_feed(self.feed.read(runs))]
-            self.on_snapshots(reduce(DataFrame.union, [a.select("snapshot_ts") for a in answered]).distinct())
+            self._note_snapshots(runs, months, epoch_id)
+            self.on_snapshots(self.spark.read.schema("snapshot_ts bigint").parquet(self._noted(epoch_id)).distinct())
+
+    def _noted(self, epoch_id: int) -> str:
+        return f"{self.landing_root}/touched/batch-{epoch_id}"
+
+    def _note_snapshots(self, runs: list, months: set[str], epoch_id: int) -> None:
+        """Note the snapshots that the store has from ``runs`` now.
+
+        They are noted before a batch is merged and after it, since later answers
+        can move a run's rows to another time or source.  A batch that is
+        replayed after a stop adds to its earlier notes, so no change is forgotten.
+        """
+        stamps = reduce(DataFrame.unionByName, [t.stamps() for t in (self.states, self.feed)]).where(F.col("run_id").isin(runs))
+        times = sized_broadcast(stamps.select(F.col("fetched_at").alias("collected_at")).distinct())
+        held = self.store.read().where(F.col(PARTITION).isin(sorted(months))).join(times, "collected_at", "left_semi")
+        held.select("snapshot_ts").distinct().write.mode("append").parquet(self._noted(epoch_id))
 
     def start(self, state_dir: str, feed_dir: str, checkpoint: str, files_per_trigger: int = 1000,
               trigger: dict | None = None):

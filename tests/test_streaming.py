@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 import compare
+from rows import frame, history_state
 from skytally import jobs, schemas
 from skytally.plans import marts
 from skytally.plans.warehouse import Warehouse
@@ -114,3 +115,40 @@ def test_a_run_that_moves_to_the_next_month_leaves_the_old_one(spark, scratch):
     StateHistoryStream(spark, base, f"{scratch}/history", f"{scratch}/landed").apply(late, 1)
     assert sorted((r["icao24"], r["month"]) for r in stream.store.read().collect()) == [("abc001", "2025-11"), ("abc002", "2025-11")]
     assert seen == [{50}]
+
+
+def test_only_touched_snapshots_are_recomputed_when_a_run_changes_month(spark, scratch, monkeypatch):
+    feed = lambda i, at, icao: spark.createDataFrame(
+        [(i, 10, at, i, 200, '{"now": 1, "ac": [{"hex": "%s", "lat": 4.0, "lon": 102.0, "alt_baro": 900}]}' % icao)],
+        schemas.FEED_PAYLOADS).withColumn("_kind", F.lit("feed"))  # made-up answers
+    october, november = 1761955000, 1761955500  # on both sides of 2025-11-01 00:00 UTC
+    old = [history_state("abc009", 4.0, 102.0, october - 9000 * k, october - 9000 * k + 5, "2025-10") for k in range(1, 6)]
+    sched = spark.createDataFrame([("WXAA", "Field", "AAA", 4.0, 102.0)], "ident string, name string, iata_code string, latitude double, longitude double")
+    stream = CongestionStream(spark, sched, frame(spark, "aircraft_states_history", old), f"{scratch}/history", f"{scratch}/landed", f"{scratch}/congestion")
+    final = lambda: marts.congestion_history(sched, stream._positions())
+    recomputed = []
+    whole = marts.congestion_history
+    monkeypatch.setattr(marts, "congestion_history", lambda s, positions, km: (recomputed.append({r[0] for r in positions.select("snapshot_ts").distinct().collect()}), whole(s, positions, km))[1])
+    for batch, answers in enumerate([feed(2, november, "abc002"), feed(1, october, "abc001"), _answers(spark, "state", (3, 10, november + 60, "abc003", 1761955030))]):
+        stream.history.apply(answers, batch)
+    # the run's position answers came last and replace what the receiver feed gave for it
+    assert len(recomputed[0]) == 6 and recomputed[1] <= {october, november} and recomputed[2] == {1761955030}
+    monkeypatch.undo()
+    assert _rows(stream.read()) == _rows(final()) and stream.read().count() == 6
+
+
+def test_stale_snapshots_go_when_the_series_is_refreshed_after_a_stop(spark, scratch):
+    sched = spark.createDataFrame([("WXAA", "Field", "AAA", 4.0, 102.0)], "ident string, name string, iata_code string, latitude double, longitude double")
+    base = spark.createDataFrame([], schemas.AIRCRAFT_STATES_HISTORY)
+    october, november = 1761955000, 1761955500
+    make = lambda: CongestionStream(spark, sched, base, f"{scratch}/history", f"{scratch}/landed", f"{scratch}/congestion")
+    feed = spark.createDataFrame([(1, 10, october, 1, 200, '{"now": 1, "ac": [{"hex": "abc001", "lat": 4.0, "lon": 102.0}]}')], schemas.FEED_PAYLOADS)
+    make().history.apply(feed.withColumn("_kind", F.lit("feed")), 0)
+    late = _answers(spark, "state", (2, 10, november, "abc002", 1761955100))
+    # the stream stops after the merge and before the refresh; the batch comes again
+    stopped = make()
+    stopped.history.on_snapshots = lambda s: None
+    stopped.history.apply(late, 1)
+    again = make()
+    again.history.apply(late, 1)
+    assert _rows(again.read()) == _rows(marts.congestion_history(sched, again._positions())) and again.read().count() == 1
