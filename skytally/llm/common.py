@@ -98,6 +98,16 @@ class PieceTable:
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.size += sum(map(len, new)) + 40 * len(new)
 
+    def ids_of_each(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct pieces in one array, and where each piece starts in it."""
+        if self.size > self.limit:
+            self._clear()
+        new = [p for p in pieces if p not in self.index]
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+        return gather(self.flat, self.starts, at, np.ones(len(pieces), np.int64))
+
     def ids_of(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts (lists of pieces) in one array, and where each text starts in it."""
         if self.size > self.limit:
@@ -124,11 +134,16 @@ def gather(flat: np.ndarray, starts: np.ndarray, at: np.ndarray, counts: np.ndar
 
 def slices(texts: list[str], most: int = 2_000_000) -> Iterable[tuple[int, int]]:
     """Ranges of neighbouring texts with about ``most`` characters each (a longer text stands alone)."""
-    begin = size = 0
-    for k, text in enumerate(texts):
-        if size and size + len(text) > most:
-            yield begin, k
-            begin, size = k, 0
-        size += len(text)
-    if begin < len(texts):
-        yield begin, len(texts)
+    return ranges(map(len, texts), most)
+
+
+def ranges(sizes: Iterable[int], most: int) -> Iterable[tuple[int, int]]:
+    """Ranges of neighbours whose sizes add up to ``most`` at most (a larger one stands alone)."""
+    begin = total = end = 0
+    for end, size in enumerate(sizes, 1):
+        if total and total + size > most:
+            yield begin, end - 1
+            begin, total = end - 1, 0
+        total += size
+    if begin < end:
+        yield begin, end

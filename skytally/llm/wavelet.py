@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.common import PieceTable, file_digest, map_arrow, slices
+from skytally.llm.common import PieceTable, file_digest, gather, map_arrow, ranges
 
 BLOCK = 512
 _HEADER = struct.Struct("<4sIQ")
@@ -163,24 +164,33 @@ def _word_table(model: str, version: str) -> PieceTable:
                 out += [ids[a:b] for a, b in zip([0, *at], at)] if len(at) == len(group) else alone(group)
             return out
 
-        def encode(words: list[bytes]) -> list[list[int]]:
-            # a full stop or comma after an ASCII letter is a token of its own
-            tails = {b".": [], b",": []}
-            stems = [w[:-1] if w[-1:] in tails and w[-2:-1].isalpha() else w for w in words]
-            distinct = list({*stems, *tails})
-            ids = {}
-            letters = [w for w in distinct if w.isalpha()]  # of bytes: ASCII alone
-            ids.update(zip(letters, together([w.decode("ascii") for w in letters], plain)))
-            others = {w: w.decode("utf-8") for w in distinct if w not in ids}
-            letters = [w for w, text in others.items() if text.isalpha()]
-            ids.update(zip(letters, together([others.pop(w) for w in letters], tokenizer)))
-            ids.update(zip(others, alone(list(others.values()))))
-            return [ids[s] if len(s) == len(w) else ids[s] + ids[w[-1:]] for s, w in zip(stems, words)]
+        def encode(words: list[str]) -> list[list[int]]:
+            plain_letters = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+            ids = dict(zip(plain_letters, together(plain_letters, plain)))
+            letters = [w for w in words if w not in ids and w.isalpha()]
+            ids.update(zip(letters, together(letters, tokenizer)))
+            others = [w for w in words if w not in ids]
+            ids.update(zip(others, alone(others)))
+            return [ids[w] for w in words]
 
         _tables[version] = PieceTable(encode)
     return _tables[version]
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, distinct ones numbered, and how many each text has.
+
+    Texts are lower-cased here, so that fewer words differ.  Not so those with ``<|``, where
+    a special token may stand, which the tokenizer finds only in lower case; it
+    lower-cases the rest itself.  A full stop or comma between a letter and a blank is a token of its own.
+    """
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    texts = pc.replace_substring_regex(texts, r"([A-Za-z0-9])([.,])(\s|$)", r"\1 \2\3")
+    split = pc.ascii_split_whitespace(texts)
+    words, counts = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    return words.dictionary_encode(), counts.astype(np.int64)
+
+
 SHARD_SCHEMA = "part int, seq int, n_ids long, docs array<{key}>, lengths array<int>, matrix binary"
 
 
@@ -219,9 +229,11 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
 
         for batch in batches:
             kind = batch.column("doc_id").type
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for a, b in slices([t or "" for t in texts]):
-                ids, starts = table.ids_of([(t or "").encode("utf-8").lower().split() for t in texts[a:b]])
+            doc_ids, texts = batch.column("doc_id").to_pylist(), pc.fill_null(batch.column("text"), "")
+            sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+            for a, b in ranges(sizes, 16_000_000):
+                words, counts = _words(texts.slice(a, b - a))
+                ids, starts = gather(*table.ids_of_each(words.dictionary.to_pylist()), words.indices.to_numpy(), counts)
                 held.append(np.insert(ids, starts[1:], end_id).astype(np.uint16 if bits <= 16 else np.uint32))
                 names += doc_ids[a:b]
                 lengths += (np.diff(starts) + 1).tolist()

@@ -127,3 +127,25 @@ def test_manifest_matches_hashing_by_hand(spark):
     assert got == sorted(expected, key=str)
     assert {r[-1] for r in got} == {True, False}
     assert merkle.manifest(docs.limit(0)).count() == 0
+
+
+def test_token_files_hold_the_ids_of_the_library(spark, scratch):
+    import zlib
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    from skytally.llm import wavelet
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation(), library.no_padding()
+    parts = ["The", "a", "É", "é.", "x,", "..", "),", " ", "  ", "\n", "\xa0", "<|ENDOFTEXT|>", "<|endoftext|>", "'S", "3.5", "好", "İ", "ß", "Ab.Cd"]
+    texts = ODD_TEXTS + ["".join(RNG.choices(parts, k=RNG.randint(0, 25))) for _ in range(1000)]
+    wavelet.write_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, f"{scratch}/shards", shard_ids=4000)
+    expected, start = [], 0
+    for k, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected.append((k, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(tuple(r) for r in wavelet.read_shards(spark.read.parquet(f"{scratch}/shards")).collect()) == expected
