@@ -25,6 +25,7 @@ from skytally.session import work_path
 
 _WORD = re.compile(r"[^\W\d_]+")
 LEAST_DOCUMENTS = 3  # that a word of the vocabulary stands in, whatever the size of the corpus
+PAIRS_HELD = 4_000_000  # that a task counts at once (32 MB)
 
 
 class Vocabulary(dict):
@@ -88,15 +89,24 @@ def _pair_counts(shared):
         vocabulary = Vocabulary(shared.value)
         model = ToxicityModel(vocabulary, *[np.empty(0)] * 3)
         size = len(vocabulary) + 1
+        held: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            held.clear()
+            return pa.RecordBatch.from_pydict({"pair": keys, "n": n})
+
         for batch in batches:
             texts, toxic = _texts(batch), np.asarray(batch.column("toxic").to_pylist(), np.int64)
-            for a, b in slices(texts, 20_000_000):
+            for a, b in slices(texts):
                 ids, starts = model.word_ids(texts[a:b])
                 kind = np.repeat(toxic[a:b], np.diff(starts))
                 inner = np.ones(len(ids), bool)
                 inner[starts[:-1][np.diff(starts) > 0]] = False
-                keys, n = np.unique((np.roll(ids, 1) * size + ids)[inner] * 2 + kind[inner], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": keys, "n": n})
+                held.append((np.roll(ids, 1) * size + ids)[inner] * 2 + kind[inner])
+                if sum(map(len, held)) > PAIRS_HELD:
+                    yield counted()
+        yield counted()
 
     return run
 
