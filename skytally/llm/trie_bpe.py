@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from skytally.llm.byte_bpe import SPLIT_PATTERN
 from skytally.llm.common import file_digest, independent_pieces, map_arrow, slices
 
-_KEPT = 400_000  # pieces whose ids a worker keeps for later batches
+_KEPT = 800_000  # pieces whose ids a worker keeps for later batches
 _LONG = 64  # characters of a piece that is not kept
 BYTES = [bytes((b,)) for b in range(256)]
 # Letters whose class is the same in all versions of Unicode that the libraries at hand know.
@@ -168,6 +168,8 @@ class TrieBpe:
 
     def _words(self, piece: str) -> list[bytes | str]:
         """The bytes of each word; a special token inside the text stands alone, as a string."""
+        if piece[1:].isalpha() and piece[0] == " " and _SETTLED.fullmatch(piece):
+            return [piece.encode("utf-8")]
         if self.specials.search(piece):
             parts = self.specials.split(piece)
             return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._words(part))]
