@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.plans import build, collect, ingest, marts, metrics, quality, reports
+from skytally.plans import build, collect, ingest, landings, marts, metrics, quality, refresh, reports
 from skytally.plans.warehouse import Warehouse
 from skytally.session import path_exists, work_path
 from skytally.sources import payloads, sinks
@@ -469,3 +469,25 @@ def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
 def refetch_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows whose arrival requests all failed, to be asked again."""
     return ingest.refetch_windows(read_table(spark, root, "arrival_payloads"), read_table(spark, root, "arrivals_history"))
+
+
+def distinct_landings(spark: SparkSession, root: str) -> DataFrame:
+    return landings.distinct_landings(_w(spark, root).flights)
+
+
+def previous_landings(spark: SparkSession, root: str) -> DataFrame:
+    return landings.previous_landings(_w(spark, root).flights)
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return collect.source_agreement(read_table(spark, root, "state_payloads"), read_table(spark, root, "feed_payloads"), w.scheduled, w.radius_km)
+
+
+def refresh_arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the landed answers and correct the stored daily counts; one row per changed airport-day."""
+    base = read_table(spark, root, "arrivals_history")
+    daily = refresh.daily_store(spark, work_path(spark, "arrivals-daily"))
+    refresh.count_days(daily, base)
+    history = collect.arrival_store(spark, work_path(spark, "arrival-history"), base)
+    return refresh.collect_and_refresh(daily, history, read_table(spark, root, "arrival_payloads"))

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.functions.geo import haversine_sql
 from skytally.functions.sqltext import with_ctes
 from skytally.functions.text import blank_to_null
 from skytally.functions.time import month_of_epoch
 from skytally.operators.sizing import sized_broadcast
+from skytally.operators.spatial import radius_join
+from skytally.operators.staging import STAGED_AIRPORTS_SQL
 from skytally.sources import payloads as P
 from skytally.sources.store import HistoryStore
 
@@ -99,6 +102,27 @@ def source_coverage(state_payloads: DataFrame, feed_payloads: DataFrame) -> Data
     return rows.withColumn("fell_back", (F.col("state_rows") == 0) & (F.col("feed_rows") > 0))
 
 
+def source_agreement(state_payloads: DataFrame, feed_payloads: DataFrame, sched: DataFrame, radius_km: float) -> DataFrame:
+    """Per run that both sources answered and per airport: the aircraft near it by each source, and by both.
+
+    Tells whether the receiver feed, when it stands in, changes what congestion looks like.
+    An aircraft counts once for an airport, however many rows it has in a run.
+    """
+    columns = ["run_id", "icao24", "latitude", "longitude"]
+    seen = [P.decode_state_vectors(state_payloads).select(*columns), P.decode_receiver_feed(feed_payloads).select(*columns)]
+    runs = seen[0].select("run_id").distinct().join(seen[1].select("run_id").distinct(), "run_id", "left_semi")
+    rows = seen[0].withColumn("_by", F.lit(1)).unionByName(seen[1].withColumn("_by", F.lit(2))).where("icao24 IS NOT NULL")
+    near = radius_join(sched.select("airport_id", "latitude", "longitude"), rows, radius_km)
+    # bit 1: the state vectors saw it, bit 2: the feed did
+    aircraft = near.groupBy("run_id", "airport_id", "icao24").agg(F.bit_or("_by").alias("_by"))
+    counts = aircraft.groupBy("run_id", "airport_id").agg(
+        F.count_if(F.col("_by") != 2).alias("state_aircraft"), F.count_if(F.col("_by") != 1).alias("feed_aircraft"),
+        F.count_if(F.col("_by") == 3).alias("common_aircraft"))
+    # a row for every run and airport is the result itself; positions take no part in the product
+    every = runs.crossJoin(sized_broadcast(sched.select("airport_id", "ident")))
+    return every.join(counts, ["run_id", "airport_id"], "left").fillna(0, ["state_aircraft", "feed_aircraft", "common_aircraft"])
+
+
 def collected_arrivals(arrival_payloads: DataFrame) -> DataFrame:
     """Flight rows of the answers with status 200, stamped for the history."""
     stamps = run_collection_times(arrival_payloads)
@@ -170,7 +194,7 @@ merged_states AS (
                  request_order DESC NULLS LAST, position DESC NULLS LAST) = 1
 )
 """
-_ARRIVAL_MERGE_CTE = """
+ARRIVAL_MERGE_CTE = """
 ar_stamps AS (SELECT run_id, max(fetched_at) AS collected_at FROM arrival_payloads GROUP BY run_id),
 ar_incoming AS (
     SELECT r.icao24, nullif(trim(r.callsign, ' '), '') AS callsign, r.est_departure_airport,
@@ -189,6 +213,20 @@ merged_arrivals AS (
                  last_seen DESC NULLS LAST, request_order DESC NULLS LAST, position DESC NULLS LAST) = 1
 )
 """
+_CLOSE = haversine_sql("s.latitude", "s.longitude", "p.latitude", "p.longitude") + " <= 50"
+SOURCE_AGREEMENT_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, STAGED_AIRPORTS_SQL, f"""
+seen AS (
+    SELECT DISTINCT p.run_id, s.airport_id, p.icao24, p.source FROM sched s JOIN (
+        SELECT run_id, icao24, latitude, longitude, 's' AS source FROM sv_rows
+        UNION ALL SELECT run_id, icao24, latitude, longitude, 'f' FROM fd_rows) p ON p.icao24 IS NOT NULL AND {_CLOSE}
+),
+aircraft AS (SELECT run_id, airport_id, icao24, bool_or(source = 's') AS s, bool_or(source = 'f') AS f FROM seen GROUP BY ALL)
+""", """
+SELECT r.run_id, s.airport_id, s.ident, count(*) FILTER (WHERE a.s) AS state_aircraft, count(*) FILTER (WHERE a.f) AS feed_aircraft,
+       count(*) FILTER (WHERE a.s AND a.f) AS common_aircraft
+FROM (SELECT run_id FROM sv_rows INTERSECT SELECT run_id FROM fd_rows) r CROSS JOIN sched s
+LEFT JOIN aircraft a ON a.run_id = r.run_id AND a.airport_id = s.airport_id GROUP BY ALL
+""")
 SOURCE_COVERAGE_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, _SOURCE_CTE, """
 SELECT r.run_id, coalesce(s.n, 0) AS state_rows, coalesce(f.n, 0) AS feed_rows,
        coalesce(s.n, 0) = 0 AND coalesce(f.n, 0) > 0 AS fell_back
@@ -209,12 +247,12 @@ COLLECT_STATES_RUN_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, STA
 SELECT icao24, callsign, origin_country, longitude, latitude, baro_altitude, on_ground, velocity,
        snapshot_ts, source, collected_at, month FROM merged_states
 """)
-COLLECT_ARRIVALS_RUN_SQL = with_ctes(P.ARRIVALS_CTE, _ARRIVAL_MERGE_CTE, """
+COLLECT_ARRIVALS_RUN_SQL = with_ctes(P.ARRIVALS_CTE, ARRIVAL_MERGE_CTE, """
 SELECT icao24, callsign, est_departure_airport, arrival_airport_icao, first_seen, last_seen,
        collected_at, month FROM merged_arrivals
 """)
 SNAPSHOT_GROWTH_SQL = with_ctes(P.STATE_VECTORS_CTE, P.RECEIVER_FEED_CTE, STATE_MERGE_CTE,
-                                P.ARRIVALS_CTE, _ARRIVAL_MERGE_CTE, """
+                                P.ARRIVALS_CTE, ARRIVAL_MERGE_CTE, """
 SELECT 'aircraft_states' AS history, m.month, coalesce(b.n, 0) AS rows_before, a.n AS rows_after,
        a.n - coalesce(b.n, 0) AS growth
 FROM (SELECT DISTINCT month FROM incoming) m
