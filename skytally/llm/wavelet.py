@@ -231,7 +231,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
             kind = batch.column("doc_id").type
             doc_ids, texts = batch.column("doc_id").to_pylist(), pc.fill_null(batch.column("text"), "")
             sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-            for a, b in ranges(sizes, 16_000_000):
+            for a, b in ranges(sizes, 4_000_000):
                 words, counts = _words(texts.slice(a, b - a))
                 ids, starts = gather(*table.ids_of_each(words.dictionary.to_pylist()), words.indices.to_numpy(), counts)
                 held.append(np.insert(ids, starts[1:], end_id).astype(np.uint16 if bits <= 16 else np.uint32))
