@@ -1,4 +1,4 @@
-"""Toxicity from two Kneser-Ney language models.
+"""Toxicity from two bigram language models.
 
 One bigram model learns from texts labelled toxic, one from ordinary texts.
 A text's evidence is the difference of its two log-likelihoods per word.  Both
