@@ -193,7 +193,9 @@ def arrival_origins(flights: DataFrame, airports: DataFrame, home: DataFrame,
         "origin_country",
         "origin_municipality",
     ).agg(F.count(F.lit(1)).alias("flights"))
-    return _name_destination(counts, home, "arrival_airport_name").select(
+    # airports that share both code and name are one destination here
+    places = home.dropDuplicates(["icao_code", "name"])
+    return _name_destination(counts, places, "arrival_airport_name").select(
         "arrival_airport_icao", "arrival_airport_name", "arrival_date", "origin_ident", "origin_name", "origin_country",
         "origin_municipality", (F.col("origin_country") != country).alias("is_international"), "flights")
 

@@ -50,6 +50,8 @@ def test_airports_that_share_a_code_each_have_the_full_count(spark):
     assert [r.arrivals_7d for r in marts.arrivals_window(flights, home).collect()] == [2, 2]
     assert [r.arrivals for r in marts.arrivals_daily(flights, home).collect()] == [2, 2]
     world = spark.createDataFrame([("QQCC", "Far", "OM", "Town")], "ident string, name string, iso_country string, municipality string")
+    # by name they are one destination, which has its flights once
+    assert [r.flights for r in marts.arrival_origins(flights, world, home).collect()] == [2]
     trend = metrics.route_daily_trend(marts.arrival_origins(flights, world, home))
     assert [r.flights for r in trend.where("flights > 0").collect()] == [2]
 
