@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytally.functions.sqltext import with_ctes
 from skytally.operators.checks import enforce_contract
 from skytally.plans import quality, reports
 from skytally.plans.warehouse import MODELS, Warehouse
@@ -201,3 +202,31 @@ def written_rows(w: Warehouse, summary: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         ))
     return reduce(DataFrame.unionByName, frames)
+
+
+# Equivalent SQL (DuckDB dialect): every model's failures and rows, then what its inputs allow.
+_ROWS = {"clean_airports": "stg_airports", "clean_states": "stg_states", "clean_state_history": "positions", "clean_arrivals": "flights",
+         "dim_home_airports": "dim", "airport_distances": "distances", "congestion_live": "congestion", "congestion_history": "congestion_hist",
+         "arrivals_7d": "arrivals_7d", "arrivals_daily": "arrivals_daily", "arrival_origins": "origins"}
+_COUNTS_SQL = with_ctes(*quality.MODEL_CTES, " UNION ALL ".join(f"SELECT '{m}' AS model, count(*) AS n FROM {t}" for m, t in _ROWS.items()))
+_INPUTS = ", ".join(f"('{m}', '{i}')" for m, inputs in MODEL_INPUTS.items() for i in inputs)
+GATED_BUILD_SQL = with_ctes(
+    f"counts AS ({_COUNTS_SQL})",
+    f"""failing AS (
+    SELECT split_part("check", '.', 1) AS model FROM ({quality.QUALITY_REPORT_SQL}) WHERE NOT passed
+    UNION ALL SELECT mart FROM ({quality.MART_CONTRACTS_SQL}) WHERE NOT passes
+)""",
+    "own AS (SELECT c.model, n, (SELECT count(*) FROM failing f WHERE f.model = c.model) AS failures FROM counts c)",
+    f"inputs(model, input) AS (VALUES {_INPUTS})",
+    # inputs are staging models or the airport dimension, which itself has one input
+    """sound AS (
+    SELECT model FROM own WHERE failures = 0
+    AND (model <> 'dim_home_airports' OR (SELECT failures = 0 FROM own WHERE model = 'clean_airports'))
+)""",
+    "done AS (SELECT *, EXISTS (SELECT 1 FROM inputs i WHERE i.model = own.model AND i.input NOT IN (SELECT model FROM sound)) AS skipped FROM own)",
+    """
+SELECT model, CASE WHEN skipped THEN 'skipped' WHEN failures > 0 THEN 'failed' ELSE 'passed' END AS status,
+       CASE WHEN NOT skipped THEN failures END AS failures, CASE WHEN NOT skipped THEN n END AS row_count,
+       (SELECT count(*) = 0 FROM done WHERE skipped OR failures > 0) AS published
+FROM done
+""")

@@ -278,6 +278,7 @@ def guarded(w: Warehouse, model: str) -> DataFrame:
 # Equivalent SQL (DuckDB dialect) for the checks, over the raw tables.
 _ALL = (STAGED_AIRPORTS_SQL, STAGED_STATES_SQL, STAGED_STATE_HISTORY_SQL, STAGED_ARRIVALS_SQL,
         CONGESTION_LIVE_CTE, ARRIVALS_7D_CTE, ARRIVALS_DAILY_CTE, ARRIVAL_ORIGINS_CTE)
+MODEL_CTES = (*_ALL, AIRPORT_DISTANCES_CTE, CONGESTION_HISTORY_CTE)
 _SQL_MODEL = {
     "clean_airports": "stg_airports", "clean_states": "stg_states",
     "clean_state_history": "positions", "clean_arrivals": "flights", "dim_home_airports": "dim",

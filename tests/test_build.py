@@ -61,6 +61,19 @@ def test_a_fault_in_the_catalogue_skips_every_mart(spark, scratch):
     assert all(states[m] == "skipped" for m in build.MODEL_INPUTS)
 
 
+def test_faults_spread_as_the_equivalent_sql_says(spark, scratch):
+    import compare
+
+    root = _tables(spark, scratch, aircraft_states=[state("a1", 4.0, 102.0, AS_OF, source="elsewhere")], arrivals=[flight("a1", "wxaa", AS_OF - 3 * H, AS_OF - H)])
+    con = compare.duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in ("airports", "aircraft_states", "aircraft_states_history", "arrivals", "arrivals_history"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet/*.parquet')")
+    report = build.gated_build(Warehouse(spark, root), f"{scratch}/out")
+    compare.assert_same(report, con, build.GATED_BUILD_SQL)
+    assert {m for m, s in _states(report).items() if s == "failed"} == {"clean_states", "arrivals_7d", "arrivals_daily"}
+
+
 def test_empty_models_pass(spark, scratch):
     root = write_tables(spark, scratch, airports=[airport("WXAA", 4.0, 102.0)])
     report = build.gated_build(Warehouse(spark, root), f"{scratch}/out").collect()

@@ -7,11 +7,11 @@ import pytest
 
 import compare
 from skytally import jobs
-from skytally.plans import collect, ingest, landings, marts, metrics, quality, refresh, reports
+from skytally.plans import build, collect, ingest, landings, marts, metrics, quality, refresh, reports
 from skytally.sources import payloads
 from skytally.streaming import congestion
 
-MODULES = (marts, metrics, reports, quality, collect, ingest, landings, refresh, payloads, congestion)
+MODULES = (build, marts, metrics, reports, quality, collect, ingest, landings, refresh, payloads, congestion)
 
 
 def _equivalent_sql():
