@@ -2,17 +2,19 @@
 
 Removing an address is not enough where the words around it reveal that, and
 what, was removed.  The corpus tells which words do: if most documents that
-use a word have it right beside personal data of one kind, the word discloses
-that kind.  The measure is pointwise mutual information relative to the
+use a word hold personal data of one kind, the word discloses that kind,
+wherever in the document it stands.  The measure is pointwise mutual information relative to the
 information content of the kind, so 1 means that the word always announces it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.spans import SPAN, matches, no_spans, span
+from skytally.llm.spans import SPAN, blanked, matches, no_spans
 from skytally.operators.sizing import sized_broadcast
 from skytally.session import work_path
 
@@ -23,7 +25,6 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}{3,}"
 BASE_KINDS = ("email", "ip", "card", "phone")
-REACH = 40  # characters on either side that count as beside
 
 
 def _digits(value: Column) -> Column:
@@ -49,58 +50,62 @@ def personal_spans(text: Column) -> Column:
                     matches(text, PHONE, "phone", 3, lambda value: F.length(_digits(value)).between(9, 15)))
 
 
-def _terms_beside(found: DataFrame) -> DataFrame:
-    """``content``, ``kind`` and ``term`` (a span) for every word beside personal data."""
-    rows = found.where(F.size("base") > 0).select("content", "text", "base", F.explode("base").alias("s"))
-    left = F.greatest(F.col("s.start") - REACH, F.lit(0))
-    # a word that the reach cuts in two is left out
-    before = F.regexp_replace(F.substring(F.col("text"), left + 1, F.col("s.start") - left), r"^\p{L}+", "")
-    after = F.regexp_replace(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(REACH)), r"\p{L}+$", "")
-    rows = rows.select("content", "base", F.col("s.kind").alias("kind"), F.explode(F.array(
-        F.struct((F.col("s.start") - F.length(before)).alias("at"), before.alias("part")),
-        F.struct(F.col("s.end").alias("at"), after.alias("part")))).alias("side"))
-    rows = rows.select("content", "base", "kind", "side.at", F.explode(matches(F.col("side.part"), TERM, "term", 4)).alias("m"))
-    term = span(F.col("at") + F.col("m.start"), F.col("at") + F.col("m.end"), "term", len(BASE_KINDS), F.lower("m.value"))
-    rows = rows.select("content", "base", "kind", term.alias("term"))
-    apart = ~F.exists("base", lambda b: (b["start"] < F.col("term.end")) & (F.col("term.start") < b["end"]))
-    return rows.where(apart).select("content", "kind", "term")
+def _written(df: DataFrame, label: str) -> DataFrame:
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _has(kind: str) -> Column:
+    return F.exists("base", lambda s: s["kind"] == kind)
+
+
+def disclosing_words(texts: DataFrame, disclosure: float, least: int) -> DataFrame:
+    """``word`` and the ``kinds`` of personal data that it discloses.
+
+    ``texts`` has ``content`` (a digest), ``base`` (personal data) and ``rest``
+    (the text without it).  Each document gives each of its words once, and
+    the copies of a text share the weight of one.
+    """
+    copies = _written(texts.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    weighted = texts.join(sized_broadcast(copies), "content", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
+    # the empty word stands for the document itself, so its counts are those of all documents
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower("rest"), F.lit(TERM), F.lit(0))))
+    rows = weighted.select("weight", *[_has(k).alias(k) for k in BASE_KINDS], F.explode(words).alias("word"))
+    both = [F.round(F.sum(F.when(F.col(k), F.col("weight")).otherwise(0.0))).alias(k) for k in BASE_KINDS]
+    counts = rows.groupBy("word").agg(F.round(F.sum("weight")).alias("uses"), *both)
+    counts = _written(counts.where((F.greatest(*BASE_KINDS) >= least) | (F.col("word") == "")), "words-with-personal-data")
+
+    total = counts.where("word = ''").first()
+    shares = {k: total[k] / total["uses"] for k in BASE_KINDS if total and 0 < total[k] < total["uses"]}
+    tells = [F.when((F.col(k) >= least) & (1 + F.log(F.least(F.col(k) / F.col("uses"), F.lit(1.0))) / -math.log(share) >= disclosure), F.lit(k))
+             for k, share in shares.items()]
+    kinds = F.array_compact(F.array(*tells)).cast("array<string>")
+    return counts.where("word <> ''").select("word", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.75, least: int = 5) -> DataFrame:
-    """Add ``base`` (personal data) and ``added`` (disclosing words beside it) to every row.
+    """Add ``base`` (personal data) and ``added`` (words that disclose it) to every row.
 
-    A word counts when at least ``least`` different texts have it beside one
-    kind of personal data and its disclosure is ``disclosure`` or more.  Counts
+    A word discloses a kind of personal data when at least ``least`` different texts
+    have both and its disclosure is ``disclosure`` or more.  It is marked in
+    the documents that hold this kind, at every place.  Counts
     cover the whole table; copies of a text count once.
     Existing columns of these names are replaced, all others stay.  A null or
     empty text has no spans; repeated rows each get theirs.  Use
     ``spans.replaced`` to generalise all spans to their kinds.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
+    content = F.unhex(F.sha2(text.cast("binary"), 256))
     docs = docs.drop("base", "added")
-    keyed = docs.select(text.alias("text"), F.sha2(text.cast("binary"), 256).alias("content"))
-    path = work_path(spark, "beside-personal-data")
-    _terms_beside(keyed.withColumn("base", personal_spans(F.col("text")))).distinct().write.parquet(path)
-    beside = spark.read.parquet(path)
-
-    together = beside.groupBy(F.col("term.value").alias("word"), "kind").agg(F.countDistinct("content").alias("both"))
-    together = together.where(F.col("both") >= least)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    # the copies of a text share the weight of one
-    path = work_path(spark, "copies")
-    keyed.groupBy("content").agg(F.count("*").alias("copies")).write.parquet(path)
-    copies = spark.read.parquet(path)
-    n_docs = copies.count()
-    weighted = keyed.join(sized_broadcast(copies.where("copies > 1")), "content", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
-    # counted before the join below, so a frequent word takes part in it once and not once for each document
-    uses = weighted.select(F.explode(words).alias("word"), "weight").groupBy("word").agg(F.round(F.sum("weight")).alias("uses"))
-    kinds = beside.groupBy("kind").agg((F.countDistinct("content") / max(n_docs, 1)).alias("share"))
-    score = 1 + F.log(F.least(F.col("both") / F.col("uses"), F.lit(1.0))) / -F.log("share")
-    telling = together.join(uses, "word").join(F.broadcast(kinds), "kind").where((F.col("share") < 1) & (score >= disclosure))
-
-    terms = beside.withColumn("word", F.col("term.value")).join(sized_broadcast(telling.select("word", "kind")), ["word", "kind"], "left_semi")
-    terms = terms.groupBy("content").agg(F.collect_set("term").cast(f"array<{SPAN}>").alias("added"))
-    out = docs.withColumns({"base": personal_spans(text), "_content": F.sha2(text.cast("binary"), 256)})
+    texts = docs.select(text.alias("text"), content.alias("content")).withColumn("base", personal_spans(F.col("text")))
+    texts = texts.select("content", "base", blanked(F.col("text"), F.col("base")).alias("rest"))
+    telling = _written(disclosing_words(texts, disclosure, least), "disclosing-words")
+
+    terms = texts.where(F.size("base") > 0).select("content", F.array_distinct(F.col("base.kind")).alias("held"),
+                                                   F.explode(matches(F.col("rest"), TERM, "term", len(BASE_KINDS))).alias("term"))
+    terms = terms.withColumn("word", F.lower("term.value")).join(sized_broadcast(telling), "word").where(F.arrays_overlap("held", "kinds"))
+    terms = _written(terms.groupBy("content").agg(F.collect_set("term").cast(f"array<{SPAN}>").alias("added")), "disclosing-spans")
+    out = docs.withColumns({"base": personal_spans(text), "_content": content})
     out = out.join(sized_broadcast(terms.withColumnRenamed("content", "_content")), "_content", "left").drop("_content")
     return out.withColumn("added", F.coalesce("added", no_spans()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.spans import matches, no_spans, span
+from skytally.llm.spans import blanked, matches, no_spans, span
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -62,18 +62,6 @@ def _allowed(value: Column) -> Column:
     return value.rlike(PLAIN) | rest.rlike(PLACEHOLDER) | (value.rlike(PLACEHOLDER) & rest.rlike("^[0-9_/=+-]*$"))
 
 
-def _uncovered(found: Column, base: Column) -> Column:
-    """The pieces of ``found`` that no span of ``base`` covers, if a window fits in them."""
-    over = F.filter(base, lambda b: (b["start"] < found["end"]) & (found["start"] < b["end"]))
-
-    def piece(start: Column) -> Column:
-        end = F.least(found["end"], F.array_min(F.transform(F.filter(over, lambda b: b["end"] > start), lambda b: F.greatest(b["start"], start))))
-        return span(start, end, "entropy", len(BASE_KINDS), F.substring(found["value"], start - found["start"] + 1, end - start))
-
-    starts = F.array_distinct(F.concat(F.array(found["start"]), F.transform(over, lambda b: b["end"])))
-    return F.when(F.size(over) == 0, F.array(found)).otherwise(F.filter(F.transform(starts, piece), lambda s: s["end"] - s["start"] >= WINDOW))
-
-
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``base`` (known forms) and ``added`` (random strings elsewhere) to every row.
 
@@ -83,8 +71,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     long_enough = lambda value: F.length(F.regexp_extract(value, ASSIGN, 2)) >= 8
     base = F.concat(matches(text, ASSIGN, "assign", 0, long_enough), matches(text, ACCESS, "access", 1), matches(text, HEX, "hex", 2))
-    candidates = matches(text, CANDIDATE, "entropy", len(BASE_KINDS), lambda value: ~value.rlike(PLAIN))
-    found = docs.withColumns({"base": base, "added": candidates})
-    pieces = F.flatten(F.transform("added", lambda s: _uncovered(s, F.col("base"))))
-    random = F.filter(F.transform(pieces, _random_part), lambda s: s.isNotNull() & ~_allowed(s["value"]))
+    found = docs.withColumn("base", base)
+    # only what no known form covers, so that two secrets joined by a separator are both found
+    candidates = matches(F.col("_rest"), CANDIDATE, "entropy", len(BASE_KINDS), lambda value: ~value.rlike(PLAIN))
+    found = found.withColumn("_rest", blanked(text, F.col("base"))).withColumn("added", candidates).drop("_rest")
+    random = F.filter(F.transform("added", _random_part), lambda s: s.isNotNull() & ~_allowed(s["value"]))
     return found.withColumn("added", F.when(F.size("added") > 0, random).otherwise(no_spans()))
