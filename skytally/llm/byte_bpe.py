@@ -20,12 +20,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from skytally.llm.common import PieceTable, file_digest, gather, independent_pieces, map_arrow, slices
+from skytally.llm.common import PieceTable, file_digest, gather, independent_pieces, map_arrow, slices, worker_encoder
 
 # The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 200  # bytes; a longer word could take very many passes
-_codecs: dict[str, "ByteBpe"] = {}
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -62,7 +61,7 @@ class ByteBpe:
         pair = (left, right)
         got = self.merged.get(pair)
         if got is None:
-            if len(self.merged) > 2_000_000:
+            if len(self.merged) > 500_000:
                 self.merged.clear()
             got = self.merged[pair] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
         return got
@@ -201,7 +200,7 @@ class ByteBpe:
 
 
 def _codec(content, version: str) -> ByteBpe:
-    return _codecs.get(version) or _codecs.setdefault(version, ByteBpe(read_ranks(content.value)))
+    return worker_encoder(("merge replay", version), lambda: ByteBpe(read_ranks(content.value)))
 
 
 def _shared(df: DataFrame, rank_file: str):
@@ -240,4 +239,4 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = True) ->
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *kinds])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {key}, " + ", ".join(f"{k} {v}" for k, v in kinds.items()))
+    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {key}, " + ", ".join(f"{k} {v}" for k, v in kinds.items()), encodes=True)

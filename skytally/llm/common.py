@@ -27,13 +27,35 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 _sent: set[str] = set()
+_encoders: dict = {}
 
 
-def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+def worker_encoder(key: tuple, make: Callable):
+    """The encoder named ``key`` of this worker, which keeps it for later tasks.
+
+    Encoders hold large tables, so a worker has one at most: another one takes
+    its place, and tasks that don't encode let go of it (see ``map_arrow``).
+    """
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = make()
+    return _encoders[key]
+
+
+def _without_encoder(function: Callable) -> Callable:
+    def run(batches: Iterable) -> Iterable:
+        _encoders.clear()
+        return function(batches)
+
+    return run
+
+
+def map_arrow(df: DataFrame, function: Callable, schema: str | StructType, encodes: bool = False) -> DataFrame:
     """``df.mapInArrow`` for a function of this package, which the workers get along with it.
 
     Executors then need no installation of the package: a zip file of it goes
-    to them once for each Spark application.
+    to them once for each Spark application.  A function that ``encodes`` finds
+    the worker's encoder as the task before left it; for all others its memory is freed.
     """
     context = df.sparkSession.sparkContext
     if context.applicationId not in _sent:
@@ -41,7 +63,7 @@ def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> Da
         name = os.path.join(tempfile.mkdtemp(prefix="skytally-code-"), "skytally_code")
         context.addPyFile(shutil.make_archive(name, "zip", os.path.dirname(package), os.path.basename(package)))
         _sent.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(function if encodes else _without_encoder(function), schema)
 
 
 def file_digest(content: bytes) -> str:

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.common import file_digest, independent_pieces, map_arrow, slices
+from skytally.llm.common import file_digest, independent_pieces, map_arrow, slices, worker_encoder
 from skytally.session import path_exists
 
 CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
 _KEPT_PIECES = 700_000
-_counters: dict[str, "PieceCounter"] = {}
 
 
 class PieceCounter:
@@ -55,7 +54,7 @@ class PieceCounter:
 
 def _count_misses(model, version: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counters.get(version) or _counters.setdefault(version, PieceCounter(model.value))
+        counter = worker_encoder(("counts", version), lambda: PieceCounter(model.value))
         for batch in batches:
             texts = batch.column("text").to_pylist()
             counts = [n for a, b in slices(texts) for n in counter.count(texts[a:b])]
@@ -96,7 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, limit: int =
     distinct = keyed.groupBy("content").agg(F.first("text").alias("text"))
     misses = distinct.join(_cached(docs, cache, version), "content", "left_anti")
     shared = spark.sparkContext.broadcast(model.decode("utf-8"))
-    found = map_arrow(misses, _count_misses(shared, version), "content binary, n_tokens long")
+    found = map_arrow(misses, _count_misses(shared, version), "content binary, n_tokens long", encodes=True)
     found.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
 
     sizes = keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")

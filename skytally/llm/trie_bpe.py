@@ -21,14 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from skytally.llm.byte_bpe import SPLIT_PATTERN
-from skytally.llm.common import file_digest, independent_pieces, map_arrow, slices
+from skytally.llm.common import file_digest, independent_pieces, map_arrow, slices, worker_encoder
 
 _KEPT = 800_000  # pieces whose ids a worker keeps for later batches
 _LONG = 64  # characters of a piece that is not kept
 BYTES = [bytes((b,)) for b in range(256)]
 # Letters whose class is the same in all versions of Unicode that the libraries at hand know.
 _SETTLED = re.compile("[\\0-\u052f\u2010-\u2060\u3040-\u3096\u30a0-\u30ff\u4e00-\u9fea\uac00-\ud7a3]*")
-_coders: dict[str, "TrieBpe"] = {}
 
 
 def byte_letters() -> dict[str, int]:
@@ -212,7 +211,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True
     kinds |= {"ids": "array<int>", "decoded": "string"} if with_ids else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coders.get(version) or _coders.setdefault(version, TrieBpe(model.value))
+        coder = worker_encoder(("trie", version), lambda: TrieBpe(model.value))
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in slices(texts):
@@ -226,4 +225,4 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *kinds])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {key}, " + ", ".join(f"{k} {v}" for k, v in kinds.items()))
+    return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {key}, " + ", ".join(f"{k} {v}" for k, v in kinds.items()), encodes=True)
