@@ -4,8 +4,9 @@ Every string of ``length`` bytes belongs to the smallest hash of the short
 strings inside it.  Equal strings have equal smallest hashes, so a string whose
 smallest hash stands in one document alone is unique.  Neighbouring strings
 with one smallest hash form a run, and copies of a passage fall into the same
-runs: one row stands for all strings of a run, and only the first copy of runs
-that differ is taken apart to compare single strings.
+runs: one row stands for all strings of a run.  Where runs with one smallest
+hash differ, the first copy of each goes with its bytes to a common bucket, and
+its strings are compared with those of the others there.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from skytally.operators.sizing import fits_broadcast, sized_broadcast
 from skytally.session import work_path
 
 SHORT = 20
+CROWD = 1_000  # differing runs with one smallest hash; beyond that, their strings are spread over the cluster
+BUCKET = 5_000  # runs that are compared in one place, on average
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -115,16 +118,81 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(offsets[:-1], offsets[1:]))
 
 
-def _strings(length: int):
-    """The single strings of the runs in ``runs`` (start * (length + 1) + number of strings)."""
+def _passages(length: int):
+    """The runs in ``runs`` (start * (length + 1) + number of strings) with their bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, body, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "text")), _lists(batch.column("runs"))):
+            found = batch.column("runs")
+            lists = [_lists(pa.ListArray.from_arrays(found.offsets, found.values.field(k))) for k in ("least", "run")]
+            for name, body, text, least, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "text")), *lists):
                 starts, counts = np.divmod(runs, length + 1)
-                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                content = text.encode("utf-8", "replace")
+                parts = [content[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), name)), pa.array(np.full(len(at), body)), pa.array(at.astype(np.int32)),
-                     pa.array(_string_hashes(_bytes(text), length)[at].view(np.int64))], ["doc_id", "body", "start", "string"])
+                    [pa.array(np.full(len(runs), name)), pa.array(np.full(len(runs), body)), pa.array(least),
+                     pa.array(starts.astype(np.int32)), pa.array(parts, pa.binary())], ["doc_id", "body", "least", "start", "passage"])
+
+    return run
+
+
+def _strings_of(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where every string of joined passages starts, and in which passage it lies."""
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    skipped = np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts)
+    return np.arange(len(owner)) + skipped[owner], owner
+
+
+def _strings(length: int):
+    """One row for each string of the passages, for those that too many share to compare in one place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                passages = batch.column("passage").to_pylist()
+                content = np.frombuffer(b"".join(passages), np.uint8)
+                at, owner = _strings_of(np.fromiter(map(len, passages), np.int64, len(passages)), length)
+                first = np.concatenate([[0], np.cumsum([len(p) for p in passages])])
+                start = batch.column("start").to_numpy()[owner] + at - first[owner]
+                names = [batch.column(c).to_numpy()[owner] for c in ("doc_id", "body", "least")]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, names), pa.array(start.astype(np.int32)),
+                                                  pa.array(_string_hashes(content, length)[at].view(np.int64))],
+                                                 ["doc_id", "body", "least", "start", "string"])
+
+    return run
+
+
+def seen_before(content: np.ndarray, at: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings starting ``at`` also start in a smaller ``document``, judged on their bytes."""
+    hashes = _string_hashes(content, length)[at]
+    window = np.lib.stride_tricks.sliding_window_view(content, length)
+    found = np.zeros(len(at), bool)
+    left = np.arange(len(at))
+    while len(left):
+        left = left[np.lexsort((document[left], hashes[left]))]
+        new = np.concatenate([[True], hashes[left[1:]] != hashes[left[:-1]]])
+        head = left[np.flatnonzero(new)[np.cumsum(new) - 1]]  # the first document's string with this hash
+        left, head = left[~new], head[~new]
+        same = np.concatenate([np.zeros(0, bool), *((window[at[left[k : k + 100_000]]] == window[at[head[k : k + 100_000]]]).all(1)
+                                                    for k in range(0, len(left), 100_000))])
+        found[left[same]] = document[left[same]] > document[head[same]]
+        left = left[~same]  # another string with the same hash
+    return found
+
+
+def _compare(length: int):
+    """The spans of a bucket's passages that a smaller ``doc_id`` in the bucket has too."""
+    def run(bucket: pa.Table) -> pa.Table:
+        passages = bucket.column("passage").to_pylist()
+        sizes = np.fromiter(map(len, passages), np.int64, len(passages))
+        at, owner = _strings_of(sizes, length)
+        names, bodies, starts = (bucket.column(c).to_numpy() for c in ("doc_id", "body", "start"))
+        found = seen_before(np.frombuffer(b"".join(passages), np.uint8), at, names[owner], length)
+        at, owner = at[found], owner[found]
+        begins = np.concatenate([[True], (np.diff(at) != 1) | (np.diff(owner) != 0)])[: len(at)]
+        ends = np.roll(begins, -1)
+        place = starts[owner] + at - (np.cumsum(sizes) - sizes)[owner]
+        return pa.table({"doc_id": names[owner[begins]], "body": bodies[owner[begins]], "start": place[begins].astype(np.int32),
+                         "end": (place[ends] + length).astype(np.int32)})
 
     return run
 
@@ -191,18 +259,30 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     again = runs.join(sized_broadcast(again), ["least", "run"]).where("doc_id > earliest")
     again = again.select("doc_id", "body", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
 
-    # runs that differ may share some strings; the first copy of each is taken apart
-    mixed = known.groupBy("least").count().where("count > 1").select("least")
-    first = known.join(sized_broadcast(mixed), "least", "left_semi").select("least", "run", F.col("earliest").alias("doc_id"))
-    first = runs.join(sized_broadcast(first), ["least", "run", "doc_id"], "left_semi")
-    first = written(first.select("doc_id", "body", (F.col("start").cast("long") * (length + 1) + F.col("n")).alias("run")), "first-runs")
-    small = fits_broadcast(first)  # the lists below hold these rows, packed
-    first = first.groupBy("doc_id", "body").agg(F.collect_list("run").alias("runs"))
-    parts = single.join(F.broadcast(first) if small else first, ["doc_id", "body"])
-    strings = written(map_arrow(parts.select("doc_id", "body", "text", "runs"), _strings(length), "doc_id long, body long, start int, string long"), "strings")
-    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    earliest = earliest.where("earliest < latest").select("string", "earliest")
-    apart = strings.join(earliest, "string").where("doc_id > earliest").select("doc_id", "body", "start", (F.col("start") + length).alias("end"))
+    # runs that differ may share some strings; the first copy of each is compared with the others byte by byte
+    mixed = known.groupBy("least").count().where("count > 1").select("least", (F.col("count") > CROWD).alias("crowd"))
+    first = known.join(sized_broadcast(mixed), "least").select("least", "run", "crowd", F.col("earliest").alias("doc_id"))
+    first = runs.join(sized_broadcast(first), ["least", "run", "doc_id"])
+    first = written(first.select("doc_id", "body", "crowd", "least", (F.col("start").cast("long") * (length + 1) + F.col("n")).alias("run")), "first-runs")
+
+    def passages(crowd: bool) -> DataFrame:
+        some = first.where(F.col("crowd") == crowd)
+        small = fits_broadcast(some)  # the lists below hold these rows, packed
+        some = some.groupBy("doc_id", "body").agg(F.collect_list(F.struct("least", "run")).alias("runs"))
+        parts = single.join(F.broadcast(some) if small else some, ["doc_id", "body"])
+        return map_arrow(parts.select("doc_id", "body", "text", "runs"), _passages(length), "doc_id long, body long, least long, start int, passage binary")
+
+    buckets = first.where("NOT crowd").count() // BUCKET + 1
+    bucket = F.pmod(F.xxhash64("least"), F.lit(buckets)).alias("bucket")
+    apart = passages(False).select("doc_id", "body", "start", "passage", bucket).groupBy("bucket")
+    apart = apart.applyInArrow(_compare(length), "doc_id long, body long, start int, end int")
+
+    # where a crowd of runs differ, their strings are dealt out one by one
+    strings = written(map_arrow(passages(True), _strings(length), "doc_id long, body long, least long, start int, string long"), "strings")
+    earliest = strings.groupBy("least", "string").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    earliest = earliest.where("earliest < latest").select("least", "string", "earliest")
+    crowded = strings.join(sized_broadcast(earliest), ["least", "string"]).where("doc_id > earliest")
+    apart = apart.union(crowded.select("doc_id", "body", "start", (F.col("start") + length).alias("end")))
 
     spans = again.union(apart).groupBy("doc_id", "body").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     none = F.lit(None).cast("array<int>")

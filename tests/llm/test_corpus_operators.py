@@ -219,7 +219,19 @@ def test_sketches(spark):
     assert tuple(r) == pytest.approx((len(x & y) / len(x | y), len(x & y) / len(x), len(x), 1.0, 0.0))
 
 
-def test_repeated_passages_match_brute_force(spark):
+def test_strings_with_one_hash_are_told_apart_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(repeats, "_string_hashes", lambda content, length: content[: len(content) - length + 1].astype(np.uint64) % 2)
+    content = np.frombuffer(bytes(RNG.choices(b"abc", k=600)), np.uint8)
+    at = np.array(RNG.sample(range(596), 400))
+    document = np.array(RNG.choices(range(30), k=400))
+    strings = [content[i : i + 4].tobytes() for i in at]
+    first = {s: min(d for t, d in zip(strings, document) if t == s) for s in strings}
+    assert repeats.seen_before(content, at, document, 4).tolist() == [bool(first[s] < d) for s, d in zip(strings, document)]
+
+
+@pytest.mark.parametrize("crowd", [1, repeats.CROWD])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     cut = lambda: (t := RNG.choice(PROSE))[(a := RNG.randrange(len(t))):a + RNG.randrange(40, 300)]
     made = ODD + [(20 + k % 50, "-".join(cut() for _ in range(4))) for k in range(60)] + [(90, "ab" * 300), (91, "c" + "ab" * 90), (92, "a" * 70)]
     odd = spark.createDataFrame([(i, t, "b", "s") for i, t in made], SCHEMA)
