@@ -25,6 +25,8 @@ from skytally.session import work_path
 
 SHORT = 20
 CROWD = 1_000  # differing runs with one smallest hash; beyond that, their strings are spread over the cluster
+BITS = 28  # the bitmap of shared hashes has 2 ** BITS bits (32 MB), however many there are
+BROADCAST = 64_000_000  # bytes of a table that joins with runs; a larger one is shuffled
 BUCKET = 5_000  # runs that are compared in one place, on average
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -76,11 +78,26 @@ def _inner(length: int):
                 found = [np.unique(_least(c, length)) for c in map(_bytes, texts[a:b]) if len(c) >= length]
                 if found:
                     keys, n = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"least": keys, "n": n.astype(np.int64)})
+                    yield pa.RecordBatch.from_pydict({"key": _key(keys), "n": n.astype(np.int64)})
 
     return run
 
 
+def _key(least: np.ndarray) -> np.ndarray:
+    """48 bits of a hash, enough to tell which may be shared."""
+    return (least.view(np.uint64) >> np.uint64(16)).view(np.int64)
+
+
+def _bitmap(shared: DataFrame):
+    """A bit for each ``key``, sent to all tasks; its collisions let a few runs through that no other document has."""
+    slot = F.col("key") % 2**BITS
+    words = shared.select(F.shiftright(slot, 6).alias("at"), F.expr("shiftleft(1L, int(key & 63))").alias("bit"))
+    found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()  # 2 ** (BITS - 6) rows at most
+    bitmap = np.zeros(2 ** (BITS - 6), np.int64)
+    bitmap[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return shared.sparkSession.sparkContext.broadcast(bitmap)
+
+
 def _runs_of(content: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Neighbouring strings with one smallest hash: that hash, a hash of the run's bytes, its start and its strings.
 
@@ -98,14 +115,21 @@ def _runs_of(content: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return least[starts], (name ^ (name >> np.uint64(32))).view(np.int64), starts.astype(np.int32), counts.astype(np.int32)
 
 
-def _runs(length: int):
+def _runs(length: int, shared):
+    """The runs of each text whose smallest hash ``shared`` has."""
+    def found_in(content: np.ndarray) -> list[np.ndarray]:
+        columns = _runs_of(content, length)
+        slot = _key(columns[0]) % 2**BITS
+        may = (shared.value[slot >> 6] >> (slot & 63)) & 1 == 1
+        return [c[may] for c in columns]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, bodies, texts = (batch.column(c).to_pylist() for c in ("doc_id", "body", "text"))
             for a, b in slices(texts):
                 found = [(np.full(len(r[0]), name), np.full(len(r[0]), body), *r)
                          for name, body, c in zip(names[a:b], bodies[a:b], map(_bytes, texts[a:b])) if len(c) >= length
-                         for r in [_runs_of(c, length)]]
+                         for r in [found_in(c)]]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "body", "least", "run", "start", "n"])
 
@@ -248,22 +272,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
         "doc_id", "text", F.coalesce("first", "doc_id").alias("first"))
     single = docs.where("doc_id = first").select("doc_id", F.xxhash64("text").alias("body"), "text")  # an id may have several texts
 
-    shared = map_arrow(single.select("text"), _inner(length), "least long, n long").groupBy("least").agg(F.sum("n").alias("n"))
-    shared = written(shared.where("n > 1").select("least"), "shared-hashes")
-    runs = map_arrow(single, _runs(length), "doc_id long, body long, least long, run long, start int, n int")
-    runs = written(runs.join(sized_broadcast(shared), "least", "left_semi"), "shared-runs")
+    shared = map_arrow(single.select("text"), _inner(length), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    shared = _bitmap(shared.where("n > 1"))
+    runs = written(map_arrow(single, _runs(length, shared), "doc_id long, body long, least long, run long, start int, n int"), "shared-runs")
 
-    # where a run comes again, all of its strings do
+    # Where a run comes again, all of its strings do.  Runs that differ may share some strings;
+    # the first copy of each is compared with the others byte by byte.
     known = written(runs.groupBy("least", "run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")), "known-runs")
-    again = known.where("earliest < latest").select("least", "run", "earliest")
-    again = runs.join(sized_broadcast(again), ["least", "run"]).where("doc_id > earliest")
-    again = again.select("doc_id", "body", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
-
-    # runs that differ may share some strings; the first copy of each is compared with the others byte by byte
     mixed = known.groupBy("least").count().where("count > 1").select("least", (F.col("count") > CROWD).alias("crowd"))
-    first = known.join(sized_broadcast(mixed), "least").select("least", "run", "crowd", F.col("earliest").alias("doc_id"))
-    first = runs.join(sized_broadcast(first), ["least", "run", "doc_id"])
-    first = written(first.select("doc_id", "body", "crowd", "least", (F.col("start").cast("long") * (length + 1) + F.col("n")).alias("run")), "first-runs")
+    known = known.join(sized_broadcast(written(mixed, "mixed-runs"), BROADCAST), "least", "left").where("earliest < latest OR crowd IS NOT NULL")
+    known = known.select("least", "run", "earliest", "crowd")
+    found = runs.join(sized_broadcast(known, BROADCAST), ["least", "run"]).where("doc_id > earliest OR crowd IS NOT NULL")
+    found = written(found.select("doc_id", "body", "least", "start", "n", "crowd", (F.col("doc_id") > F.col("earliest")).alias("again")), "found-runs")
+    again = found.where("again").select("doc_id", "body", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
+    first = found.where("NOT again").select("doc_id", "body", "crowd", "least", (F.col("start").cast("long") * (length + 1) + F.col("n")).alias("run"))
 
     def passages(crowd: bool) -> DataFrame:
         some = first.where(F.col("crowd") == crowd)
