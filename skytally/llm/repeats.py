@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.common import map_arrow, slices
-from skytally.operators.sizing import fits_broadcast, sized_broadcast
+from skytally.operators.sizing import sized_broadcast
 from skytally.session import work_path
 
 SHORT = 20
@@ -221,6 +221,20 @@ def _compare(length: int):
     return run
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of each text without overlaps and touching ends."""
+    for batch in batches:
+        merged: tuple[list, list] = [], []
+        for starts, ends in zip(*(_lists(batch.column(c)) for c in ("starts", "ends"))):
+            order = np.argsort(starts)
+            starts, reach = starts[order], np.maximum.accumulate(ends[order])
+            new = np.concatenate([[True], starts[1:] > reach[:-1]])
+            merged[0].append(starts[new])
+            merged[1].append(reach[np.roll(new, -1)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("body"), *(pa.array(m, pa.list_(pa.int32())) for m in merged)],
+                                         ["doc_id", "body", "starts", "ends"])
+
+
 def _cut(length: int, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,7 +303,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
 
     def passages(crowd: bool) -> DataFrame:
         some = first.where(F.col("crowd") == crowd)
-        small = fits_broadcast(some)  # the lists below hold these rows, packed
+        small = some.count() * 32 <= 2 * BROADCAST  # the lists below hold these rows, packed into 16 bytes each
         some = some.groupBy("doc_id", "body").agg(F.collect_list(F.struct("least", "run")).alias("runs"))
         parts = single.join(F.broadcast(some) if small else some, ["doc_id", "body"])
         return map_arrow(parts.select("doc_id", "body", "text", "runs"), _passages(length), "doc_id long, body long, least long, start int, passage binary")
@@ -307,6 +321,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     apart = apart.union(crowded.select("doc_id", "body", "start", (F.col("start") + length).alias("end")))
 
     spans = again.union(apart).groupBy("doc_id", "body").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = sized_broadcast(written(map_arrow(spans, _merge, spans.schema), "spans"))
     none = F.lit(None).cast("array<int>")
     rows = single.join(spans, ["doc_id", "body"], "left").select("doc_id", "text", F.lit(False).alias("copy"), "starts", "ends")
     others = docs.where(~F.coalesce(F.col("doc_id") == F.col("first"), F.lit(False)))
