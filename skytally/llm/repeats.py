@@ -26,7 +26,7 @@ from skytally.session import work_path
 SHORT = 20
 CROWD = 1_000  # differing runs with one smallest hash; beyond that, their strings are spread over the cluster
 BITS = 28  # the bitmap of shared hashes has 2 ** BITS bits (32 MB), however many there are
-BROADCAST = 64_000_000  # bytes of a table that joins with runs; a larger one is shuffled
+BROADCAST = 64_000_000  # bytes of a lookup table; a larger one is shuffled
 BUCKET = 5_000  # runs that are compared in one place, on average
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -296,7 +296,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     mixed = known.groupBy("least").count().where("count > 1").select("least", (F.col("count") > CROWD).alias("crowd"))
     known = known.join(sized_broadcast(written(mixed, "mixed-runs"), BROADCAST), "least", "left").where("earliest < latest OR crowd IS NOT NULL")
     known = known.select("least", "run", "earliest", "crowd")
-    found = runs.join(sized_broadcast(known, BROADCAST), ["least", "run"]).where("doc_id > earliest OR crowd IS NOT NULL")
+    found = runs.join(known.hint("merge"), ["least", "run"])  # both grow with the texts
+    found = found.where("doc_id > earliest OR crowd IS NOT NULL")
     found = written(found.select("doc_id", "body", "least", "start", "n", "crowd", (F.col("doc_id") > F.col("earliest")).alias("again")), "found-runs")
     again = found.where("again").select("doc_id", "body", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
     first = found.where("NOT again").select("doc_id", "body", "crowd", "least", (F.col("start").cast("long") * (length + 1) + F.col("n")).alias("run"))
