@@ -24,7 +24,7 @@ from skytally.operators.sizing import sized_broadcast
 from skytally.session import work_path
 
 SHORT = 20
-CROWD = 1_000  # differing runs with one smallest hash; beyond that, their strings are spread over the cluster
+CROWD = 20_000  # differing runs with one smallest hash (up to a million strings, about 100 MB of a task); more are dealt out string by string
 BITS = 28  # the bitmap of shared hashes has 2 ** BITS bits (32 MB), however many there are
 BROADCAST = 64_000_000  # bytes of a lookup table; a larger one is shuffled
 BUCKET = 5_000  # runs that are compared in one place, on average
