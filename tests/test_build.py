@@ -54,6 +54,14 @@ def test_a_fault_skips_what_depends_on_it_and_keeps_the_extracts(spark, scratch)
     assert len(sinks.versions(spark, f"{out}/marts/congestion_history")) == 1 and len(sinks.versions(spark, f"{out}/marts/arrivals_daily")) == 2
 
 
+def test_marts_are_written_once_where_they_are_published(spark, scratch):
+    w = Warehouse(spark, _tables(spark, f"{scratch}/tables"))
+    build.gated_build(w, f"{scratch}/out")
+    for mart in quality.MART_CONTRACTS:
+        files = w.model(mart).inputFiles()
+        assert files and all(f"/out/marts/{mart}/version-000001/" in f for f in files)
+
+
 def test_a_fault_in_the_catalogue_skips_every_mart(spark, scratch):
     root = _tables(spark, scratch, airports=[airport("WXAA", 4.0, 102.0, id_=1), airport("WXAA", 4.5, 103.0, id_=2)])
     states = _states(build.gated_build(Warehouse(spark, root), f"{scratch}/out"))
