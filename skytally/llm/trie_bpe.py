@@ -10,6 +10,7 @@ shared start is worked out once.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -113,8 +114,8 @@ class TrieBpe:
             node = root
             for byte in word:
                 node = node.setdefault(byte, {})
-            node[-1] = node  # a word ends here
-        out = {b"": []} if root.pop(-1, None) is not None else {}
+            node[-1] = None  # a word ends here
+        out = {b"": []} if root.pop(-1, 0) is None else {}
         last: list[int] = []  # the last token of each prefix on the way to the current node
         waiting = [(bytes((byte,)), node) for byte, node in root.items()]
         ids, lengths, pairs = self.ids, self.lengths, self.pairs
@@ -183,7 +184,14 @@ class TrieBpe:
                 kept.clear()
         cut = [independent_pieces(t) for t in texts]
         new = list(set().union(*cut).difference(self.known))
-        self._learn(new)
+        # A trie has no reference cycles, and searching its many nodes for some takes a third of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            self._learn(new)
+        finally:
+            if collecting:
+                gc.enable()
         out = []
         for pieces in cut:
             found = list(map(self.known.__getitem__, pieces))

@@ -4,6 +4,7 @@ All texts are made up here.
 """
 
 import collections
+import gc
 import hashlib
 import os
 import random
@@ -149,3 +150,15 @@ def test_token_files_hold_the_ids_of_the_library(spark, scratch):
         expected.append((k, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(tuple(r) for r in wavelet.read_shards(spark.read.parquet(f"{scratch}/shards")).collect()) == expected
+
+
+def test_encoder_leaves_nothing_to_the_garbage_collector():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        coder = trie_bpe.TrieBpe(f.read())
+    gc.collect()
+    gc.disable()
+    try:
+        coder.encode([" ".join(f"word{k}x{k * k}" for k in range(2000))])
+        assert gc.collect() < 100
+    finally:
+        gc.enable()
