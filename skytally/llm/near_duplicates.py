@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.common import gather, map_arrow, slices
+from skytally.llm.common import gather, map_arrow, ranges, slices
 from skytally.operators.sizing import sized_broadcast
 from skytally.session import work_path
 
@@ -33,6 +34,8 @@ NEIGHBOURS = 2
 SURELY_LESS = 0.17  # four standard errors of the estimate below
 ALIKE = 6  # values in a row that documents of a crowd share in some tree
 BLOCK = 500_000  # shingles in a block of a crowd
+SLICE = 500_000  # bytes of text that a worker takes apart at once; it needs some 25 times as much memory
+DOCUMENTS_IN_FILE = 20_000  # that a file of an intermediate table covers, if that makes more files than there are cores
 PER_DOCUMENT = 250  # shingles that a document counts for besides its own; so short texts make no huge block
 
 _random = np.random.default_rng(20240229)
@@ -102,19 +105,25 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _text_slices(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[int, list[list[str | None]]]]:
+    """First row and texts of each slice of the rows; one slice at a time is held as strings."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    for a, b in ranges(sizes.tolist(), SLICE):
+        yield a, [batch.column(c).slice(a, b - a).to_pylist() for c in columns]
+
+
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in slices([t or "" for t in texts]):
-                sets = shingle_sets(texts[a:b], width)
+            for a, (texts,) in _text_slices(batch, "text"):
+                sets = shingle_sets(texts, width)
                 full = [k for k, s in enumerate(sets) if len(s)]
                 values: list[bytes | None] = [None] * len(sets)
                 if full:
                     for k, row in zip(full, signatures([sets[k] for k in full])):
                         values[k] = row.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
+                    [batch.column("doc_id").slice(a, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                      pa.array(values, pa.binary())],
                     ["doc_id", "n_shingles", "content", "signature"])
@@ -181,10 +190,9 @@ def _neighbours(least: float):
 def _confirm(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [batch.column(f"text_{k}").to_pylist() for k in "ab"]
             kept = []
-            for begin, end in slices([x + y for x, y in zip(*texts)]):
-                left, right = (shingle_sets(t[begin:end], width) for t in texts)
+            for begin, texts in _text_slices(batch, "text_a", "text_b"):
+                left, right = (shingle_sets(t, width) for t in texts)
                 for k, (x, y) in enumerate(zip(left, right), begin):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     if 100 * both >= percent * (len(x) + len(y) - both):
@@ -198,7 +206,7 @@ def _links_between(width: int, percent: int):
     """Links that join the groups (``root``) of two blocks of a crowd; enough of them to connect what is linked."""
     def run(block: pa.Table) -> pa.Table:
         texts, roots = block.column("text").to_pylist(), block.column("root").to_pylist()
-        sets = [s for a, b in slices(texts) for s in shingle_sets(texts[a:b], width)]
+        sets = [s for a, b in slices(texts, SLICE) for s in shingle_sets(texts[a:b], width)]
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         starts = np.concatenate([[0], np.cumsum(sizes)])
         _, shingle, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -221,21 +229,29 @@ def _links_between(width: int, percent: int):
     return run
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared folder and go on from the files."""
+def _written(df: DataFrame, label: str, documents: int | None = None) -> DataFrame:
+    """Write a step's result to the shared folder and go on from the files.
+
+    If its rows are in proportion to a number of ``documents``, so are its
+    files.  One for each shuffle partition would be thousands of tiny files
+    over all steps, and on some file systems an executor starts a process for each.
+    """
+    if documents is not None:
+        df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, documents // DOCUMENTS_IN_FILE))
     path = work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, documents: int) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for links ``a`` < ``b``.
 
     Links are rewired to ever smaller neighbours until every component is a
     star around its smallest node.  The minimum of a node's neighbours is
-    aggregated, never gathered, so a node may have any number of links.
+    aggregated, never gathered, so a node may have any number of links.  The
+    links lie between some of so many ``documents``.
     """
-    before, edges = None, _written(links.select("a", "b").distinct(), "links")
+    before, edges = None, _written(links.select("a", "b").distinct(), "links", documents)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -244,21 +260,21 @@ def connected(links: DataFrame) -> DataFrame:
         least = wide.groupBy("b").agg(F.min("a").alias("m"))
         narrow = wide.join(least, "b").select("a", "b", "m")
         edges = _written(narrow.select(F.col("m").alias("a"), "b").union(narrow.select(F.col("m").alias("a"), F.col("a").alias("b")))
-                         .where("a < b").distinct(), "links")
+                         .where("a < b").distinct(), "links", documents)
         state = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if state == before:
             return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
         before = state
 
 
-def _crowd_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+def _crowd_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, width: int, percent: int, documents: int) -> DataFrame:
     """Links between ``groups`` (``node``, ``root``) within crowds: runs of more documents than neighbours reach."""
     runs = _written(map_arrow(nodes.select("node", "signature"), _runs, "run long, node long"), "runs")
     crowded = runs.groupBy("run").agg(F.min("node").alias("a"), F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1)
     members = runs.join(sized_broadcast(crowded.select("run", "a")), "run").select("a", F.col("node").alias("b")).where("a < b")
-    crowds = connected(members).withColumnRenamed("root", "crowd")
+    crowds = connected(members, documents).withColumnRenamed("root", "crowd")
     crowds = crowds.union(crowds.select("crowd", "crowd").distinct())
-    crowds = _written(crowds.join(groups, "node").join(nodes.select("node", "n_shingles"), "node"), "crowds")
+    crowds = _written(crowds.join(groups, "node").join(nodes.select("node", "n_shingles"), "node"), "crowds", documents)
     open_crowds = crowds.groupBy("crowd").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                               F.ceil(F.sum(F.col("n_shingles") + PER_DOCUMENT) / BLOCK).cast("int").alias("blocks"))
     open_crowds = open_crowds.where("low < high").select("crowd", "blocks")
@@ -282,13 +298,14 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     rows = _written(map_arrow(docs.select(F.col("doc_id").cast("long"), "text"), _describe(width),
                               "doc_id long, n_shingles long, content binary, signature binary"), "signatures")
+    documents = rows.count()
     # equal sets are one node, named by its smallest document
     nodes = _written(rows.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content")
-                     .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "nodes")
+                     .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "nodes", documents)
     planted = map_arrow(nodes.select("node", "signature"), _plant, "key binary, node long, bits binary")
     forest = planted.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
     pairs = _written(map_arrow(forest, _neighbours(percent / 100 - SURELY_LESS), "a long, b long, likeness double")
-                     .groupBy("a", "b").agg(F.max("likeness").alias("likeness")), "candidates")
+                     .groupBy("a", "b").agg(F.max("likeness").alias("likeness")), "candidates", documents)
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(sized_broadcast(named), "doc_id", "left_semi")
@@ -299,29 +316,29 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             some = some.join(texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")), k)
         return _written(map_arrow(some.select("a", "b", F.coalesce("text_a", F.lit("")).alias("text_a"),
                                               F.coalesce("text_b", F.lit("")).alias("text_b")),
-                                  _confirm(width, percent), "a long, b long").distinct(), "confirmed")
+                                  _confirm(width, percent), "a long, b long").distinct(), "confirmed", documents)
 
     # a few pairs of each node join nearly every group; then only pairs between groups are left to confirm
     ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
     best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("likeness"), "a", "b"))
     any_of = F.row_number().over(Window.partitionBy("node").orderBy(F.col("likeness") < percent / 100 + 0.03, F.xxhash64("a", "b")))
     first = ends.withColumns({"best": best, "any_of": any_of}).where("best <= 2 OR any_of <= 2").select("a", "b").distinct()
-    groups = connected(confirmed(first))
+    groups = connected(confirmed(first), documents)
 
     def root(column: str) -> DataFrame:
         return groups.select(F.col("node").alias(column), F.col("root").alias(f"root_{column}"))
 
     rest = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
     rest = rest.withColumns({f"root_{k}": F.coalesce(f"root_{k}", k) for k in "ab"}).where("root_a <> root_b")
-    rest = _written(rest.select("a", "b", "root_a", "root_b").join(first, ["a", "b"], "left_anti"), "open-pairs")
+    rest = _written(rest.select("a", "b", "root_a", "root_b").join(first, ["a", "b"], "left_anti"), "open-pairs", documents)
     more = confirmed(rest.select("a", "b")).join(rest, ["a", "b"])
-    more = connected(more.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")))
+    more = connected(more.select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")), documents)
 
     groups = nodes.select("content", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = groups.join(more.select(F.col("node").alias("root"), F.col("root").alias("last")), "root", "left")
-    groups = _written(groups.select("content", "node", F.coalesce("last", "root").alias("root")), "groups")
+    groups = _written(groups.select("content", "node", F.coalesce("last", "root").alias("root")), "groups", documents)
 
-    joined = connected(_crowd_links(docs, nodes, groups.select("node", "root"), width, percent))
+    joined = connected(_crowd_links(docs, nodes, groups.select("node", "root"), width, percent, documents), documents)
     groups = groups.join(joined.select(F.col("node").alias("root"), F.col("root").alias("last")), "root", "left")
     groups = groups.select("content", F.coalesce("last", "root").alias("component"))
     out = rows.select("doc_id", "n_shingles", "content").join(groups, "content", "left")

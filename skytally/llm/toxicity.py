@@ -84,6 +84,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
 
+def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` and how often each occurs; sorts them in place, for want of room for copies."""
+    keys.sort()
+    fresh = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=fresh[1:])
+    first = np.flatnonzero(fresh)
+    keys, n = keys[first], np.full(len(first), len(keys))
+    n[:-1] = first[1:]
+    n -= first
+    return keys, n
+
+
 def _pair_counts(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
@@ -92,9 +104,9 @@ def _pair_counts(shared):
         held: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+            keys = np.concatenate([np.empty(0, np.int64), *held])
             held.clear()
-            return pa.RecordBatch.from_pydict({"pair": keys, "n": n})
+            return pa.RecordBatch.from_pydict(dict(zip(("pair", "n"), count_keys(keys))))
 
         for batch in batches:
             texts, toxic = _texts(batch), np.asarray(batch.column("toxic").to_pylist(), np.int64)

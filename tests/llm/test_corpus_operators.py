@@ -9,8 +9,10 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +158,39 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
+def test_small_intermediate_tables_have_no_more_files_than_there_are_cores(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        groups = near_duplicates.connected(spark.range(1000).selectExpr("id a", "id + 1000 b"), 2000)
+        assert rows(groups) == sorted(((k + 1000, k) for k in range(1000)), key=str)
+        assert len(groups.inputFiles()) <= spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_workers_take_texts_apart_in_little_memory():
+    texts = [" ".join(RNG.choices(WORDS, k=1000)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": texts})
+    keys = np.array([RNG.randrange(10**6) for _ in range(500_000)])
+    distinct = np.unique(keys, return_counts=True)
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in near_duplicates._describe(5)(iter([batch]))) == 400
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        counted = toxicity.count_keys(keys)
+        assert tracemalloc.get_traced_memory()[1] - held < 3 * keys.nbytes
+    finally:
+        tracemalloc.stop()
+    assert all((a == b).all() for a, b in zip(counted, distinct))
+    assert [len(x) for x in toxicity.count_keys(np.empty(0, np.int64))] == [0, 0]
+
+
 def test_every_edited_copy_joins_its_original(spark):
     # made up: each copy is about 0.85 like the original and less than 0.8 like the other copies
     original = [f"w{k}" for k in range(200)]
