@@ -25,7 +25,9 @@ from skytally.session import work_path
 
 _WORD = re.compile(r"[^\W\d_]+")
 LEAST_DOCUMENTS = 3  # that a word of the vocabulary stands in, whatever the size of the corpus
-PAIRS_HELD = 4_000_000  # that a task counts at once (32 MB)
+WORDS_HELD = 100_000  # that a task counts at once, and those of one batch
+PAIRS_HELD = 1_000_000  # that a task counts at once (8 MB)
+SLICE = 500_000  # characters that are held as single words at once; they need some 20 times as much memory
 
 
 class Vocabulary(dict):
@@ -53,6 +55,9 @@ class ToxicityModel:
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word; 0 for a text without words."""
+        return np.concatenate([np.empty(0), *(self._evidence(texts[a:b]) for a, b in slices(texts, SLICE))])
+
+    def _evidence(self, texts: list[str]) -> np.ndarray:
         ids, starts = self.word_ids(texts)
         ratio = self.words[ids]
         if len(self.pairs) and len(ids):
@@ -78,7 +83,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for text in _texts(batch):
             counts.update(set(_WORD.findall(text.lower())))
-        if len(counts) > 500_000:
+        if len(counts) > WORDS_HELD:
             yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
             counts.clear()
     yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(counts.values(), pa.int64())})
@@ -98,7 +103,7 @@ def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _pair_counts(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = shared.value
         model = ToxicityModel(vocabulary, *[np.empty(0)] * 3)
         size = len(vocabulary) + 1
         held: list[np.ndarray] = []
@@ -110,7 +115,7 @@ def _pair_counts(shared):
 
         for batch in batches:
             texts, toxic = _texts(batch), np.asarray(batch.column("toxic").to_pylist(), np.int64)
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE):
                 ids, starts = model.word_ids(texts[a:b])
                 kind = np.repeat(toxic[a:b], np.diff(starts))
                 inner = np.ones(len(ids), bool)
@@ -159,7 +164,7 @@ def _language_models(counting: DataFrame) -> ToxicityModel | None:
     words.write.parquet(path)
     words = spark.read.parquet(path)
     common = words.where(F.col("n") >= LEAST_DOCUMENTS).select("word")
-    vocabulary = {r.word: k for k, r in enumerate(common.orderBy("word").toLocalIterator(), 1)}
+    vocabulary = Vocabulary((r.word, k) for k, r in enumerate(common.orderBy("word").toLocalIterator(), 1))
     size = len(vocabulary) + 1
 
     pairs = map_arrow(counting.select("text", "toxic"), _pair_counts(spark.sparkContext.broadcast(vocabulary)), "pair long, n long")
@@ -194,7 +199,7 @@ def _language_models(counting: DataFrame) -> ToxicityModel | None:
     n = np.stack([rows.column(f"n{c}").to_numpy()[order] for c in (0, 1)]).astype(float)
     context = after[:, keys // size]
     ratios = log_ratio(n, context, n.sum(0) / context.sum(0), words[keys % size])
-    return ToxicityModel(Vocabulary(vocabulary), words, keys, ratios)
+    return ToxicityModel(vocabulary, words, keys, ratios)
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 50_000) -> ToxicityModel | None:
@@ -247,8 +252,6 @@ def score_documents(docs: DataFrame, model: ToxicityModel | None, column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _texts(batch)
-            scores = [shared.value.score(texts[a:b]) for a, b in slices(texts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.empty(0), *scores]))], [*batch.schema.names, column])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(_texts(batch)))], [*batch.schema.names, column])
 
     return map_arrow(docs, run, docs.select("*", F.lit(0.0).alias(column)).schema)

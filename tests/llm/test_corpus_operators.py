@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm import (byte_bpe, decontaminate, near_duplicates, repeats, sanitise, secret_scan, sketches, spans,
+from skytally.llm import (byte_bpe, common, decontaminate, near_duplicates, repeats, sanitise, secret_scan, sketches, spans,
                           token_counts, toxicity, wavelet)
 
 SCHEMA = "doc_id long, text string, base string, score string"
@@ -191,6 +191,36 @@ def test_workers_take_texts_apart_in_little_memory():
     assert [len(x) for x in toxicity.count_keys(np.empty(0, np.int64))] == [0, 0]
 
 
+def test_evidence_needs_memory_for_a_slice_of_the_texts_only():
+    texts = [" ".join(random.Random(k).choices(WORDS, k=1000)) for k in range(600)]
+    vocabulary = toxicity.Vocabulary((w, k) for k, w in enumerate(sorted(set(WORDS)), 1))
+    model = toxicity.ToxicityModel(vocabulary, np.arange(len(vocabulary) + 1.0), np.empty(0, np.int64), np.empty(0))
+    expected = [np.mean([vocabulary[w] for w in toxicity._WORD.findall(t.lower())]) for t in texts]
+    tracemalloc.start()
+    try:
+        found = model.evidence(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, expected)
+    assert len(model.evidence([])) == 0
+
+
+def test_long_texts_reach_and_leave_workers_in_small_batches(spark):
+    def sizes(batches):
+        seen = [b.nbytes for b in batches]
+        yield pa.RecordBatch.from_pydict({"bytes": pa.array(seen, pa.int64())})
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("id", "repeat('word ', 20000) text")
+    found = [r[0] for r in common.map_arrow(texts, sizes, "bytes long").collect()]
+    assert sum(found) > 30e6 and max(found) < 2 * common.BATCH
+
+    batch = pa.RecordBatch.from_pydict({"id": range(3_000_000)})
+    parts = list(common.in_parts(batch))
+    assert max(p.nbytes for p in parts) <= common.BATCH
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+
+
 def test_every_edited_copy_joins_its_original(spark):
     # made up: each copy is about 0.85 like the original and less than 0.8 like the other copies
     original = [f"w{k}" for k in range(200)]
